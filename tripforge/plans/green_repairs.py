@@ -110,7 +110,11 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Four independent semi joins against the distinct refund values; the
     planner broadcasts a value set only when its measured size allows."""
-    trips = green_trips(spark, data_dir)
+    return match_refund_originals(green_trips(spark, data_dir))
+
+
+def match_refund_originals(trips: DataFrame) -> DataFrame:
+    """Rows whose two times and two locations each occur among the refunds."""
     refunds = refund_rows(trips)
     out = trips
     for c in ["lpep_pickup_datetime", "lpep_dropoff_datetime", "pu_location", "do_location"]:
