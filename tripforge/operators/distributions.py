@@ -130,32 +130,29 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     ``points`` evenly spaced grid points from min - 3h to max + 3h.
 
     Values are first reduced to (value, multiplicity) with a partial
-    aggregation; one global aggregate then sums every grid point's kernel
-    over the distinct values, so no value/grid pairs are ever materialised.
-    Returns no rows when fewer than two values or no spread."""
+    aggregation; each distinct value then adds its weighted kernel to every
+    grid point of a literal grid array, and the contributions are summed per
+    point (again partially aggregated).  The work grows with the number of
+    distinct values times the grid size, not with the rows.  Returns no rows
+    when there are fewer than two values or no spread."""
     x = col(column)
     row = df.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     n, s = row["n"], row["s"]
     spark = df.sparkSession
-    schema = "point int, x double, density double"
     if not n or n < 2 or s is None or s == 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "point int, x double, density double")
     h = s * n ** (-1 / 5)
     start, stop = float(row["lo"]) - 3 * h, float(row["hi"]) + 3 * h
     step = (stop - start) / (points - 1)
     grid = [start + i * step for i in range(points)]
     grid[-1] = stop
     weights = df.filter(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    kernel = F.col("w") * F.exp(-((F.col("g") - F.col("v")) ** 2) / F.lit(2 * h * h))
+    contributions = weights.select(F.posexplode(F.array(*[F.lit(g) for g in grid])).alias("i", "g"), "v", "w")
     norm = n * h * math.sqrt(2 * math.pi)
-    v, w = F.col("v"), F.col("w")
-    sums = weights.agg(*[
-        F.sum(w * F.exp(-((F.lit(g) - v) ** 2) / F.lit(2 * h * h))).alias(f"d{i}") for i, g in enumerate(grid)
-    ])
-    structs = [
-        F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), (F.col(f"d{i}") / F.lit(norm)).alias("density"))
-        for i, g in enumerate(grid)
-    ]
-    return sums.select(F.inline(F.array(*structs)))
+    return contributions.groupBy("i", "g").agg(F.sum(kernel).alias("k")).select(
+        (F.col("i") + 1).cast("int").alias("point"), F.col("g").alias("x"),
+        (F.col("k") / F.lit(norm)).alias("density"))
 
 
 def box_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
