@@ -16,8 +16,16 @@ from tripforge.functions.dates import MICROS_PER_WEEK, micros_between, monday_of
 
 
 def fit_range(df: DataFrame, column: str) -> tuple:
-    row = df.agg(F.min(col(column)).alias("lo"), F.max(col(column)).alias("hi")).first()
-    return row["lo"], row["hi"]
+    return fit_ranges(df, [column])[column]
+
+
+def fit_ranges(df: DataFrame, columns) -> dict:
+    """Minimum and maximum of several columns in one aggregate."""
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.min(col(c)).alias(f"lo{i}"), F.max(col(c)).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
 
 
 def right_closed_edges(lo: float, hi: float, bins: int) -> list[float]:
@@ -39,15 +47,16 @@ def right_closed_bin(c: Column, edges: Sequence[float]) -> Column:
 
 
 def bin_equal_width(df: DataFrame, column: str, bins: int = 10, new_column: str | None = None,
-                    labels: Sequence[str] | None = None) -> DataFrame:
+                    labels: Sequence[str] | None = None, value_range: tuple | None = None) -> DataFrame:
     """Cut min..max into ``bins`` right-closed bins (the minimum in bin 1).
 
     Labels default to the bin numbers 1..bins; a label list of the wrong
     length is an error.  The column is overwritten unless ``new_column`` is given.
+    A ``value_range`` fitted beforehand (see :func:`fit_ranges`) saves a pass.
     """
     if labels is not None and len(labels) != bins:
         raise ValueError(f"{bins} bins need {bins} labels, got {len(labels)}")
-    lo, hi = fit_range(df, column)
+    lo, hi = value_range if value_range is not None else fit_range(df, column)
     target = new_column or column
     if lo is None:
         dtype = "string" if labels is not None else "int"
@@ -77,10 +86,11 @@ def seven_day_label(index: Column, t0) -> Column:
 
 
 def bin_seven_day(df: DataFrame, column: str, bins: int = 5, new_column: str | None = None,
-                  label_column: str | None = None) -> DataFrame:
-    """Number rows in seven-day bins from the earliest timestamp, and optionally
-    label each bin with its date range."""
-    t0 = df.agg(F.min(col(column)).alias("t0")).first()["t0"]
+                  label_column: str | None = None, start=None) -> DataFrame:
+    """Number rows in seven-day bins from the earliest timestamp (or a
+    ``start`` fitted beforehand), and optionally label each bin with its
+    date range."""
+    t0 = start if start is not None else df.agg(F.min(col(column)).alias("t0")).first()["t0"]
     target = new_column or column
     if t0 is None:
         out = df.withColumn(target, F.lit(None).cast("int"))

@@ -38,6 +38,22 @@ def one_hot_vocabulary(df: DataFrame, column: str, limit: int = MAX_ONE_HOT) ->
     return [r["v"] for r in values]
 
 
+def one_hot_vocabularies(df: DataFrame, columns: Sequence[str], limit: int = MAX_ONE_HOT) -> dict[str, list[str]]:
+    """Sorted distinct non-null values of several columns in one pass."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns
+    ])).alias("p")).select("p.*").filter(F.col("v").isNotNull()).distinct()
+    found = pairs.limit(limit * len(columns) + 1).collect()
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for r in found:
+        out[r["c"]].append(r["v"])
+    for c, values in out.items():
+        if len(values) > limit:
+            raise ValueError(f"{c} has more than {limit} categories; pin the category list")
+        values.sort()
+    return out
+
+
 def encode_one_hot(df: DataFrame, column: str, categories: Sequence[str] | None = None,
                    drop_first: bool = True, names: str = "snake") -> DataFrame:
     """Replace ``column`` by 0.0/1.0 flags, one per sorted category, the first

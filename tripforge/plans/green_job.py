@@ -151,11 +151,12 @@ def clean_trips(typed: DataFrame, config: GreenJobConfig, lookup: Lookup) -> Dat
         df, [("trip_distance", None), ("fare_amount", "total_amount"), ("tip_amount", "total_amount")])
     df = outliers.impute_outliers_threshold(df, "tolls_amount", "total_amount", config.toll_threshold)
 
-    df = binning.bin_equal_width(df, "trip_distance", 5, "trip_distance_discretized", FIVE_LABELS)
-    df = binning.bin_equal_width(df, "fare_amount", 5, "fare_amount_discretized", FIVE_LABELS)
-    df = binning.bin_equal_width(df, "tip_amount", 3, "tip_amount_discretized", THREE_LABELS)
-    df = binning.bin_equal_width(df, "total_amount", 5, "total_amount_discretized", FIVE_LABELS)
-    return binning.bin_seven_day(df, "pickup_datetime", config.weeks, "week_number", "date_range")
+    ranges = binning.fit_ranges(df, ["trip_distance", "fare_amount", "tip_amount", "total_amount", "pickup_datetime"])
+    for c, labels in [("trip_distance", FIVE_LABELS), ("fare_amount", FIVE_LABELS), ("tip_amount", THREE_LABELS),
+                      ("total_amount", FIVE_LABELS)]:
+        df = binning.bin_equal_width(df, c, len(labels), f"{c}_discretized", labels, ranges[c])
+    return binning.bin_seven_day(df, "pickup_datetime", config.weeks, "week_number", "date_range",
+                                 ranges["pickup_datetime"][0])
 
 
 # ---------------------------------------------------------------- geocode, encode, features
@@ -169,8 +170,9 @@ def encode_trips(spark: SparkSession, pre: DataFrame, coords: DataFrame, lookup:
     returns the encoded trips and the full lookup table."""
     df = enrich.attach_coordinates(pre, "pickup_location", "pickup", coords)
     df = enrich.attach_coordinates(df, "dropoff_location", "dropoff", coords)
+    vocabularies = encode.one_hot_vocabularies(pre, ONE_HOT_COLUMNS)
     for c in ONE_HOT_COLUMNS:
-        df = encode.encode_one_hot(df, c)
+        df = encode.encode_one_hot(df, c, vocabularies[c])
     vocab = cut_lineage(encode.label_vocabulary(pre, LABEL_COLUMNS))
     df = encode.encode_with_vocabulary(df, vocab, LABEL_COLUMNS)
     df = features.trip_duration_hours(df, "pickup_datetime", "dropoff_datetime")
