@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripforge.functions.columns import col, is_missing, is_null_or_nan
-from tripforge.functions.stats import pearson, quantiles, skewness_corrected, total_mismatch
+from tripforge.functions.stats import quantiles, skewness_corrected, total_mismatch
 
 # Sketch size for approximate distinct counts: 2^14 registers, about 0.8% error.
 HLL_LG_K = 14
@@ -107,34 +109,91 @@ def skewness_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair, each unordered pair computed
-    once in the same scan."""
-    aggs, specs = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            aggs.append(pearson(col(a), col(b)).alias(f"r{i}_{j}"))
-    row = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            src = f"r{min(i, j)}_{max(i, j)}"
-            structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(src).cast("double").alias("correlation")))
-    return row.select(F.inline(F.array(*structs)))
+    """Pearson correlation of every ordered pair over the rows where both are
+    present; null for fewer than two such rows or a constant column on them.
+
+    Pairwise-complete statistics are assembled from per-null-pattern sums:
+    rows are grouped by which columns are null (at most 2^k patterns for k
+    columns, in practice a handful) and each group keeps count, sums, sums of
+    squares and cross products of the values shifted by the column means,
+    plus minima and maxima.  A pair's statistics are the sum over the
+    patterns where both columns are present.  Two scans, about k^2/2 plain
+    sums instead of one streaming-moment aggregate per pair, and a small
+    pattern table is all that reaches the driver."""
+    k = len(columns)
+    spark = df.sparkSession
+    schema = "column_a string, column_b string, correlation double"
+    means = df.agg(*[F.avg(col(c)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    shifted = [(col(c) - F.lit(float(means[f"m{i}"] or 0.0))) for i, c in enumerate(columns)]
+    mask = sum((F.when(col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)),
+               F.lit(0)).alias("mask")
+    x = [F.coalesce(e, F.lit(0.0)) for e in shifted]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(k)]
+    aggs += [F.min(col(c)).alias(f"lo{i}") for i, c in enumerate(columns)]
+    aggs += [F.max(col(c)).alias(f"hi{i}") for i, c in enumerate(columns)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    patterns = df.groupBy(mask).agg(*aggs).collect()
+
+    n = np.zeros((k, k))
+    sa = np.zeros((k, k))
+    cross = np.zeros((k, k))
+    sq_a = np.zeros((k, k))
+    lo = np.full((k, k), np.inf)
+    hi = np.full((k, k), -np.inf)
+    for r in patterns:
+        present = [i for i in range(k) if r["mask"] >> i & 1]
+        for a in present:
+            for b in present:
+                n[a, b] += r["n"]
+                sa[a, b] += r[f"s{a}"]
+                cross[a, b] += r[f"p{min(a, b)}_{max(a, b)}"]
+                sq_a[a, b] += r[f"p{a}_{a}"]
+                lo[a, b] = min(lo[a, b], r[f"lo{a}"])
+                hi[a, b] = max(hi[a, b], r[f"hi{a}"])
+    out = []
+    for a in range(k):
+        for b in range(k):
+            value = None
+            if n[a, b] >= 2 and lo[a, b] < hi[a, b] and lo[b, a] < hi[b, a]:
+                m = n[a, b]
+                cov = cross[a, b] - sa[a, b] * sa[b, a] / m
+                var_a = sq_a[a, b] - sa[a, b] ** 2 / m
+                var_b = sq_a[b, a] - sa[b, a] ** 2 / m
+                if var_a > 0 and var_b > 0:
+                    value = float(max(-1.0, min(1.0, cov / np.sqrt(var_a * var_b))))
+            out.append((columns[a], columns[b], value))
+    return spark.createDataFrame(out, schema)
+
+
+# Rows read up front to rule out columns that already repeat a value there.
+KEY_PROBE_ROWS = 10_000
 
 
 def key_candidates(df: DataFrame) -> DataFrame:
-    """Columns never null and never repeated."""
+    """Columns never null and never repeated.
+
+    A first look at a few thousand rows proves most columns non-unique (a
+    repeat or a null there is a repeat or a null in the table); only the
+    remaining columns get the exact distinct count over all rows."""
+    probe = df.limit(KEY_PROBE_ROWS).collect()
+    survivors = []
+    for c in df.columns:
+        values = [r[c] for r in probe]
+        if any(v is None for v in values) or len(set(values)) < len(values):
+            continue
+        survivors.append(c)
+    spark = df.sparkSession
+    if not survivors:
+        return spark.createDataFrame([], "column_name string")
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
+    for i, c in enumerate(survivors):
         aggs += [F.count(col(c)).alias(f"n{i}"), F.count_distinct(_normalized(df, c)).alias(f"d{i}")]
     row = df.agg(*aggs)
     structs = [
         F.struct(F.lit(c).alias("column_name"),
                  ((F.col(f"n{i}") == F.col("__rows")) & (F.col(f"d{i}") == F.col("__rows"))).alias("ok"))
-        for i, c in enumerate(df.columns)
+        for i, c in enumerate(survivors)
     ]
     return row.select(F.inline(F.array(*structs))).filter("ok").select("column_name")
 
