@@ -246,3 +246,36 @@ KEY_CANDIDATES_SQL = "SELECT column_name FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(\"{c}\") = count(*) AND count(DISTINCT \"{c}\") = count(*) AS ok "
     f"FROM green_warehouse" for c in _WH
 ) + "\n) WHERE ok"
+
+
+def weekly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare and mean total per seven-day bin of the clean month."""
+    return green_warehouse(spark, data_dir).groupBy("week_number", "date_range").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("average_fare"),
+        F.avg("total_amount").alias("average_total"))
+
+
+WEEKLY_TRIP_COUNTS_SQL = """
+SELECT week_number, date_range, count(*) AS trip_count, avg(fare_amount) AS average_fare, avg(total_amount) AS average_total
+FROM green_warehouse GROUP BY 1, 2
+"""
+
+# Average speeds above this many miles per hour are implausible for a city trip.
+SPEED_LIMIT_MPH = 80.0
+
+
+def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips whose average speed is implausible: above the limit, or
+    negative other than the -1 failed-meter marker; audits the duration and
+    distance repairs."""
+    speed = col("avg_speed_mph")
+    trips = green_warehouse(spark, data_dir)
+    odd = (speed > F.lit(SPEED_LIMIT_MPH)) | ((speed < 0) & (speed != -1))
+    return trips.filter(odd).select("index", "pickup_datetime", "dropoff_datetime", "trip_distance",
+                                    "duration_hours", "avg_speed_mph")
+
+
+SPEED_OUTLIERS_SQL = """
+SELECT "index", pickup_datetime, dropoff_datetime, trip_distance, duration_hours, avg_speed_mph FROM green_warehouse
+WHERE avg_speed_mph > 80.0 OR (avg_speed_mph < 0 AND avg_speed_mph <> -1)
+"""

@@ -383,3 +383,18 @@ SELECT j.*, CAST(floor((CAST(tpep_pickup_datetime AS DATE) - (d0 - CAST(isodow(d
        strftime(CAST(tpep_pickup_datetime AS DATE) - CAST(isodow(tpep_pickup_datetime) - 1 AS INTEGER) + 6, '%Y-%m-%d') AS week_range
 FROM j, m
 """
+
+
+def rate_type_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare, mean tip and mean distance per rate type of the
+    deduplicated trips, to compare airport, negotiated and standard fares."""
+    return deduplicated_trips(spark, data_dir).groupBy("rate_type").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("average_fare"),
+        F.avg("tip_amount").alias("average_tip"), F.avg("trip_distance").alias("average_distance"))
+
+
+RATE_TYPE_FARES_SQL = f"""
+SELECT rate_type, count(*) AS trip_count, avg(fare_amount) AS average_fare, avg(tip_amount) AS average_tip,
+       avg(trip_distance) AS average_distance
+FROM ({DEDUPLICATED_TRIPS_SQL}) GROUP BY 1
+"""
