@@ -50,16 +50,20 @@ def _outside(c, fences: Fences):
     return (c < F.lit(fences.lower)) | (c > F.lit(fences.upper))
 
 
-def fit_inlier_means(df: DataFrame, fences: dict[str, Fences]) -> dict[str, float | None]:
-    """Mean of the values inside each column's fences, all columns in one pass."""
+def fit_inlier_means(df: DataFrame, fences: dict[str, Fences],
+                     thresholds: dict[str, float] | None = None) -> dict[str, float | None]:
+    """Mean of the values inside each column's fences, all columns in one pass;
+    ``thresholds`` adds the mean of ``0 < x < t`` for threshold repairs."""
     exprs = []
+    for c, t in (thresholds or {}).items():
+        exprs.append(F.avg(F.when((col(c) > 0) & (col(c) < F.lit(t)), col(c))).alias(c))
     for c, f in fences.items():
         if f.q1 is None:
             exprs.append(F.lit(None).cast("double").alias(c))
         else:
             exprs.append(F.avg(F.when(~_outside(col(c), f), col(c))).alias(c))
     row = df.agg(*exprs).first()
-    return {c: row[c] for c in fences}
+    return {c: row[c] for c in list(fences) + list(thresholds or {})}
 
 
 def apply_outlier_mean(df: DataFrame, column: str, fences: Fences, mean: float | None, total: str | None = None) -> DataFrame:

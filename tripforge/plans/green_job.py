@@ -147,9 +147,14 @@ def clean_trips(typed: DataFrame, config: GreenJobConfig, lookup: Lookup) -> Dat
     df = clean.fix_value(df, "passenger_count", 666, 6)
     df = clean.enforce_domain(df, "extra", "total_amount", EXTRA_SECOND_PASS)
 
-    df = outliers.impute_outliers_iqr_many(
-        df, [("trip_distance", None), ("fare_amount", "total_amount"), ("tip_amount", "total_amount")])
-    df = outliers.impute_outliers_threshold(df, "tolls_amount", "total_amount", config.toll_threshold)
+    # Each repair rewrites only its own column and the total, which no other
+    # repair's statistics read: quartiles in one pass, then all means in one.
+    iqr_columns = [("trip_distance", None), ("fare_amount", "total_amount"), ("tip_amount", "total_amount")]
+    fences = outliers.fit_fences(df, [c for c, _ in iqr_columns])
+    means = outliers.fit_inlier_means(df, fences, {"tolls_amount": config.toll_threshold})
+    for c, total in iqr_columns:
+        df = outliers.apply_outlier_mean(df, c, fences[c], means[c], total)
+    df = outliers.apply_threshold_mean(df, "tolls_amount", means["tolls_amount"], config.toll_threshold, "total_amount")
 
     ranges = binning.fit_ranges(df, ["trip_distance", "fare_amount", "tip_amount", "total_amount", "pickup_datetime"])
     for c, labels in [("trip_distance", FIVE_LABELS), ("fare_amount", FIVE_LABELS), ("tip_amount", THREE_LABELS),
@@ -188,8 +193,8 @@ class StagePaths:
     root: str
 
     @property
-    def typed(self) -> str:
-        return f"{self.root}/typed"
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
 
     @property
     def pre_encoding(self) -> str:
@@ -225,9 +230,10 @@ def clean_stage(spark: SparkSession, raw: DataFrame, paths: StagePaths, config:
     reused when already stored."""
     if is_complete(spark, paths.pre_encoding) and is_complete(spark, paths.pre_lookup):
         return spark.read.parquet(paths.pre_encoding)
-    typed, _ = write_once(spark, paths.typed, lambda: split_valid_times(raw)[0])
+    typed, quarantine = split_valid_times(raw)
     lookup = Lookup()
     pre = clean_trips(typed, config, lookup)
+    parquet_sink(quarantine, paths.quarantine)
     parquet_sink(encode.lookup_frame(spark, lookup.rows), paths.pre_lookup)
     parquet_sink(pre, paths.pre_encoding)
     return spark.read.parquet(paths.pre_encoding)
