@@ -89,11 +89,11 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bins_sql(x: str, k: int, alias: str) -> str:
-    """Left-closed bin of ``x`` over [lo, hi] of green_warehouse, k bins."""
-    return (
-        f"CASE WHEN s.{x}_hi = s.{x}_lo THEN 1 ELSE "
-        f"least(k, 1 + (SELECT count(*) FROM range(1, {k}) e(i) WHERE s.{x}_lo + e.i * ((s.{x}_hi - s.{x}_lo) / {k}) <= {x})) END AS {alias}"
-    ).replace("least(k,", f"least({k},")
+    """Left-closed bin of ``x`` over [lo, hi] of green_warehouse, k bins: one
+    plus the number of inner edges at or below the value."""
+    lo, hi = f"s.{x}_lo", f"s.{x}_hi"
+    inner = f"(SELECT count(*) FROM range(1, {k}) e(i) WHERE {lo} + e.i * (({hi} - {lo}) / {k}) <= {x})"
+    return f"CASE WHEN {hi} = {lo} THEN 1 ELSE least({k}, 1 + {inner}) END AS {alias}"
 
 
 DASHBOARD_DISTANCE_HISTOGRAM_SQL = f"""

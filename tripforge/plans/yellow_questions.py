@@ -18,7 +18,7 @@ from tripforge.functions.dates import day_of_week_monday1, is_weekend, parse_tim
 from tripforge.functions.stats import quantiles
 from tripforge.operators import binning, dedup, enrich, features, profile
 from tripforge.plans.yellow_trips import (BUSINESS_KEY, DEDUPLICATED_TRIPS_SQL, PREPARED_TRIPS_SQL,
-                                          deduplicated_trips, prepared_trips)
+                                          deduplicated_trips, prepared_trip_keys, prepared_trips)
 from tripforge.sources.tables import YELLOW_RAW, gazetteer, green_trips, yellow_trips
 
 # Equal-width fare bins and their labels.
@@ -50,8 +50,10 @@ FARE_BY_PAYMENT_SQL = f"SELECT payment_type, avg(fare_amount) AS average_fare FR
 
 
 def duration_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean trip minutes on weekends (1) against weekdays (0)."""
-    trips = features.trip_duration_minutes(prepared_trips(spark, data_dir), "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    """Mean trip minutes on weekends (1) against weekdays (0); both times are
+    key columns, so the distinct keys suffice."""
+    trips = features.trip_duration_minutes(prepared_trip_keys(spark, data_dir), "tpep_pickup_datetime",
+                                           "tpep_dropoff_datetime")
     trips = features.weekend_flag(trips, "tpep_pickup_datetime", as_int=True)
     return trips.groupBy("is_weekend").agg(F.avg("trip_duration").alias("average_trip_duration"))
 
@@ -65,8 +67,8 @@ FROM ({PREPARED_TRIPS_SQL}) GROUP BY 1
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per calendar date, any month."""
-    return prepared_trips(spark, data_dir).groupBy(F.to_date("tpep_pickup_datetime").alias("date")).agg(
+    """Pickups per calendar date, any month (one per distinct business key)."""
+    return prepared_trip_keys(spark, data_dir).groupBy(F.to_date("tpep_pickup_datetime").alias("date")).agg(
         F.count(F.lit(1)).alias("trip_count"))
 
 
@@ -112,7 +114,7 @@ FROM ({PREPARED_TRIPS_SQL})
 
 def top_weekend_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent pickup-dropoff pair among weekend trips."""
-    trips = prepared_trips(spark, data_dir).filter(is_weekend(F.col("tpep_pickup_datetime")))
+    trips = prepared_trip_keys(spark, data_dir).filter(is_weekend(F.col("tpep_pickup_datetime")))
     counts = trips.groupBy("pu_location", "do_location").agg(F.count(F.lit(1)).alias("trip_count"))
     return counts.orderBy(F.col("trip_count").desc(), "pu_location", "do_location").limit(1)
 
@@ -127,8 +129,8 @@ GROUP BY 1, 2 ORDER BY trip_count DESC, pu_location, do_location LIMIT 1
 # ---------------------------------------------------------------- questions on deduplicated trips
 
 def borough_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per pickup borough and pickup date."""
-    trips = deduplicated_trips(spark, data_dir)
+    """Trips per pickup borough and pickup date: distinct business keys."""
+    trips = yellow_trips(spark, data_dir).select(*BUSINESS_KEY).distinct()
     return trips.groupBy(borough(col("pu_location")).alias("borough"), F.to_date("tpep_pickup_datetime").alias("date")) \
         .agg(F.count(F.lit(1)).alias("trip_count"))
 

@@ -32,6 +32,17 @@ def prepared(trips: DataFrame) -> DataFrame:
     return impute.fill_by_type(deduplicated(named), 0, "Unknown")
 
 
+def prepared_keys(trips: DataFrame) -> DataFrame:
+    """The business keys of the prepared trips, for questions that read only
+    key columns (pickup time, locations, dropoff time, distance).
+
+    Which row survives a key does not matter to them, so a distinct over the
+    five key columns - partially aggregated, no sort - replaces the ranked
+    deduplication of whole rows.  Nulls are filled as in :func:`prepared`."""
+    named = clean.normalize_names(trips, strip=False)
+    return impute.fill_by_type(named.select(*BUSINESS_KEY).distinct(), 0, "Unknown")
+
+
 def deduplicated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated(yellow_trips(spark, data_dir))
 
@@ -40,6 +51,10 @@ def prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared(yellow_trips(spark, data_dir))
 
 
+def prepared_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared_keys(yellow_trips(spark, data_dir))
+
+
 def _order_sql() -> str:
     return ", ".join(f"{c} ASC NULLS FIRST" for c in _REST)
 
