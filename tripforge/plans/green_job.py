@@ -191,6 +191,8 @@ def encode_trips(spark: SparkSession, pre: DataFrame, coords: DataFrame, lookup:
 @dataclass
 class StagePaths:
     root: str
+    trips_table: str = TRIPS_TABLE
+    lookup_table: str = LOOKUP_TABLE
 
     @property
     def quarantine(self) -> str:
@@ -209,16 +211,17 @@ class StagePaths:
         return f"{self.root}/coordinates"
 
     @property
-    def clean(self) -> str:
-        return f"{self.root}/clean"
+    def warehouse(self) -> str:
+        return f"{self.root}/warehouse"
 
     @property
-    def lookup(self) -> str:
-        return f"{self.root}/lookup"
+    def clean(self) -> str:
+        """The clean trips, written straight into their warehouse table."""
+        return f"{self.warehouse}/{self.trips_table}"
 
     @property
-    def warehouse(self) -> str:
-        return f"{self.root}/warehouse"
+    def lookup(self) -> str:
+        return f"{self.warehouse}/{self.lookup_table}"
 
     @property
     def dashboard(self) -> str:
@@ -247,15 +250,17 @@ def geocode_stage(spark: SparkSession, pre: DataFrame, places: DataFrame, paths:
 
 def integrate_stage(spark: SparkSession, pre: DataFrame, coords: DataFrame, paths: StagePaths,
                     config: GreenJobConfig) -> DataFrame:
-    """Stage 3: encoded trips and lookup, then the warehouse load."""
-    if not (is_complete(spark, paths.clean) and is_complete(spark, paths.lookup)):
+    """Stage 3: encode the trips and load them and the lookup into the
+    warehouse.  The encoded trips are written once, directly as the warehouse
+    table; a table already committed by an earlier run is left untouched."""
+    if is_complete(spark, paths.clean) and is_complete(spark, paths.lookup):
+        tables = {config.trips_table: spark.read.parquet(paths.clean),
+                  config.lookup_table: spark.read.parquet(paths.lookup)}
+    else:
         lookup = Lookup(rows=[tuple(r) for r in spark.read.parquet(paths.pre_lookup).collect()])
         trips, table = encode_trips(spark, pre, coords, lookup)
-        parquet_sink(table, paths.lookup)
-        parquet_sink(trips, paths.clean)
-    return load_tables(spark, {config.trips_table: spark.read.parquet(paths.clean),
-                               config.lookup_table: spark.read.parquet(paths.lookup)},
-                       paths.warehouse, config.database)
+        tables = {config.lookup_table: table, config.trips_table: trips}
+    return load_tables(spark, tables, paths.warehouse, config.database)
 
 
 DASHBOARD_TABLES = {
@@ -279,7 +284,7 @@ def run_staged(spark: SparkSession, raw: DataFrame, places: DataFrame, root: str
     """All four stages in order, each resuming from its stored output.  Returns
     one row per stored table: stage, table, row count."""
     config = config or GreenJobConfig()
-    paths = StagePaths(root)
+    paths = StagePaths(root, config.trips_table, config.lookup_table)
     pre = clean_stage(spark, raw, paths, config)
     coords = geocode_stage(spark, pre, places, paths, stored_coordinates)
     loaded = integrate_stage(spark, pre, coords, paths, config)
