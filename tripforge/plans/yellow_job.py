@@ -43,8 +43,12 @@ def prepare(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run(spark: SparkSession, trips: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the prepared trips and the lookup under ``out_dir`` (overwriting)."""
-    encoded, vocab = prepare(trips)
+    """Write the prepared trips and the lookup under ``out_dir`` (overwriting).
+
+    The deduplicated trips are checkpointed first: both the vocabulary counts
+    and the encoded output read them, and the shuffle behind them should run
+    once."""
+    encoded, vocab = prepare(cut_lineage(trips))
     parquet_sink(vocab, f"{out_dir}/lookup")
     parquet_sink(encoded, f"{out_dir}/trips")
     return spark.read.parquet(f"{out_dir}/trips"), spark.read.parquet(f"{out_dir}/lookup")
