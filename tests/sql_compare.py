@@ -60,9 +60,9 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_rows: list[tuple], oracle_rows: list[tuple], rel: float = 1e-9, abs_: float = 1e-9):
+def assert_same_rows(spark_rows: list[tuple], expected_rows: list[tuple], rel: float = 1e-9, abs_: float = 1e-9):
     left = sorted([tuple(_norm(v) for v in r) for r in spark_rows], key=_key)
-    right = sorted([tuple(_norm(v) for v in r) for r in oracle_rows], key=_key)
+    right = sorted([tuple(_norm(v) for v in r) for r in expected_rows], key=_key)
     assert len(left) == len(right), f"row count {len(left)} != {len(right)}"
     for i, (a, b) in enumerate(zip(left, right)):
         assert len(a) == len(b), f"row {i}: width {len(a)} != {len(b)}"

@@ -1,6 +1,5 @@
 """Error bounds of the approximate profiles, and plan shapes that matter at scale."""
 
-import os
 
 import duckdb
 from pyspark.sql import functions as F

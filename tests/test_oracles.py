@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tests.oracle import compare
+from tests.sql_compare import compare
 
 MODULES = [
     "tripforge.plans.green_profile",

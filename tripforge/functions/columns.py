@@ -26,17 +26,6 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nanvl(col(c), F.lit(None).cast("double")) for c in doubles})
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [
-        f.name for f in df.schema.fields
-        if isinstance(f.dataType, T.NumericType)
-    ]
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
-
 def is_missing(df: DataFrame, name: str) -> Column:
     """Null, NaN for floating columns, or the empty string for text columns."""
     dtype = df.schema[name].dataType
@@ -54,15 +43,3 @@ def is_null_or_nan(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
-
-
-def rows_of(pairs: list[tuple[str, Column]], names: tuple[str, ...]) -> Column:
-    """An array of structs, one per (label, value-struct) pair, for ``inline``.
-
-    Used to turn one wide aggregate row into one row per column without a
-    second pass over the data.
-    """
-    return F.array(*[
-        F.struct(F.lit(label).alias(names[0]), *[v.alias(n) for v, n in zip(values, names[1:])])
-        for label, values in pairs
-    ])

@@ -25,17 +25,6 @@ def skewness_corrected(c: Column) -> Column:
     )
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation over rows where both are present.
-
-    Null for fewer than two such rows or a constant column (instead of an
-    error under ANSI division), and clamped to [-1, 1] against rounding.
-    """
-    r = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-    # least/greatest skip nulls, so keep an undefined correlation null explicitly
-    return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
-
-
 def parts_sum(parts: list[Column]) -> Column:
     """Left-to-right sum of parts, a null part counting as zero."""
     total = F.coalesce(parts[0], F.lit(0.0))

@@ -39,11 +39,6 @@ def left_closed_bin(v: Column, lo: float, hi: float, k: int) -> Column:
     return F.when(v.isNotNull(), fixed)
 
 
-def bin_edges(lo: float, hi: float, k: int) -> list[float]:
-    w = (hi - lo) / k
-    return [lo + i * w for i in range(k + 1)]
-
-
 def _bins_frame(spark: SparkSession, lo: float, hi: float, k: int) -> DataFrame:
     """One row per bin with its edges, generated on the cluster."""
     w = (hi - lo) / k
