@@ -1,7 +1,7 @@
 """Run one job or question from the command line, e.g. with spark-submit:
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
-        -m tripforge plans.green_job.green_clean_job --data-dir hdfs:///trips/2016-01 \\
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints --py-files tripforge.zip \\
+        tripforge/__main__.py plans.green_job.green_clean_job --data-dir hdfs:///trips/2016-01 \\
         --output hdfs:///reports/green_clean
 
 The first argument names a function ``(spark, data_dir) -> DataFrame`` under
