@@ -2,6 +2,7 @@
 
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tripforge.plans import green_repairs, warehouse_questions, yellow_questions
@@ -12,18 +13,22 @@ def _within(estimate, exact):
     return estimate == exact if exact <= 100 else abs(estimate - exact) <= 0.05 * exact
 
 
-def test_approx_distinct_profile_bounds(spark, sf01):
-    got = {r[0]: r[1] for r in yellow_questions.approx_distinct_profile(spark, sf01).collect()}
-    trips = yellow_trips(spark, sf01)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_profile_bounds(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {r[0]: r[1] for r in yellow_questions.approx_distinct_profile(spark, data_dir).collect()}
+    trips = yellow_trips(spark, data_dir)
     exact = trips.agg(*[F.count_distinct(c).alias(c) for c in trips.columns]).first().asDict()
     assert set(got) == set(trips.columns)
     for c in trips.columns:
         assert _within(got[c], exact[c]), (c, got[c], exact[c])
 
 
-def test_approx_destination_spread_bounds(spark, sf01):
-    got = {r[0]: (r[1], r[2]) for r in yellow_questions.approx_destination_spread(spark, sf01).collect()}
-    exact = yellow_trips(spark, sf01).groupBy("pu_location").agg(
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_destination_spread_bounds(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {r[0]: (r[1], r[2]) for r in yellow_questions.approx_destination_spread(spark, data_dir).collect()}
+    exact = yellow_trips(spark, data_dir).groupBy("pu_location").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("do_location").alias("d")).collect()
     assert len(got) == len(exact)
     for r in exact:
@@ -31,13 +36,15 @@ def test_approx_destination_spread_bounds(spark, sf01):
         assert n == r["n"] and _within(d, r["d"])
 
 
-def test_approx_fare_quantiles_rank_error(spark, sf01):
-    path = table_path(sf01, "yellow_trips")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_fare_quantiles_rank_error(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    path = table_path(data_dir, "yellow_trips")
     fares = duckdb.sql(
         f"SELECT split_part(pu_location, ',', 1) AS b, list(fare_amount ORDER BY fare_amount) AS f "
         f"FROM '{path}' GROUP BY 1").fetchall()
     sorted_fares = {b: f for b, f in fares}
-    for r in yellow_questions.approx_fare_quantiles(spark, sf01).collect():
+    for r in yellow_questions.approx_fare_quantiles(spark, data_dir).collect():
         values = sorted_fares[r["borough"]]
         n = len(values)
         assert r["trip_count"] == n

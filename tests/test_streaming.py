@@ -38,7 +38,7 @@ def test_ingest_restarts_without_loss_or_repeats(spark, sf001):
         _publish(chunk, f"{source}", i)
         stream = spark.readStream.schema(YELLOW_RAW).parquet(f"{source}/*")
         ys.ingest(stream, table, checkpoint)
-    out = spark.read.schema(YELLOW_RAW).parquet(table)
+    out = ys.read_ingested(spark, table)
     raw = yellow_trips(spark, sf001)
     assert out.count() == raw.select(*BUSINESS_KEY).distinct().count()
     assert out.groupBy(*BUSINESS_KEY).count().filter("count > 1").count() == 0

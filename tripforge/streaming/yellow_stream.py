@@ -1,10 +1,12 @@
 """Streaming jobs over yellow trip files as they arrive.
 
-* ``ingest``: a deduplicated trips table.  The deduplication state holds
-  every business key seen (no watermark, because a key may be re-sent however
-  late) in the RocksDB state store, which spills to local disk and snapshots
-  to the checkpoint; the file sink commits each micro-batch exactly once, so
-  stops and restarts neither lose nor repeat trips.
+* ``ingest``: a deduplicated trips table.  A key may be re-sent however late,
+  so no watermark can expire it; instead of keeping every key ever seen in
+  streaming state, each micro-batch anti-joins its keys against the keys
+  already stored for the same pickup dates (partition-pruned reads of five
+  columns) and writes its new trips into its own batch folder.  Replaying a
+  batch after a restart rewrites that folder, so trips are neither lost nor
+  repeated.
 * ``hourly_borough_counts``: running trip counts per pickup hour and borough.
   Rows outside the month are clock errors and are filtered out before any
   event-time logic.  No watermark either: the result must be final however
@@ -23,12 +25,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripforge.functions.columns import borough
 from tripforge.plans.yellow_trips import BUSINESS_KEY
 from tripforge.session import job_dir
-from tripforge.sources.files import list_dirs
+from tripforge.sources.files import list_dirs, path_exists
 from tripforge.sources.tables import YELLOW_RAW
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,21 +75,62 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
 
 # ---------------------------------------------------------------- deduplicated ingest
 
+# Layout of the ingested table: one folder per micro-batch, partitioned by pickup date.
+INGESTED_SCHEMA = T.StructType(YELLOW_RAW.fields + [
+    T.StructField("batch_id", T.LongType(), True), T.StructField("pickup_date", T.DateType(), True)])
+
+
+def _committed_keys(spark: SparkSession, table_path: str, batch_id: int, dates: list) -> DataFrame | None:
+    """Business keys written by earlier batches on the given pickup dates;
+    both filters prune partitions, so only those days' key columns are read."""
+    if not path_exists(spark, table_path):
+        return None
+    table = spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
+    on_dates = F.col("pickup_date").isin([d for d in dates if d is not None])
+    if any(d is None for d in dates):
+        on_dates = on_dates | F.col("pickup_date").isNull()
+    return table.filter((F.col("batch_id") < batch_id) & on_dates).select(*BUSINESS_KEY)
+
+
+def merge_new_trips(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Append the batch's trips whose business key is new.
+
+    Keys are deduplicated within the batch, then anti-joined (nulls equal)
+    against the keys already stored for the same pickup dates.  The batch
+    writes only its own folder, replacing it on a replay, so a restart never
+    stores a trip twice; the state is the table itself, not an ever-growing
+    in-memory key set."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(BUSINESS_KEY).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    dates = [r[0] for r in fresh.select("pickup_date").distinct().collect()]
+    if not dates:
+        return
+    stored = _committed_keys(spark, table_path, batch_id, dates)
+    if stored is not None:
+        on = [fresh[k].eqNullSafe(stored[k]) for k in BUSINESS_KEY]
+        fresh = fresh.join(stored, on, "left_anti")
+    fresh.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{table_path}/batch_id={batch_id}")
+
+
 def ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
            processing_time: str | None = None) -> StreamingQuery:
-    """Append each business key's first arriving row to a Parquet table."""
-    _use_rocksdb(stream.sparkSession)
-    writer = (stream.dropDuplicates(BUSINESS_KEY).writeStream.format("parquet")
-              .option("path", table_path).option("checkpointLocation", checkpoint).outputMode("append"))
+    """Keep one row per business key in ``table_path`` as trip files arrive."""
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: merge_new_trips(batch, batch_id, table_path))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return _run(writer.start(), available_now)
 
 
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The ingested trips with their original columns."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path).select(*YELLOW_RAW.fieldNames())
+
+
 def yellow_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated trips table after the yellow files have streamed in."""
     root = job_dir(spark, "yellow_stream_ingest")
     ingest(read_trip_stream(spark, data_dir, "yellow_trips.parquet"), f"{root}/trips", f"{root}/checkpoint")
-    return spark.read.schema(YELLOW_RAW).parquet(f"{root}/trips")
+    return read_ingested(spark, f"{root}/trips")
 
 
 # ---------------------------------------------------------------- hourly counts per borough
