@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,17 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def whole_seconds(ts: Column) -> Column:
-    """Drop the fraction of a second."""
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
+# Fixed origin for converting zone-less timestamps to numbers without the
+# session time zone getting involved.
+EPOCH = datetime.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 on the same zone-less clock."""
+    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
+def whole_second_micros(ts: Column) -> Column:
+    """``epoch_micros`` with the fraction of a second dropped (floored)."""
+    us = epoch_micros(ts)
+    return us - F.pmod(us, F.lit(1_000_000))

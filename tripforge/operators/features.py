@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col
-from tripforge.functions.dates import is_weekend, micros_between, week_of_month, whole_seconds
+from tripforge.functions.dates import is_weekend, micros_between, week_of_month, whole_second_micros
 
 
 def trip_duration_hours(df: DataFrame, pickup: str, dropoff: str, name: str = "duration_hours") -> DataFrame:
@@ -16,7 +16,7 @@ def trip_duration_hours(df: DataFrame, pickup: str, dropoff: str, name: str = "d
 
 def trip_duration_minutes(df: DataFrame, pickup: str, dropoff: str, name: str = "trip_duration") -> DataFrame:
     """Dropoff minus pickup in minutes, both first truncated to whole seconds."""
-    seconds = micros_between(whole_seconds(col(pickup)), whole_seconds(col(dropoff))) / F.lit(1_000_000)
+    seconds = (whole_second_micros(col(dropoff)) - whole_second_micros(col(pickup))) / F.lit(1_000_000)
     return df.withColumn(name, (seconds / F.lit(60.0)).cast("double"))
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripforge.functions.columns import borough
+from tripforge.functions.dates import epoch_micros
 from tripforge.plans.yellow_trips import BUSINESS_KEY
 from tripforge.session import job_dir
 from tripforge.sources.files import list_dirs, path_exists
@@ -189,7 +190,7 @@ def flag_late(batch: DataFrame, prior_latest: float | None, late_minutes: float
               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Lateness of each in-month trip behind the latest pickup that arrived
     before it (earlier batches included via ``prior_latest``)."""
-    t = F.unix_micros(F.to_timestamp(F.col("tpep_pickup_datetime"))) / F.lit(1e6)
+    t = epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6)
     valid = batch.filter(_in_month(F.col("tpep_pickup_datetime"))).withColumns({
         "__t": t, "__chunk": F.floor(F.col("arrival_row") / F.lit(chunk_rows))})
     order = ["arrival_file_time", "arrival_file", "__chunk"]
@@ -224,7 +225,7 @@ def audit_late_arrivals(stream: DataFrame, out_root: str, checkpoint: str, late_
                 F.count(F.lit(1)).alias("trips"), F.count_if("is_late").alias("late_trips"),
                 F.max(F.when(F.col("is_late"), F.col("lateness_minutes"))).alias("max_lateness_minutes"))
              .write.mode("overwrite").parquet(f"{out_root}/vendor_counts/batch_id={batch_id}"))
-            t = F.unix_micros(F.to_timestamp(F.col("tpep_pickup_datetime"))) / F.lit(1e6)
+            t = epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6)
             latest = flagged.agg(F.max(t).alias("m")).first()["m"]
             merged = max(v for v in (prior, latest) if v is not None) if (prior or latest) is not None else None
             spark.createDataFrame([(merged,)], "latest double").write.mode("overwrite").parquet(
