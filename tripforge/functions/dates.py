@@ -59,9 +59,15 @@ def micros_between(start: Column, end: Column) -> Column:
 EPOCH = datetime.datetime(1970, 1, 1)
 
 
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A zone-less timestamp literal with exactly this wall-clock time (a plain
+    ``F.lit(datetime)`` would be read as an instant in some time zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00:00 on the same zone-less clock."""
-    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    return micros_between(ntz_literal(EPOCH), ts)
 
 
 def whole_second_micros(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col
-from tripforge.functions.dates import MICROS_PER_WEEK, micros_between, monday_of
+from tripforge.functions.dates import MICROS_PER_WEEK, micros_between, monday_of, ntz_literal
 
 
 def fit_range(df: DataFrame, column: str) -> tuple:
@@ -70,7 +70,7 @@ def bin_equal_width(df: DataFrame, column: str, bins: int = 10, new_column: str
 def seven_day_index(ts: Column, t0, bins: int) -> Column:
     """Right-closed seven-day bins counted from ``t0``: ``t0`` itself is bin 1,
     a time exactly on an edge belongs to the earlier bin; beyond ``bins`` null."""
-    elapsed = micros_between(F.lit(t0), ts)
+    elapsed = micros_between(ntz_literal(t0), ts)
     index = F.when(elapsed <= 0, F.lit(1)).otherwise(
         ((elapsed + F.lit(MICROS_PER_WEEK - 1)) / F.lit(MICROS_PER_WEEK)).cast("long").cast("int")
     )
@@ -79,7 +79,7 @@ def seven_day_index(ts: Column, t0, bins: int) -> Column:
 
 def seven_day_label(index: Column, t0) -> Column:
     """``yyyy-MM-dd / yyyy-MM-dd``: the first and last date of a seven-day bin."""
-    day0 = F.to_date(F.lit(t0))
+    day0 = F.lit(t0.date())
     start = F.date_add(day0, (index - 1) * 7)
     end = F.date_add(day0, index * 7 - 1)
     return F.when(index.isNotNull(), F.concat(F.date_format(start, "yyyy-MM-dd"), F.lit(" / "), F.date_format(end, "yyyy-MM-dd")))
