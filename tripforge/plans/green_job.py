@@ -29,7 +29,7 @@ from tripforge.plans import dashboard
 from tripforge.plans.green_profile import AMOUNT_PARTS
 from tripforge.plans.green_repairs import repair_payment_type
 from tripforge.session import cut_lineage, job_dir
-from tripforge.sources.files import VersionedTable, is_complete, parquet_sink, write_once
+from tripforge.sources.files import VersionedTable, is_complete, materialize, parquet_sink, write_once
 from tripforge.sources.tables import (GREEN_RAW, gazetteer, green_lookup, green_trips, green_warehouse, table_path,
                                      zone_coordinates)
 from tripforge.sources.warehouse import load_tables
@@ -112,10 +112,14 @@ def green_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning (pre-encoding)
 
-def clean_trips(typed: DataFrame, config: GreenJobConfig, lookup: Lookup) -> DataFrame:
-    """Steps from deduplication to the seven-day bins, on typed trips."""
+def clean_trips(typed: DataFrame, config: GreenJobConfig, lookup: Lookup, scratch: str | None = None) -> DataFrame:
+    """Steps from deduplication to the seven-day bins, on typed trips.
+
+    The deduplicated trips - the one whole-row shuffle - are written once
+    (to ``scratch`` as Parquet, else as a checkpoint); every later fit reads
+    only the columns it needs from that copy."""
     df = dedup.dedup_rows(typed).drop("ehail_fee", "congestion_surcharge")
-    df = cut_lineage(df)
+    df = materialize(df, scratch) if scratch else cut_lineage(df)
 
     df, rows = impute.impute_statistic(df, "passenger_count", "mode")
     lookup.add(rows)
@@ -198,6 +202,10 @@ class StagePaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def deduplicated(self) -> str:
+        return f"{self.root}/deduplicated"
+
     @property
     def pre_encoding(self) -> str:
         return f"{self.root}/pre_encoding"
@@ -235,7 +243,7 @@ def clean_stage(spark: SparkSession, raw: DataFrame, paths: StagePaths, config:
         return spark.read.parquet(paths.pre_encoding)
     typed, quarantine = split_valid_times(raw)
     lookup = Lookup()
-    pre = clean_trips(typed, config, lookup)
+    pre = clean_trips(typed, config, lookup, paths.deduplicated)
     parquet_sink(quarantine, paths.quarantine)
     parquet_sink(encode.lookup_frame(spark, lookup.rows), paths.pre_lookup)
     parquet_sink(pre, paths.pre_encoding)

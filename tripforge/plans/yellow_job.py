@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripforge.operators import encode, features
 from tripforge.plans.yellow_trips import PREPARED_TRIPS_SQL, prepared_trips
 from tripforge.session import cut_lineage, job_dir
-from tripforge.sources.files import parquet_sink
+from tripforge.sources.files import materialize, parquet_sink
 
 # The categories the yellow preparation encodes, in output order.
 ENCODED_COLUMNS = ["vendor", "rate_type", "store_and_fwd_flag", "pu_location", "do_location", "payment_type"]
@@ -45,10 +45,10 @@ def prepare(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run(spark: SparkSession, trips: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the prepared trips and the lookup under ``out_dir`` (overwriting).
 
-    The deduplicated trips are checkpointed first: both the vocabulary counts
+    The deduplicated trips are written first: both the vocabulary counts
     and the encoded output read them, and the shuffle behind them should run
     once."""
-    encoded, vocab = prepare(cut_lineage(trips))
+    encoded, vocab = prepare(materialize(trips, f"{out_dir}/deduplicated"))
     parquet_sink(vocab, f"{out_dir}/lookup")
     parquet_sink(encoded, f"{out_dir}/trips")
     return spark.read.parquet(f"{out_dir}/trips"), spark.read.parquet(f"{out_dir}/lookup")

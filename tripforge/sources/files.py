@@ -48,6 +48,16 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and continue from the written table.
+
+    Unlike an RDD checkpoint, the Parquet copy keeps column pruning and
+    filter pushdown for every later pass, and its lineage starts at the
+    files, so a lost executor never recomputes what came before."""
+    parquet_sink(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
