@@ -210,3 +210,17 @@ def test_normalize_names_and_collisions(spark):
     assert clean.normalize_names(df, {"Store and Fwd Flag": "store_and_fwd"}).columns == ["trip_distance", "store_and_fwd"]
     with pytest.raises(ValueError):
         clean.normalize_names(spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int"))
+
+
+def test_profiles_and_distributions_on_an_empty_table(spark):
+    from tripforge.sources.tables import GREEN_NUMERIC, GREEN_RAW
+    empty = spark.createDataFrame([], GREEN_RAW)
+    assert [r["null_percentage"] for r in profile.null_percentage(empty).collect()] == []
+    assert all(r["missing_percentage"] is None for r in profile.missing_percentage(empty).collect())
+    assert all(r["count"] == 0 and r["mean"] is None for r in profile.profile_describe(empty, GREEN_NUMERIC).collect())
+    assert distributions.histogram(empty, "fare_amount", 9).count() == 0
+    assert distributions.histogram_auto(empty, "fare_amount").count() == 0
+    assert distributions.scatter_grid(empty, "fare_amount", "tip_amount").count() == 0
+    assert distributions.density_curve(empty, "fare_amount").count() == 0
+    assert outliers.iqr_outlier_report(empty, ["fare_amount"]).first()["outlier_count"] == 0
+    assert all(r["correlation"] is None for r in profile.correlation_matrix(empty, GREEN_NUMERIC).collect())

@@ -39,6 +39,10 @@ def left_closed_bin(v: Column, lo: float, hi: float, k: int) -> Column:
     return F.when(v.isNotNull(), fixed)
 
 
+def _no_bins(spark: SparkSession, count_name: str) -> DataFrame:
+    return spark.createDataFrame([], f"bin int, bin_start double, bin_end double, {count_name} bigint")
+
+
 def _bins_frame(spark: SparkSession, lo: float, hi: float, k: int) -> DataFrame:
     """One row per bin with its edges, generated on the cluster."""
     w = (hi - lo) / k
@@ -67,7 +71,7 @@ def histogram(df: DataFrame, column: str, bins: int, count_name: str = "count")
     with count 0."""
     row = df.agg(F.min(col(column)).alias("lo"), F.max(col(column)).alias("hi")).first()
     if row["lo"] is None:
-        return _bins_frame(df.sparkSession, 0.0, 0.0, 0).withColumn(count_name, F.lit(0).cast("long"))
+        return _no_bins(df.sparkSession, count_name)
     return _counts_on_bins(df, column, float(row["lo"]), float(row["hi"]), bins, count_name)
 
 
@@ -90,7 +94,7 @@ def histogram_auto(df: DataFrame, column: str, count_name: str = "count") -> Dat
     row = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
                  quantiles(x, [0.25, 0.75]).alias("q")).first()
     if not row["n"]:
-        return _bins_frame(df.sparkSession, 0.0, 0.0, 0).withColumn(count_name, F.lit(0).cast("long"))
+        return _no_bins(df.sparkSession, count_name)
     lo, hi = float(row["lo"]), float(row["hi"])
     k = auto_bin_count(row["n"], lo, hi, float(row["q"][0]), float(row["q"][1]))
     return _counts_on_bins(df, column, lo, hi, k, count_name)

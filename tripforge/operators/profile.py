@@ -205,7 +205,7 @@ def null_percentage(df: DataFrame) -> DataFrame:
     row = df.agg(*aggs)
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("nulls"),
-                 (F.lit(100.0) * F.col(f"c{i}") / F.col("__rows")).alias("null_percentage"))
+                 F.try_divide(F.lit(100.0) * F.col(f"c{i}"), F.col("__rows")).alias("null_percentage"))
         for i, c in enumerate(df.columns)
     ]
     return row.select(F.inline(F.array(*structs))).filter(F.col("nulls") > 0).select("column_name", "null_percentage")
