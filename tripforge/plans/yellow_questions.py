@@ -400,3 +400,28 @@ SELECT rate_type, count(*) AS trip_count, avg(fare_amount) AS average_fare, avg(
        avg(trip_distance) AS average_distance
 FROM ({DEDUPLICATED_TRIPS_SQL}) GROUP BY 1
 """
+
+
+def hourly_borough_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed (mph) per pickup hour and pickup borough over the distinct
+    trips, leaving out trips with no positive duration or distance.  Only key
+    columns are read, so the distinct business keys suffice."""
+    trips = features.trip_duration_minutes(prepared_trip_keys(spark, data_dir), "tpep_pickup_datetime",
+                                           "tpep_dropoff_datetime")
+    moving = trips.filter((F.col("trip_duration") > 0) & (F.col("trip_distance") > 0))
+    speed = F.col("trip_distance") / (F.col("trip_duration") / F.lit(60.0))
+    return moving.groupBy(F.hour("tpep_pickup_datetime").alias("hour"), borough(col("pu_location")).alias("borough")) \
+        .agg(F.count(F.lit(1)).alias("trip_count"), F.avg(speed).alias("average_speed_mph"))
+
+
+HOURLY_BOROUGH_SPEED_SQL = f"""
+WITH t AS (
+  SELECT tpep_pickup_datetime, pu_location, trip_distance,
+         (epoch(date_trunc('second', tpep_dropoff_datetime)) - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0
+           AS minutes
+  FROM ({PREPARED_TRIPS_SQL})
+)
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, split_part(pu_location, ',', 1) AS borough,
+       count(*) AS trip_count, avg(trip_distance / (minutes / 60.0)) AS average_speed_mph
+FROM t WHERE minutes > 0 AND trip_distance > 0 GROUP BY 1, 2
+"""
