@@ -78,3 +78,16 @@ def test_late_arrivals_are_flagged_in_arrival_order(spark):
     summary = {r["vendor"]: r for r in ys.late_arrival_summary(spark, f"{root}/out").collect()}
     assert summary["V"]["late_trips"] == 1 and summary["V"]["max_lateness_minutes"] == 180.0
     assert summary["W"]["late_trips"] == 0 and summary["W"]["trips"] == 1
+
+
+def test_replayed_batch_replaces_its_own_output(spark, sf001):
+    table = os.path.join(tempfile.mkdtemp(prefix="replay-"), "trips")
+    first, second = _split_into_files(spark, sf001, 2)
+    ys.merge_new_trips(first, 0, table)
+    ys.merge_new_trips(second.unionByName(first), 1, table)
+    before = ys.read_ingested(spark, table).count()
+    # a restart replays batch 1 with the same input
+    ys.merge_new_trips(second.unionByName(first), 1, table)
+    after = ys.read_ingested(spark, table)
+    assert after.count() == before
+    assert after.groupBy(*BUSINESS_KEY).count().filter("count > 1").count() == 0

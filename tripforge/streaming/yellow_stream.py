@@ -76,21 +76,24 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
 
 # ---------------------------------------------------------------- deduplicated ingest
 
-# Layout of the ingested table: one folder per micro-batch, partitioned by pickup date.
+# Layout of the ingested table: pickup_date=D/batch_id=N folders.
 INGESTED_SCHEMA = T.StructType(YELLOW_RAW.fields + [
-    T.StructField("batch_id", T.LongType(), True), T.StructField("pickup_date", T.DateType(), True)])
+    T.StructField("pickup_date", T.DateType(), True), T.StructField("batch_id", T.LongType(), True)])
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _committed_keys(spark: SparkSession, table_path: str, batch_id: int, dates: list) -> DataFrame | None:
-    """Business keys written by earlier batches on the given pickup dates;
-    both filters prune partitions, so only those days' key columns are read."""
-    if not path_exists(spark, table_path):
+    """Business keys written by earlier batches on the given pickup dates.
+
+    Only the folders of those dates are listed and read (five key columns),
+    so the cost follows the days a batch touches, not the table's history."""
+    folders = [f"{table_path}/pickup_date={NULL_PARTITION if d is None else d.isoformat()}" for d in dates]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
         return None
-    table = spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
-    on_dates = F.col("pickup_date").isin([d for d in dates if d is not None])
-    if any(d is None for d in dates):
-        on_dates = on_dates | F.col("pickup_date").isNull()
-    return table.filter((F.col("batch_id") < batch_id) & on_dates).select(*BUSINESS_KEY)
+    stored = spark.read.schema(INGESTED_SCHEMA).option("basePath", table_path).parquet(*folders)
+    return stored.filter(F.col("batch_id") < batch_id).select(*BUSINESS_KEY)
 
 
 def merge_new_trips(batch: DataFrame, batch_id: int, table_path: str) -> None:
@@ -98,11 +101,13 @@ def merge_new_trips(batch: DataFrame, batch_id: int, table_path: str) -> None:
 
     Keys are deduplicated within the batch, then anti-joined (nulls equal)
     against the keys already stored for the same pickup dates.  The batch
-    writes only its own folder, replacing it on a replay, so a restart never
-    stores a trip twice; the state is the table itself, not an ever-growing
-    in-memory key set."""
+    writes only its own ``batch_id`` partitions (dynamic overwrite), so a
+    replay after a restart replaces exactly what the failed attempt wrote and
+    no trip is stored twice; the state is the table itself, not an
+    ever-growing in-memory key set."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(BUSINESS_KEY).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    fresh = batch.dropDuplicates(BUSINESS_KEY).withColumns({
+        "pickup_date": F.to_date("tpep_pickup_datetime"), "batch_id": F.lit(batch_id).cast("long")})
     dates = [r[0] for r in fresh.select("pickup_date").distinct().collect()]
     if not dates:
         return
@@ -110,7 +115,8 @@ def merge_new_trips(batch: DataFrame, batch_id: int, table_path: str) -> None:
     if stored is not None:
         on = [fresh[k].eqNullSafe(stored[k]) for k in BUSINESS_KEY]
         fresh = fresh.join(stored, on, "left_anti")
-    fresh.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{table_path}/batch_id={batch_id}")
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pickup_date", "batch_id").parquet(table_path))
 
 
 def ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
