@@ -3,9 +3,10 @@
 * ``ingest``: a deduplicated trips table.  A key may be re-sent however late,
   so no watermark can expire it; instead of keeping every key ever seen in
   streaming state, each micro-batch anti-joins its keys against the keys
-  already stored for the same pickup dates (partition-pruned reads of five
-  columns) and writes its new trips into its own batch folder.  Replaying a
-  batch after a restart rewrites that folder, so trips are neither lost nor
+  already stored for the same pickup dates (reads of five columns from those
+  dates' folders only) and writes its new trips into its own
+  ``pickup_date/batch_id`` partitions.  Replaying a batch after a restart
+  overwrites exactly those partitions, so trips are neither lost nor
   repeated.
 * ``hourly_borough_counts``: running trip counts per pickup hour and borough.
   Rows outside the month are clock errors and are filtered out before any
