@@ -53,10 +53,22 @@ def _normalized(df: DataFrame, name: str) -> Column:
 
 
 def profile_distinct(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-null values per column."""
-    aggs = [F.count_distinct(_normalized(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)]
-    specs = [(c, [f"c{i}"]) for i, c in enumerate(df.columns)]
-    return _long_table(df.agg(*aggs), specs, [("column_name", "string"), ("distinct_count", "long")])
+    """Exact number of distinct non-null values per column, in one scan.
+
+    Each row is unpivoted into (column index, value as text) pairs; the pairs
+    are made distinct with a partially aggregated hash aggregate and counted
+    per column.  This hashes one narrow key per value, instead of the wide
+    one-column-per-aggregate rows that many ``count(DISTINCT ...)`` produce.
+    Numbers are compared by value (``-0.0`` equals ``0.0``); the text form of
+    a double is exact."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _normalized(df, c).cast("string").alias("v")) for i, c in enumerate(df.columns)
+    ])).alias("p")).select("p.*").filter(F.col("v").isNotNull())
+    counts = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
+    # counts has at most one row per column
+    return names.join(F.broadcast(counts), "i", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("distinct_count"))
 
 
 def approx_distinct_profile(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
