@@ -91,3 +91,22 @@ def test_replayed_batch_replaces_its_own_output(spark, sf001):
     after = ys.read_ingested(spark, table)
     assert after.count() == before
     assert after.groupBy(*BUSINESS_KEY).count().filter("count > 1").count() == 0
+
+
+def test_late_arrivals_across_batches(spark):
+    # Made-up feed in two files: the second file's first trip is two hours
+    # behind the latest pickup of the first file.
+    def trips(rows):
+        base = spark.createDataFrame(rows, "vendor string, t string").select(
+            "vendor", F.to_timestamp_ntz("t").alias("tpep_pickup_datetime"))
+        return base.select(*[F.col(c) if c in base.columns else F.lit(None).cast(f.dataType).alias(c)
+                             for c, f in zip(YELLOW_RAW.fieldNames(), YELLOW_RAW.fields)])
+
+    root = tempfile.mkdtemp(prefix="late2-")
+    out, checkpoint = f"{root}/out", f"{root}/cp"
+    trips([("V", "2016-01-10 10:00:00"), ("V", "2016-01-10 12:00:00")]).coalesce(1).write.parquet(f"{root}/in/a")
+    ys.audit_late_arrivals(spark.readStream.schema(YELLOW_RAW).parquet(f"{root}/in/*"), out, checkpoint)
+    trips([("V", "2016-01-10 10:00:00"), ("V", "2016-01-10 12:30:00")]).coalesce(1).write.parquet(f"{root}/in/b")
+    ys.audit_late_arrivals(spark.readStream.schema(YELLOW_RAW).parquet(f"{root}/in/*"), out, checkpoint)
+    summary = ys.late_arrival_summary(spark, out).first()
+    assert (summary["trips"], summary["late_trips"], summary["max_lateness_minutes"]) == (4, 1, 120.0)
