@@ -224,3 +224,11 @@ def test_profiles_and_distributions_on_an_empty_table(spark):
     assert distributions.density_curve(empty, "fare_amount").count() == 0
     assert outliers.iqr_outlier_report(empty, ["fare_amount"]).first()["outlier_count"] == 0
     assert all(r["correlation"] is None for r in profile.correlation_matrix(empty, GREEN_NUMERIC).collect())
+
+
+def test_histogram_with_explicit_edges(spark):
+    df = spark.createDataFrame([(v,) for v in [-1.0, 0.0, 0.5, 1.0, 2.0, 3.0, None]], "v double")
+    out = distributions.histogram_edges(df, "v", [0.0, 1.0, 3.0], "n").orderBy("bin").collect()
+    assert [(r["bin"], r["n"]) for r in out] == [(1, 2), (2, 3)]
+    with pytest.raises(ValueError):
+        distributions.histogram_edges(df, "v", [1.0, 1.0])

@@ -75,6 +75,26 @@ def histogram(df: DataFrame, column: str, bins: int, count_name: str = "count")
     return _counts_on_bins(df, column, float(row["lo"]), float(row["hi"]), bins, count_name)
 
 
+def histogram_edges(df: DataFrame, column: str, edges: Sequence[float], count_name: str = "count") -> DataFrame:
+    """Counts per bin for explicit, increasing ``edges``: bin b holds
+    edges[b-1] <= v < edges[b], the last bin also holds its upper edge, and
+    values outside the edges are not counted.  Empty bins have count 0."""
+    edges = [float(e) for e in edges]
+    if len(edges) < 2 or any(b <= a for a, b in zip(edges, edges[1:])):
+        raise ValueError("edges must hold at least two increasing values")
+    v = col(column)
+    index = F.lit(0)
+    for e in edges[1:-1]:
+        index = index + (v >= F.lit(e)).cast("int")
+    inside = (v >= F.lit(edges[0])) & (v <= F.lit(edges[-1]))
+    counts = (df.select(F.when(inside, index + 1).alias("bin")).filter(F.col("bin").isNotNull())
+              .groupBy("bin").agg(F.count(F.lit(1)).alias(count_name)))
+    bins = df.sparkSession.createDataFrame(
+        [(i + 1, edges[i], edges[i + 1]) for i in range(len(edges) - 1)], "bin int, bin_start double, bin_end double")
+    return bins.join(counts, "bin", "left").select(
+        "bin", "bin_start", "bin_end", F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name))
+
+
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
     """Bin count for the narrower of the Sturges and Freedman-Diaconis widths
     (Sturges alone when the interquartile range is 0)."""
