@@ -19,14 +19,8 @@ _WORK_CONF = "spark.tripforge.work.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.sparkContext.getConf().get(key, None)
-    if value:
-        return value
-    try:
-        value = spark.conf.get(key, None)
-    except Exception:
-        value = None
-    return value or None
+    """A setting from the session, falling back to the context's start-up conf."""
+    return spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None) or None
 
 
 def shared_dir(spark: SparkSession) -> str:
