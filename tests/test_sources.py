@@ -50,3 +50,10 @@ def test_versioned_table_keeps_old_versions(spark):
     table.replace(spark.range(7))
     assert table.read().count() == 7
     assert table.versions() == ["v000001", "v000002"]
+
+
+def test_command_line_runner_writes_a_result(spark, sf001):
+    from tripforge.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "busiest")
+    main(["plans.yellow_questions.busiest_day", "--data-dir", sf001, "--output", out])
+    assert spark.read.parquet(out).columns == ["date", "trip_count"]
