@@ -92,3 +92,11 @@ def test_yellow_codes_decode_back(spark, sf01):
         n = codes.count()
         assert sorted(int(r[0]) for r in codes.select("new_value").collect()) == list(range(n))
         assert encoded.filter(F.col(f"{c}_encoded").isNull()).count() == 0
+
+
+def test_warehouse_tables_are_registered_in_the_catalog(spark, sf001):
+    from tripforge.sources.warehouse import load_tables
+    root = tempfile.mkdtemp(prefix="catalog-")
+    trips = green_trips(spark, sf001)
+    load_tables(spark, {"green_taxi_test": trips}, root, database="warehouse_test").collect()
+    assert spark.table("warehouse_test.green_taxi_test").count() == trips.count()
