@@ -232,3 +232,13 @@ def test_histogram_with_explicit_edges(spark):
     assert [(r["bin"], r["n"]) for r in out] == [(1, 2), (2, 3)]
     with pytest.raises(ValueError):
         distributions.histogram_edges(df, "v", [1.0, 1.0])
+
+
+def test_head_tail_and_extreme_group(spark):
+    from tripforge.operators import ranking
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (None, "n"), (2, "b")], "k int, v string")
+    assert [r["v"] for r in ranking.head_tail(df, 2, ["k"]).collect()] == ["n", "a"]
+    assert [r["v"] for r in ranking.head_tail(df, 2, ["k"], last=True).collect()] == ["b", "c"]
+    groups = spark.createDataFrame([("x", 5), ("a", 5), ("b", 1)], "g string, n int")
+    assert ranking.extreme_group(groups, "n", True, ["g"]).first()["g"] == "a"
+    assert ranking.extreme_group(groups, "n", False, ["g"]).first()["g"] == "b"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col
 from tripforge.functions.dates import is_weekend, parse_timestamp_text, seconds_of_day
-from tripforge.operators import encode, profile
+from tripforge.operators import encode, profile, ranking
 from tripforge.operators.joins import join_dimension
 from tripforge.sources.tables import GREEN_WAREHOUSE, green_lookup, green_warehouse
 
@@ -56,7 +56,7 @@ def decode_both(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 longest trips with every column and both location names."""
     trips = decode_both(green_warehouse(spark, data_dir), green_lookup(spark, data_dir))
-    return trips.orderBy(col("trip_distance").desc(), col("index").asc()).limit(20)
+    return ranking.top_k(trips, 20, [col("trip_distance").desc(), col("index").asc()])
 
 
 _DECODE_JOINS = """
@@ -127,12 +127,12 @@ def _tip_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tipping_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup borough with the highest mean tip (ties: smaller name)."""
-    return _tip_by_borough(spark, data_dir).orderBy(F.col("average_tip").desc(), F.col("city_name")).limit(1)
+    return ranking.extreme_group(_tip_by_borough(spark, data_dir), "average_tip", True, ["city_name"])
 
 
 def bottom_tipping_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup borough with the lowest mean tip (ties: smaller name)."""
-    return _tip_by_borough(spark, data_dir).orderBy(F.col("average_tip").asc(), F.col("city_name")).limit(1)
+    return ranking.extreme_group(_tip_by_borough(spark, data_dir), "average_tip", False, ["city_name"])
 
 
 _TIP_BY_BOROUGH = """
@@ -154,7 +154,7 @@ def top_weekend_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     weekend = trips.filter(is_weekend(parse_timestamp_text(col("dropoff_datetime"))))
     joined = join_dimension(weekend, codes, col("dropoff_location") == F.col("__code"), "inner")
     counts = joined.groupBy("location").agg(F.count(F.lit(1)).alias("trip_count"))
-    return counts.orderBy(F.col("trip_count").desc(), F.col("location")).limit(1)
+    return ranking.extreme_group(counts, "trip_count", True, ["location"])
 
 
 TOP_WEEKEND_DESTINATION_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripforge.functions.columns import borough, col
 from tripforge.functions.dates import day_of_week_monday1, is_weekend, parse_timestamp_text
 from tripforge.functions.stats import quantiles
-from tripforge.operators import binning, dedup, enrich, features, profile
+from tripforge.operators import binning, dedup, enrich, features, profile, ranking
 from tripforge.plans.yellow_trips import (BUSINESS_KEY, DEDUPLICATED_TRIPS_SQL, PREPARED_TRIPS_SQL,
                                           deduplicated_trips, prepared_trip_keys, prepared_trips)
 from tripforge.sources.tables import YELLOW_RAW, gazetteer, green_trips, yellow_trips
@@ -79,7 +79,7 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS date, count(*) AS trip_count FROM (
 
 def busiest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date with the most pickups (ties: earlier date)."""
-    return daily_trip_counts(spark, data_dir).orderBy(F.col("trip_count").desc(), F.col("date")).limit(1)
+    return ranking.extreme_group(daily_trip_counts(spark, data_dir), "trip_count", True, ["date"])
 
 
 BUSIEST_DAY_SQL = f"{DAILY_TRIP_COUNTS_SQL} ORDER BY trip_count DESC, date LIMIT 1"
@@ -116,7 +116,7 @@ def top_weekend_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent pickup-dropoff pair among weekend trips."""
     trips = prepared_trip_keys(spark, data_dir).filter(is_weekend(F.col("tpep_pickup_datetime")))
     counts = trips.groupBy("pu_location", "do_location").agg(F.count(F.lit(1)).alias("trip_count"))
-    return counts.orderBy(F.col("trip_count").desc(), "pu_location", "do_location").limit(1)
+    return ranking.extreme_group(counts, "trip_count", True, ["pu_location", "do_location"])
 
 
 TOP_WEEKEND_ROUTE_SQL = f"""
@@ -256,7 +256,7 @@ def latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 trips with the latest pickup times (ties by the other columns)."""
     trips = yellow_trips(spark, data_dir)
     order = [F.col("tpep_pickup_datetime").desc()] + [col(c).asc_nulls_first() for c in _REST]
-    return trips.orderBy(*order).limit(20)
+    return ranking.top_k(trips, 20, order)
 
 
 LATEST_TRIPS_SQL = f"""
