@@ -71,16 +71,24 @@ def profile_distinct(df: DataFrame) -> DataFrame:
         "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("distinct_count"))
 
 
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """What a distinct-count sketch sees for one column: text tagged so that
+    the empty string counts as a value; other types as a 64-bit hash of the
+    value (numbers compared by value), which keeps the sketch's input cheap."""
+    c = col(name)
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return F.concat(F.lit("#"), c)
+    return F.when(c.isNotNull(), F.xxhash64(_normalized(df, name)))
+
+
 def approx_distinct_profile(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null values per column from mergeable HLL sketches.
 
     Small sets stay exact because the sketch keeps individual hashed coupons
-    until it fills up.  Values are hashed as tagged text so that the empty
-    string counts as a value."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        v = F.concat(F.lit("#"), _normalized(df, c).cast("string"))
-        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0)).alias(f"c{i}"))
+    until it fills up (64-bit hashes of distinct values practically never
+    collide)."""
+    aggs = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)), F.lit(0)).alias(f"c{i}")
+            for i, c in enumerate(df.columns)]
     specs = [(c, [f"c{i}"]) for i, c in enumerate(df.columns)]
     return _long_table(df.agg(*aggs), specs, [("column_name", "string"), ("approx_distinct", "long")])
 
