@@ -55,7 +55,7 @@ def test_hourly_counts_survive_restart(spark, sf001):
         _publish(chunk, source, i)
         stream = spark.readStream.schema(YELLOW_RAW).parquet(f"{source}/*")
         ys.maintain_hourly_borough_counts(stream, table, checkpoint)
-    got = {(r[0], r[1]): r[2] for r in spark.read.parquet(table).collect()}
+    got = {(r[0], r[1]): r[2] for r in ys.read_hourly_counts(spark, table).collect()}
     trips = yellow_trips(spark, sf001).filter(ys._in_month(F.col("tpep_pickup_datetime")))
     expected = trips.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("w"),
                              F.substring_index("pu_location", ",", 1).alias("b")).count()

@@ -12,8 +12,8 @@
   Rows outside the month are clock errors and are filtered out before any
   event-time logic.  No watermark either: the result must be final however
   late a row arrives, and the state is bounded by hours x boroughs, not by
-  rows.  Each micro-batch rewrites the complete (small) result table, which
-  makes a replayed batch harmless.
+  rows.  Each micro-batch publishes the complete (small) result as a new
+  version under its batch id, which makes a replayed batch harmless.
 * ``late_arrival_audit``: flags trips whose pickup lies well before the
   latest pickup that arrived earlier in the feed, in arrival order (file
   time, file name, row position).  The running maximum is a parallel prefix
@@ -33,7 +33,7 @@ from tripforge.functions.columns import borough
 from tripforge.functions.dates import epoch_micros
 from tripforge.plans.yellow_trips import BUSINESS_KEY
 from tripforge.session import job_dir
-from tripforge.sources.files import list_dirs, path_exists
+from tripforge.sources.files import is_complete, list_dirs, path_exists
 from tripforge.sources.tables import YELLOW_RAW
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -151,12 +151,14 @@ def hourly_borough_counts(stream: DataFrame) -> DataFrame:
 
 def maintain_hourly_borough_counts(stream: DataFrame, table_path: str, checkpoint: str,
                                    available_now: bool = True) -> StreamingQuery:
-    """Keep ``table_path`` equal to the running counts after every micro-batch."""
+    """After every micro-batch, publish the complete running counts as a new
+    version ``table_path/batch_id=N``; :func:`read_hourly_counts` reads the
+    latest committed one.  A replayed batch rewrites only its own version."""
     _use_rocksdb(stream.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.col("w.start").alias("window_start"), "borough", "trip_count")
-         .write.mode("overwrite").parquet(table_path))
+         .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
 
     writer = (hourly_borough_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -164,12 +166,22 @@ def maintain_hourly_borough_counts(stream: DataFrame, table_path: str, checkpoin
     return _run(writer.start(), available_now)
 
 
+def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest published running counts."""
+    versions = [d for d in list_dirs(spark, table_path) if d.startswith("batch_id=")
+                and is_complete(spark, f"{table_path}/{d}")]
+    if not versions:
+        return spark.createDataFrame([], "window_start timestamp_ntz, borough string, trip_count bigint")
+    latest = max(versions, key=lambda d: int(d.split("=")[1]))
+    return spark.read.parquet(f"{table_path}/{latest}")
+
+
 def stream_hourly_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup hour and borough once all yellow files have arrived."""
     root = job_dir(spark, "stream_hourly_borough_counts")
     maintain_hourly_borough_counts(read_trip_stream(spark, data_dir, "yellow_trips.parquet"),
                                    f"{root}/counts", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts")
+    return read_hourly_counts(spark, f"{root}/counts")
 
 
 # ---------------------------------------------------------------- late arrival audit
