@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col
-from tripforge.operators.joins import join_dimension
+from tripforge.operators.joins import is_small, join_dimension
 from tripforge.sources.tables import LOOKUP
 
 # Widest one-hot encoding we expand into columns.
@@ -101,10 +101,11 @@ def encode_with_vocabulary(df: DataFrame, vocabulary: DataFrame, columns: Sequen
     join: a value without a code gets null).  With a ``suffix`` the code goes
     to ``{column}{suffix}`` and the source column is dropped."""
     out = df
+    small = is_small(vocabulary)
     for c in columns:
         slice_ = vocabulary.filter(F.col(key) == F.lit(c)).select(
             F.col(value).alias("__value"), F.col(code).cast(code_type).alias("__code"))
-        out = join_dimension(out, slice_, col(c).cast("string") == F.col("__value"))
+        out = join_dimension(out, slice_, col(c).cast("string") == F.col("__value"), small=small)
         target = f"{c}{suffix}"
         names = [x for x in out.columns if x not in ("__value", "__code")]
         if suffix:

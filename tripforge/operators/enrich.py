@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import borough, col
-from tripforge.operators.joins import join_dimension
+from tripforge.operators.joins import is_small, join_dimension
 
 
 def distinct_locations(df: DataFrame, columns: Sequence[str], name: str = "location") -> DataFrame:
@@ -34,8 +34,9 @@ def resolve_locations(locations: DataFrame, gazetteer: DataFrame, location: str
     boroughs = gazetteer.select(
         F.col("place").alias("__bor"), F.col("latitude").alias("__blat"), F.col("longitude").alias("__blon"))
     loc = col(location)
-    out = join_dimension(locations, places, loc == F.col("__place"))
-    out = join_dimension(out, boroughs, borough(loc) == F.col("__bor"))
+    small = is_small(gazetteer)
+    out = join_dimension(locations, places, loc == F.col("__place"), small=small)
+    out = join_dimension(out, boroughs, borough(loc) == F.col("__bor"), small=small)
     by_place = F.col("__place").isNotNull()
     by_borough = F.col("__bor").isNotNull()
     return out.select(
@@ -67,7 +68,7 @@ def location_dimension(trips: DataFrame, columns: Sequence[str], gazetteer: Data
 
 
 def attach_coordinates(df: DataFrame, location_column: str, prefix: str, coordinates: DataFrame,
-                       key: str = "location") -> DataFrame:
+                       key: str = "location", small: bool | None = None) -> DataFrame:
     """Add ``{prefix}_lat`` and ``{prefix}_long`` by exact lookup of
     ``location_column`` in a coordinate table with a unique key; misses give
     null and the row count is unchanged."""
@@ -76,4 +77,4 @@ def attach_coordinates(df: DataFrame, location_column: str, prefix: str, coordin
         F.col("latitude").alias(f"{prefix}_lat"),
         F.col("longitude").alias(f"{prefix}_long"),
     )
-    return join_dimension(df, dim, col(location_column) == F.col("__loc")).drop("__loc")
+    return join_dimension(df, dim, col(location_column) == F.col("__loc"), small=small).drop("__loc")

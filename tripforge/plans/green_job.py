@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tripforge.functions.columns import col, nan_to_null
 from tripforge.functions.dates import parse_timestamp_text
 from tripforge.operators import binning, clean, dedup, encode, enrich, features, impute, outliers
+from tripforge.operators.joins import is_small
 from tripforge.plans import dashboard
 from tripforge.plans.green_profile import AMOUNT_PARTS
 from tripforge.plans.green_repairs import repair_payment_type
@@ -177,8 +178,9 @@ def coordinate_dimension(pre: DataFrame, places: DataFrame, stored: DataFrame |
 def encode_trips(spark: SparkSession, pre: DataFrame, coords: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
     """Coordinates, one-hot flags, per-role label codes and derived features;
     returns the encoded trips and the full lookup table."""
-    df = enrich.attach_coordinates(pre, "pickup_location", "pickup", coords)
-    df = enrich.attach_coordinates(df, "dropoff_location", "dropoff", coords)
+    small = is_small(coords)
+    df = enrich.attach_coordinates(pre, "pickup_location", "pickup", coords, small=small)
+    df = enrich.attach_coordinates(df, "dropoff_location", "dropoff", coords, small=small)
     vocabularies = encode.one_hot_vocabularies(pre, ONE_HOT_COLUMNS)
     for c in ONE_HOT_COLUMNS:
         df = encode.encode_one_hot(df, c, vocabularies[c])

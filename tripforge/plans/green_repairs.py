@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripforge.functions.columns import col
 from tripforge.functions.dates import parse_timestamp_text
 from tripforge.operators import clean, dedup, distributions, encode, enrich, impute, outliers
+from tripforge.operators.joins import is_small
 from tripforge.plans.green_profile import AMOUNT_PARTS
 from tripforge.sources.tables import GREEN_RAW, green_trips, zone_coordinates
 
@@ -286,8 +287,9 @@ FROM p, (SELECT range AS bin FROM p, range(1, p.k + 1)) r LEFT JOIN c ON c.bin =
 def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pickup and dropoff coordinates on every raw green trip."""
     coords = zone_coordinates(spark, data_dir)
-    out = enrich.attach_coordinates(green_trips(spark, data_dir), "pu_location", "pickup", coords)
-    return enrich.attach_coordinates(out, "do_location", "dropoff", coords)
+    small = is_small(coords)
+    out = enrich.attach_coordinates(green_trips(spark, data_dir), "pu_location", "pickup", coords, small=small)
+    return enrich.attach_coordinates(out, "do_location", "dropoff", coords, small=small)
 
 
 ATTACH_COORDINATES_SQL = """
