@@ -66,13 +66,23 @@ def _counts_on_bins(df: DataFrame, column: str, lo: float, hi: float, k: int, co
     )
 
 
-def histogram(df: DataFrame, column: str, bins: int, count_name: str = "count") -> DataFrame:
+def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Minimum and maximum of several columns in one aggregate."""
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.min(col(c)).alias(f"lo{i}"), F.max(col(c)).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
+
+
+def histogram(df: DataFrame, column: str, bins: int, count_name: str = "count",
+              value_range: tuple | None = None) -> DataFrame:
     """All ``bins`` equal-width bins between the minimum and maximum, empty bins
-    with count 0."""
-    row = df.agg(F.min(col(column)).alias("lo"), F.max(col(column)).alias("hi")).first()
-    if row["lo"] is None:
+    with count 0.  A ``value_range`` (min, max) fitted beforehand saves a pass."""
+    lo, hi = value_range if value_range is not None else value_ranges(df, [column])[column]
+    if lo is None:
         return _no_bins(df.sparkSession, count_name)
-    return _counts_on_bins(df, column, float(row["lo"]), float(row["hi"]), bins, count_name)
+    return _counts_on_bins(df, column, float(lo), float(hi), bins, count_name)
 
 
 def histogram_edges(df: DataFrame, column: str, edges: Sequence[float], count_name: str = "count") -> DataFrame:
@@ -120,14 +130,16 @@ def histogram_auto(df: DataFrame, column: str, count_name: str = "count") -> Dat
     return _counts_on_bins(df, column, lo, hi, k, count_name)
 
 
-def scatter_grid(df: DataFrame, x: str, y: str, k: int = 50, count_name: str = "count") -> DataFrame:
-    """Joint distribution as counts of non-empty ``k`` x ``k`` grid cells."""
-    row = df.agg(F.min(col(x)).alias("xlo"), F.max(col(x)).alias("xhi"),
-                 F.min(col(y)).alias("ylo"), F.max(col(y)).alias("yhi")).first()
-    if row["xlo"] is None or row["ylo"] is None:
+def scatter_grid(df: DataFrame, x: str, y: str, k: int = 50, count_name: str = "count",
+                 ranges: dict | None = None) -> DataFrame:
+    """Joint distribution as counts of non-empty ``k`` x ``k`` grid cells.
+    ``ranges`` ({column: (min, max)}) fitted beforehand saves a pass."""
+    ranges = ranges if ranges is not None else value_ranges(df, [x, y])
+    (xlo, xhi), (ylo, yhi) = ranges[x], ranges[y]
+    if xlo is None or ylo is None:
         return df.sparkSession.createDataFrame(
             [], f"x_cell int, y_cell int, x_start double, y_start double, {count_name} bigint")
-    xlo, xhi, ylo, yhi = (float(row[n]) for n in ("xlo", "xhi", "ylo", "yhi"))
+    xlo, xhi, ylo, yhi = float(xlo), float(xhi), float(ylo), float(yhi)
     xw = (xhi - xlo) / k
     yw = (yhi - ylo) / k
     cells = (

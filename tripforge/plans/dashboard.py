@@ -23,8 +23,18 @@ GRID_CELLS = 50
 BOX_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
 
 
-def distance_histogram(trips: DataFrame) -> DataFrame:
-    return distributions.histogram(trips, "trip_distance", DISTANCE_BINS, count_name="trip_count")
+# Columns whose ranges the histogram and grid charts need.
+RANGE_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
+
+
+def fit_chart_ranges(trips: DataFrame) -> dict:
+    """Minimum and maximum of every charted column in one pass."""
+    return distributions.value_ranges(trips, RANGE_COLUMNS)
+
+
+def distance_histogram(trips: DataFrame, ranges: dict | None = None) -> DataFrame:
+    value_range = ranges["trip_distance"] if ranges else None
+    return distributions.histogram(trips, "trip_distance", DISTANCE_BINS, "trip_count", value_range)
 
 
 def passenger_counts(trips: DataFrame) -> DataFrame:
@@ -36,12 +46,12 @@ def payment_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy(label.alias("payment_type")).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
-def tip_vs_total(trips: DataFrame) -> DataFrame:
-    return distributions.scatter_grid(trips, "total_amount", "tip_amount", GRID_CELLS, count_name="trip_count")
+def tip_vs_total(trips: DataFrame, ranges: dict | None = None) -> DataFrame:
+    return distributions.scatter_grid(trips, "total_amount", "tip_amount", GRID_CELLS, "trip_count", ranges)
 
 
-def distance_vs_fare(trips: DataFrame) -> DataFrame:
-    return distributions.scatter_grid(trips, "trip_distance", "fare_amount", GRID_CELLS, count_name="trip_count")
+def distance_vs_fare(trips: DataFrame, ranges: dict | None = None) -> DataFrame:
+    return distributions.scatter_grid(trips, "trip_distance", "fare_amount", GRID_CELLS, "trip_count", ranges)
 
 
 def distance_by_passengers(trips: DataFrame) -> DataFrame:

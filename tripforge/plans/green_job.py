@@ -275,18 +275,26 @@ def integrate_stage(spark: SparkSession, pre: DataFrame, coords: DataFrame, path
 
 DASHBOARD_TABLES = {
     "distance_histogram": dashboard.distance_histogram,
-    "passenger_counts": dashboard.passenger_counts,
-    "payment_counts": lambda t: t.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trip_count")),
+    "passenger_counts": lambda t, r: dashboard.passenger_counts(t),
+    "payment_counts": lambda t, r: t.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trip_count")),
     "tip_vs_total": dashboard.tip_vs_total,
     "distance_vs_fare": dashboard.distance_vs_fare,
-    "distance_by_passengers": dashboard.distance_by_passengers,
+    "distance_by_passengers": lambda t, r: dashboard.distance_by_passengers(t),
 }
 
 
 def dashboard_stage(spark: SparkSession, pre: DataFrame, paths: StagePaths) -> dict[str, DataFrame]:
-    """Stage 4: the dashboard tables from the pre-encoding trips."""
-    return {name: write_once(spark, f"{paths.dashboard}/{name}", lambda b=build: b(pre))[0]
-            for name, build in DASHBOARD_TABLES.items()}
+    """Stage 4: the dashboard tables from the pre-encoding trips; the chart
+    ranges are fitted once, and only when some table still has to be built."""
+    ranges: dict = {}
+
+    def build(make):
+        if not ranges:
+            ranges.update(dashboard.fit_chart_ranges(pre))
+        return make(pre, ranges)
+
+    return {name: write_once(spark, f"{paths.dashboard}/{name}", lambda m=make: build(m))[0]
+            for name, make in DASHBOARD_TABLES.items()}
 
 
 def run_staged(spark: SparkSession, raw: DataFrame, places: DataFrame, root: str,
