@@ -30,7 +30,6 @@ MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"
 TOLL_THRESHOLD = 10.0
 
 _COLUMNS = GREEN_RAW.fieldNames()
-_ALL = ", ".join(f'"{c}"' for c in _COLUMNS)
 
 
 def _select_all(replace: dict[str, str]) -> str:
