@@ -110,3 +110,10 @@ def test_late_arrivals_across_batches(spark):
     ys.audit_late_arrivals(spark.readStream.schema(YELLOW_RAW).parquet(f"{root}/in/*"), out, checkpoint)
     summary = ys.late_arrival_summary(spark, out).first()
     assert (summary["trips"], summary["late_trips"], summary["max_lateness_minutes"]) == (4, 1, 120.0)
+
+
+def test_stream_ingest_keeps_every_key_once(spark, sf01):
+    from tests.sql_compare import compare
+    out = ys.yellow_stream_ingest(spark, sf01)
+    assert out.columns == YELLOW_RAW.fieldNames()
+    compare(out.select(*BUSINESS_KEY), ys.YELLOW_STREAM_INGEST_KEYS_SQL, sf01)
