@@ -100,3 +100,26 @@ def test_warehouse_tables_are_registered_in_the_catalog(spark, sf001):
     trips = green_trips(spark, sf001)
     load_tables(spark, {"green_taxi_test": trips}, root, database="warehouse_test").collect()
     assert spark.table("warehouse_test.green_taxi_test").count() == trips.count()
+
+
+def test_encoded_trips_decode_back_to_the_clean_trips(spark, sf01):
+    from tripforge.operators import encode
+    root = tempfile.mkdtemp(prefix="roundtrip-")
+    _run_staged(spark, sf01, root)
+    paths = green_job.StagePaths(root)
+    pre = spark.read.parquet(paths.pre_encoding)
+    clean = spark.read.parquet(paths.clean)
+    lookup = spark.read.parquet(paths.lookup)
+    decoded = clean
+    for c in green_job.ONE_HOT_COLUMNS:
+        values = sorted(r[0] for r in pre.select(c).distinct().collect() if r[0] is not None)
+        flags = [(f"{c}_{encode.snake(v)}", v) for v in values[1:]]
+        decoded = decoded.withColumn(c, encode.decode_one_hot(flags, values[0]))
+    for role in green_job.LABEL_COLUMNS:
+        codes = lookup.filter(F.col("column_name") == role).select(
+            F.col("new_value").cast("int").alias("__code"), F.col("original_value").alias("__name"))
+        decoded = decoded.join(codes, F.col(role) == F.col("__code"), "left").drop(role, "__code") \
+            .withColumnRenamed("__name", role)
+    columns = pre.columns
+    assert decoded.select(*columns).exceptAll(pre).count() == 0
+    assert pre.exceptAll(decoded.select(*columns)).count() == 0
