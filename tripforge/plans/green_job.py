@@ -28,7 +28,7 @@ from tripforge.operators import binning, clean, dedup, encode, enrich, features,
 from tripforge.operators.joins import is_small
 from tripforge.plans import dashboard
 from tripforge.plans.green_profile import AMOUNT_PARTS
-from tripforge.plans.green_repairs import repair_payment_type
+from tripforge.plans.green_repairs import impute_unknown_payments, known_payment_mode, mark_unknown_payments
 from tripforge.session import cut_lineage, job_dir
 from tripforge.sources.files import VersionedTable, is_complete, materialize, parquet_sink, write_once
 from tripforge.sources.tables import (GREEN_RAW, gazetteer, green_lookup, green_trips, green_warehouse, table_path,
@@ -122,11 +122,17 @@ def clean_trips(typed: DataFrame, config: GreenJobConfig, lookup: Lookup, scratc
     df = dedup.dedup_rows(typed).drop("ehail_fee", "congestion_surcharge")
     df = materialize(df, scratch) if scratch else cut_lineage(df)
 
-    df, rows = impute.impute_statistic(df, "passenger_count", "mode")
-    lookup.add(rows)
+    # Both modes in one pass: the payment steps before the imputation do not
+    # touch passenger_count, and the passenger mode ignores the payment.
+    df, payment_rows = mark_unknown_payments(df)
+    modes = df.agg(F.mode(col("passenger_count"), True).alias("p"), known_payment_mode().alias("m")).first()
+    if modes["p"] is not None:
+        df = df.withColumn("passenger_count", F.coalesce(col("passenger_count"), F.lit(modes["p"]).cast("double")))
+        lookup.add([("passenger_count", impute.NULL_TEXT, impute.lookup_text(modes["p"]))])
     df, rows = impute.fill_zero(df, "extra")
     lookup.add(rows)
-    df, rows = repair_payment_type(df)
+    lookup.add(payment_rows)
+    df, rows = impute_unknown_payments(df, modes["m"])
     lookup.add(rows)
     df = df.withColumn("passenger_count", col("passenger_count").cast("int"))
 

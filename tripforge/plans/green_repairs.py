@@ -158,15 +158,34 @@ SELECT {_select_all({"passenger_count": "coalesce(passenger_count, (SELECT m FRO
 """
 
 
-def repair_payment_type(trips: DataFrame):
-    """Infer card payments from tips, fix the misspelling ``Uknown``, mark the
-    remaining nulls ``unknown`` and impute ``unknown`` with the most frequent
-    other type.  Returns the trips and the lookup rows."""
+def mark_unknown_payments(trips: DataFrame):
+    """Infer card payments from tips, fix the misspelling ``Uknown`` and mark
+    the remaining nulls ``unknown``.  Returns the trips and the lookup rows."""
     tip = col("tip_amount")
     out = impute.fill_where(trips, "payment_type", (tip != 0) | tip.isNull(), "Credit card")
     out = clean.fix_value(out, "payment_type", "Uknown", "unknown")
-    out, rows = impute.fill_category(out, "payment_type", "unknown")
-    out, more = impute.impute_placeholder(out, "payment_type", "unknown", "mode")
+    return impute.fill_category(out, "payment_type", "unknown")
+
+
+def known_payment_mode():
+    """Aggregate: the most frequent payment type other than ``unknown``."""
+    return F.mode(F.when(col("payment_type") != F.lit("unknown"), col("payment_type")), True)
+
+
+def impute_unknown_payments(trips: DataFrame, mode):
+    """Replace ``unknown`` with the fitted mode (nothing changes without one)."""
+    if mode is None:
+        return trips, []
+    out = trips.withColumn("payment_type", F.when(col("payment_type") == F.lit("unknown"), F.lit(mode))
+                           .otherwise(col("payment_type")))
+    return out, [("payment_type", "unknown", impute.lookup_text(mode))]
+
+
+def repair_payment_type(trips: DataFrame):
+    """The whole payment repair: mark unknowns, then impute them with the most
+    frequent other type.  Returns the trips and the lookup rows."""
+    out, rows = mark_unknown_payments(trips)
+    out, more = impute_unknown_payments(out, out.agg(known_payment_mode().alias("m")).first()["m"])
     return out, rows + more
 
 
