@@ -105,7 +105,9 @@ def merge_new_trips(batch: DataFrame, batch_id: int, table_path: str) -> None:
     writes only its own ``batch_id`` partitions (dynamic overwrite), so a
     replay after a restart replaces exactly what the failed attempt wrote and
     no trip is stored twice; the state is the table itself, not an
-    ever-growing in-memory key set."""
+    ever-growing in-memory key set.  The rebalance hint groups rows by date
+    before the write (few files per date) while adaptive execution splits a
+    date that holds a large share of the batch."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(BUSINESS_KEY).withColumns({
         "pickup_date": F.to_date("tpep_pickup_datetime"), "batch_id": F.lit(batch_id).cast("long")})
@@ -116,7 +118,7 @@ def merge_new_trips(batch: DataFrame, batch_id: int, table_path: str) -> None:
     if stored is not None:
         on = [fresh[k].eqNullSafe(stored[k]) for k in BUSINESS_KEY]
         fresh = fresh.join(stored, on, "left_anti")
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.hint("rebalance", "pickup_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pickup_date", "batch_id").parquet(table_path))
 
 
