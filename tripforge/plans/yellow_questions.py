@@ -425,3 +425,19 @@ SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, split_part(pu_locati
        count(*) AS trip_count, avg(trip_distance / (minutes / 60.0)) AS average_speed_mph
 FROM t WHERE minutes > 0 AND trip_distance > 0 GROUP BY 1, 2
 """
+
+
+def fare_per_mile_by_borough_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean fare per mile for each pickup and dropoff borough pair of
+    the deduplicated trips with a positive distance, to spot mispriced routes."""
+    trips = deduplicated_trips(spark, data_dir).filter(F.col("trip_distance") > 0)
+    return trips.groupBy(borough(col("pu_location")).alias("pu_borough"), borough(col("do_location")).alias("do_borough")) \
+        .agg(F.count(F.lit(1)).alias("trip_count"),
+             F.avg(F.col("fare_amount") / F.col("trip_distance")).alias("average_fare_per_mile"))
+
+
+FARE_PER_MILE_BY_BOROUGH_PAIR_SQL = f"""
+SELECT split_part(pu_location, ',', 1) AS pu_borough, split_part(do_location, ',', 1) AS do_borough,
+       count(*) AS trip_count, avg(fare_amount / trip_distance) AS average_fare_per_mile
+FROM ({DEDUPLICATED_TRIPS_SQL}) WHERE trip_distance > 0 GROUP BY 1, 2
+"""
