@@ -248,7 +248,8 @@ def audit_late_arrivals(stream: DataFrame, out_root: str, checkpoint: str, late_
              .write.mode("overwrite").parquet(f"{out_root}/vendor_counts/batch_id={batch_id}"))
             t = epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6)
             latest = flagged.agg(F.max(t).alias("m")).first()["m"]
-            merged = max(v for v in (prior, latest) if v is not None) if (prior or latest) is not None else None
+            known = [v for v in (prior, latest) if v is not None]
+            merged = max(known) if known else None
             spark.createDataFrame([(merged,)], "latest double").write.mode("overwrite").parquet(
                 f"{out_root}/state/batch_id={batch_id}")
         finally:
