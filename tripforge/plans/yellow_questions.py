@@ -1,6 +1,6 @@
 """Questions over the yellow month.
 
-Most questions are asked on the deduplicated (and, for the notebook
+Most questions are asked on the deduplicated (and, for the month summary
 questions, null-filled) trips; audits and approximate profiles read the feed
 as stored.  Groupings on the pickup zone must tolerate a zone holding a
 large share of the rows: every aggregate here is partially aggregated per
@@ -39,7 +39,7 @@ def _in_month(ts):
     return (ts >= F.to_timestamp_ntz(F.lit(MONTH_START))) & (ts < F.to_timestamp_ntz(F.lit(MONTH_END)))
 
 
-# ---------------------------------------------------------------- notebook questions
+# ---------------------------------------------------------------- month summary on the prepared trips
 
 def fare_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per payment type."""

@@ -2,7 +2,7 @@
 
 The yellow feed repeats about one business key in a hundred (exact copies and
 re-sent rows with another payment type).  ``deduplicated`` keeps one row per
-key, chosen deterministically; ``prepared`` adds the notebook-style name
+key, chosen deterministically; ``prepared`` adds the name
 normalisation and null filling that the month's questions are asked on.
 """
 
