@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripforge.llm.scratch import Scratch
 
-BLOCK_VECTORS = 2048
+BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 256
 
 #: (query ids, query matrix, candidate ids, candidate matrix) -> (query ids, candidate ids, scores)
