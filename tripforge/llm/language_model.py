@@ -85,7 +85,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     for level in reversed(levels):
         n1, n2, n3, n4 = (max(float((level == k).sum()), 1.0) for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
-        cuts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.9])
+        cuts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
         table = level.reshape(-1, 1 << BITS)
         cut = np.minimum(cuts[np.minimum(table, 3).astype(int)], table)
         total = table.sum(axis=1, keepdims=True)
