@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over the last 32 bytes; where its top bits are zero a chunk
-ends.  Cuts depend on the text around them only, so after an insertion the
+A gear hash rolls over the last 16 bytes; where five of its bits are zero a
+chunk ends.  Cuts depend on the text around them only, so after an insertion the
 chunks fall in step again and a repeated passage gives the same chunks wherever
 it stands.  Chunks are compared by digest.  A chunk seen in an earlier document
 is a copy, and neighbouring copies that make up a long enough run are removed.
@@ -21,23 +21,23 @@ from tripforge.llm.text_bytes import SubstringHash, byte_view, mix, slices
 from tripforge.operators.joins import join_dimension
 
 CHUNK_BITS = 5
-MIN_RUN = 160
+MIN_RUN = 80
 GEAR = (mix(np.arange(101, 357, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where chunks start in texts that lie end to end; every text starts one."""
     gear = GEAR[data]
-    for k in (1, 2, 4, 8, 16):  # each step doubles the bytes that the hash looks back on
+    for k in (1, 2, 4, 8):  # each step doubles the bytes that the hash looks back on
         gear[k:] += gear[:-k] << np.uint32(k)
-    starts = np.flatnonzero(gear >> np.uint32(32 - CHUNK_BITS) == 0) + 1
+    starts = np.flatnonzero((gear >> np.uint32(16 - CHUNK_BITS)) & np.uint32((1 << CHUNK_BITS) - 1) == 0) + 1
     for _ in range(3):  # not inside a character
         inside = starts < len(data)
         starts = starts[inside]
         starts = starts + ((data[starts] & 0xC0) == 0x80)
     # Hashes that look back into the text before may cut here but not in a copy; drop those.
     owner = np.searchsorted(offsets, starts, side="right") - 1
-    starts = starts[(starts < len(data)) & (starts - offsets[owner] > 32)]
+    starts = starts[(starts < len(data)) & (starts - offsets[owner] > 16)]
     return np.unique(np.concatenate((starts, offsets[:-1][offsets[:-1] < offsets[1:]])))
 
 
@@ -82,7 +82,8 @@ def drop_repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame
 
     Only runs of at least ``min_run`` bytes of repeated chunks go, so short
     common phrases stay; with the default, repeated passages of over 50 words
-    are caught but for up to a chunk at either end.  The first document keeps
+    are caught but for what lies before the first and after the last cut in
+    them, some 50 bytes on average at either end.  The first document keeps
     its text, and repeats inside one document stay.  Null texts stay null, rows
     that repeat an id are treated alike, rows without an id stay as they are.
     Returns ``id``, ``n_removed`` bytes in ``n_runs`` runs, and ``text``.

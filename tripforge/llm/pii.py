@@ -86,7 +86,7 @@ def _mentions(docs: DataFrame, based: DataFrame) -> DataFrame:
         begin.alias("start"), end.alias("end"), match.alias("token"), F.right(gap, F.lit(48)).alias("before")))
     rows = docs.where(F.regexp_like("text", F.lit("[0-9]"))).select("id", F.explode(tokens).alias("t")).select("id", "t.*")
     shape = F.regexp_replace(F.regexp_replace("token", r"\p{L}+", "a"), "[0-9]+", "9")
-    context = F.lower(F.regexp_extract("before", r"(\S+)\s*$", 1))
+    context = F.regexp_replace(F.lower(F.regexp_extract("before", r"(\S+)\s*$", 1)), "[0-9]+", "9")
     rows = rows.select("id", "start", "end", F.xxhash64("token").alias("token"),
                        F.xxhash64(context, shape, F.length(_digits(F.col("token")))).alias("pattern"))
     cover = based.select("id", F.explode(F.concat(*KINDS)).alias("s")).select("id", "s.kind", F.col("s.start").alias("from"), F.col("s.end").alias("to"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripforge.session import job_dir
+from tripforge.session import scratch_dir
 
 
 class Scratch:
@@ -15,7 +15,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, job: str):
-        self._spark, self._folder, self._count = spark, job_dir(spark, job), 0
+        self._spark, self._folder, self._count = spark, scratch_dir(spark, job), 0
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the stored table."""
