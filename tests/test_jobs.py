@@ -111,7 +111,7 @@ def test_encoded_trips_decode_back_to_the_clean_trips(spark, sf01):
     clean = spark.read.parquet(paths.clean)
     lookup = spark.read.parquet(paths.lookup)
     decoded = clean
-    for c in green_job.ONE_HOT_COLUMNS:
+    for c in green_job.ONE_HOT_CATEGORIES:
         values = sorted(r[0] for r in pre.select(c).distinct().collect() if r[0] is not None)
         flags = [(f"{c}_{encode.snake(v)}", v) for v in values[1:]]
         decoded = decoded.withColumn(c, encode.decode_one_hot(flags, values[0]))

@@ -27,13 +27,11 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def is_missing(df: DataFrame, name: str) -> Column:
-    """Null, NaN for floating columns, or the empty string for text columns."""
+    """Null, or for text columns the empty string."""
     dtype = df.schema[name].dataType
     c = col(name)
     if isinstance(dtype, T.StringType):
         return c.isNull() | (c == F.lit(""))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
     return c.isNull()
 
 

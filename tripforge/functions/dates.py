@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted text layout of trip times: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_WEEK = 7 * MICROS_PER_DAY
@@ -41,7 +41,7 @@ def week_of_month(ts: Column) -> Column:
 
 
 def seconds_of_day(ts: Column) -> Column:
-    """Seconds since midnight, keeping any fraction of a second."""
+    """Whole seconds since midnight."""
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 

@@ -18,56 +18,32 @@ from tripforge.functions.columns import col
 from tripforge.operators.joins import is_small, join_dimension
 from tripforge.sources.tables import LOOKUP
 
-# Widest one-hot encoding we expand into columns.
-MAX_ONE_HOT = 64
-
-
 def snake(text: str) -> str:
     """``VeriFone Inc.`` -> ``verifone_inc``: the column-name form of a category."""
     return re.sub(r"[^0-9a-z]+", "_", text.lower()).strip("_")
 
 
-def one_hot_vocabulary(df: DataFrame, column: str, limit: int = MAX_ONE_HOT) -> list[str]:
-    """The sorted distinct non-null values of a column, refused beyond ``limit``."""
-    values = (
-        df.select(col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
-        .orderBy("v").limit(limit + 1).collect()
-    )
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} categories; pin the category list")
-    return [r["v"] for r in values]
-
-
-def one_hot_vocabularies(df: DataFrame, columns: Sequence[str], limit: int = MAX_ONE_HOT) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of several columns in one pass."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns
-    ])).alias("p")).select("p.*").filter(F.col("v").isNotNull()).distinct()
-    found = pairs.limit(limit * len(columns) + 1).collect()
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in found:
-        out[r["c"]].append(r["v"])
-    for c, values in out.items():
-        if len(values) > limit:
-            raise ValueError(f"{c} has more than {limit} categories; pin the category list")
-        values.sort()
-    return out
+def one_hot_vocabulary(df: DataFrame, column: str) -> list[str]:
+    """The sorted distinct non-null values of a column.  Each becomes a column of
+    the encoded table, so a column of free text should not be encoded this way."""
+    values = df.select(col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
+    return sorted(r["v"] for r in values.collect())
 
 
 def encode_one_hot(df: DataFrame, column: str, categories: Sequence[str] | None = None,
                    drop_first: bool = True, names: str = "snake") -> DataFrame:
     """Replace ``column`` by 0.0/1.0 flags, one per sorted category, the first
     dropped.  Flags are ``{column}_{category}`` with the category in snake case
-    (``names="snake"``) or verbatim (``names="raw"``).  Null and unseen values
-    give all zeros."""
+    (``names="snake"``) or verbatim (``names="raw"``).  Categories whose flags
+    have the same name share it.  Null and unseen values give all zeros."""
     cats = sorted(categories) if categories is not None else one_hot_vocabulary(df, column)
     kept = cats[1:] if drop_first else cats
     c = col(column)
-    flags = {}
+    flags: dict[str, list[str]] = {}
     for cat in kept:
-        name = f"{column}_{snake(cat) if names == 'snake' else cat}"
-        flags[name] = c.eqNullSafe(F.lit(cat)).cast("double")
-    cols = [col(x) for x in df.columns if x != column] + [v.alias(k) for k, v in flags.items()]
+        flags.setdefault(f"{column}_{snake(cat) if names == 'snake' else cat}", []).append(cat)
+    cols = [col(x) for x in df.columns if x != column] + [
+        F.coalesce(c.isin(same), F.lit(False)).cast("double").alias(name) for name, same in flags.items()]
     return df.select(*cols)
 
 

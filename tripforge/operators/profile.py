@@ -186,36 +186,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-# Rows read up front to rule out columns that already repeat a value there.
-KEY_PROBE_ROWS = 10_000
-
-
 def key_candidates(df: DataFrame) -> DataFrame:
-    """Columns never null and never repeated.
-
-    A first look at a few thousand rows proves most columns non-unique (a
-    repeat or a null there is a repeat or a null in the table); only the
-    remaining columns get the exact distinct count over all rows."""
-    probe = df.limit(KEY_PROBE_ROWS).collect()
-    survivors = []
-    for c in df.columns:
-        values = [r[c] for r in probe]
-        if any(v is None for v in values) or len(set(values)) < len(values):
-            continue
-        survivors.append(c)
-    spark = df.sparkSession
-    if not survivors:
-        return spark.createDataFrame([], "column_name string")
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(survivors):
-        aggs += [F.count(col(c)).alias(f"n{i}"), F.count_distinct(_normalized(df, c)).alias(f"d{i}")]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(F.lit(c).alias("column_name"),
-                 ((F.col(f"n{i}") == F.col("__rows")) & (F.col(f"d{i}") == F.col("__rows"))).alias("ok"))
-        for i, c in enumerate(survivors)
-    ]
-    return row.select(F.inline(F.array(*structs))).filter("ok").select("column_name")
+    """Columns never null and never repeated: as many distinct values as rows."""
+    rows = df.agg(F.count(F.lit(1)).alias("rows"))
+    # one row each: the row count, and a count per column
+    return profile_distinct(df).join(F.broadcast(rows), F.col("distinct_count") == F.col("rows")).filter("rows > 0").select("column_name")
 
 
 def null_percentage(df: DataFrame) -> DataFrame:

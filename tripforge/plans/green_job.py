@@ -28,7 +28,8 @@ from tripforge.operators import binning, clean, dedup, encode, enrich, features,
 from tripforge.operators.joins import is_small
 from tripforge.plans import dashboard
 from tripforge.plans.green_profile import AMOUNT_PARTS
-from tripforge.plans.green_repairs import impute_unknown_payments, known_payment_mode, mark_unknown_payments
+from tripforge.plans.green_repairs import (PAYMENT_CATEGORIES, impute_unknown_payments, known_payment_mode,
+                                           mark_unknown_payments)
 from tripforge.session import cut_lineage, job_dir
 from tripforge.sources.files import VersionedTable, is_complete, materialize, parquet_sink, write_once
 from tripforge.sources.tables import (GREEN_RAW, gazetteer, green_lookup, green_trips, green_warehouse, table_path,
@@ -54,7 +55,15 @@ SURCHARGE_ALLOWED = [0.3, 0.0, -0.3]
 FIVE_LABELS = ["low", "medium-low", "medium", "medium-high", "high"]
 THREE_LABELS = ["low", "medium", "high"]
 
-ONE_HOT_COLUMNS = ["vendor", "store_and_fwd", "payment_type", "rate_type", "trip_type"]
+# Categories of the one-hot columns, in sorted order; the first is dropped.  They are
+# fixed, so that every month's table has the same columns.
+ONE_HOT_CATEGORIES = {
+    "vendor": ["Creative Mobile Technologies, LLC", "VeriFone Inc."],
+    "store_and_fwd": ["N", "Y"],
+    "payment_type": PAYMENT_CATEGORIES,
+    "rate_type": ["Group ride", "Harbor airport", "Inland airport", "Negotiated fare", "Out of county", "Standard rate", "Unknown"],
+    "trip_type": ["Dispatch", "Street-hail"],
+}
 LABEL_COLUMNS = ["pickup_location", "dropoff_location"]
 
 # Warehouse table names of the loaded month.
@@ -187,9 +196,8 @@ def encode_trips(spark: SparkSession, pre: DataFrame, coords: DataFrame, lookup:
     small = is_small(coords)
     df = enrich.attach_coordinates(pre, "pickup_location", "pickup", coords, small=small)
     df = enrich.attach_coordinates(df, "dropoff_location", "dropoff", coords, small=small)
-    vocabularies = encode.one_hot_vocabularies(pre, ONE_HOT_COLUMNS)
-    for c in ONE_HOT_COLUMNS:
-        df = encode.encode_one_hot(df, c, vocabularies[c])
+    for c, categories in ONE_HOT_CATEGORIES.items():
+        df = encode.encode_one_hot(df, c, categories)
     vocab = cut_lineage(encode.label_vocabulary(pre, LABEL_COLUMNS))
     df = encode.encode_with_vocabulary(df, vocab, LABEL_COLUMNS)
     df = features.trip_duration_hours(df, "pickup_datetime", "dropoff_datetime")
@@ -351,6 +359,17 @@ def green_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.clean)
 
 
+def green_clean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup table that the cleaning job stores beside its trips: one row
+    per imputation, replacement and location code."""
+    paths = StagePaths(job_dir(spark, "green_clean_lookup"))
+    config = GreenJobConfig()
+    pre = clean_stage(spark, _raw(spark, data_dir), paths, config)
+    coords = geocode_stage(spark, pre, gazetteer(spark, data_dir), paths, zone_coordinates(spark, data_dir))
+    integrate_stage(spark, pre, coords, paths, config).collect()
+    return spark.read.parquet(paths.lookup)
+
+
 def staged_green_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stages with resumable outputs; one row per stored table."""
     return run_staged(spark, _raw(spark, data_dir), gazetteer(spark, data_dir),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tripforge.functions.columns import col
 from tripforge.functions.dates import parse_timestamp_text
 from tripforge.operators import clean, dedup, distributions, encode, enrich, impute, outliers
-from tripforge.operators.joins import is_small
+from tripforge.operators.joins import is_small, join_dimension
 from tripforge.plans.green_profile import AMOUNT_PARTS
+from tripforge.session import cut_lineage, job_dir
 from tripforge.sources.tables import GREEN_RAW, green_trips, zone_coordinates
 
 # Allowed extra charges in the first domain repair (83 is a known flat fee).
@@ -108,18 +109,20 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose pickup time, dropoff time, pickup and dropoff location each
     occur among the refunds (possibly in different refunds).
 
-    Four independent semi joins against the distinct refund values; the
-    planner broadcasts a value set only when its measured size allows."""
+    One scan stores the distinct values of the refunds; a second keeps the trips
+    that match.  A value set is broadcast only if it is small."""
     return match_refund_originals(green_trips(spark, data_dir))
 
 
 def match_refund_originals(trips: DataFrame) -> DataFrame:
     """Rows whose two times and two locations each occur among the refunds."""
-    refunds = refund_rows(trips)
+    columns = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "pu_location", "do_location"]
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), col(c).alias("__v")) for c in columns])).alias("p")
+    values = cut_lineage(refund_rows(trips).select(pairs).select("p.*").filter(F.col("__v").isNotNull()).distinct())
     out = trips
-    for c in ["lpep_pickup_datetime", "lpep_dropoff_datetime", "pu_location", "do_location"]:
-        values = refunds.select(col(c).alias("__v")).filter(F.col("__v").isNotNull()).distinct()
-        out = out.join(values, col(c) == F.col("__v"), "left_semi")
+    for c in columns:
+        of_column = values.filter(F.col("c") == c).select("__v")
+        out = join_dimension(out, of_column, col(c) == F.col("__v"), "left_semi")
     return out
 
 
@@ -140,9 +143,11 @@ WHERE lpep_pickup_datetime IN (SELECT lpep_pickup_datetime FROM refunds WHERE lp
 def passenger_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing passenger counts with the most frequent count.
 
-    The replacement is logged as the lookup row (passenger_count, null/nan, m);
-    use :func:`passenger_mode_impute_with_lookup` to keep it."""
-    return passenger_mode_impute_with_lookup(spark, data_dir)[0]
+    The replacement is logged as the lookup row (passenger_count, null/nan, m),
+    stored as the table ``lookup`` in the job's folder."""
+    out, lookup = passenger_mode_impute_with_lookup(spark, data_dir)
+    lookup.write.mode("overwrite").parquet(f"{job_dir(spark, 'passenger_mode_impute')}/lookup")
+    return out
 
 
 def passenger_mode_impute_with_lookup(spark: SparkSession, data_dir: str):
@@ -190,8 +195,12 @@ def repair_payment_type(trips: DataFrame):
 
 
 def payment_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the payment type; only ``payment_type`` changes."""
-    return repair_payment_type(green_trips(spark, data_dir))[0]
+    """Repair the payment type; only ``payment_type`` changes.
+
+    The replacements are stored as the table ``lookup`` in the job's folder."""
+    out, rows = repair_payment_type(green_trips(spark, data_dir))
+    encode.lookup_frame(spark, rows).write.mode("overwrite").parquet(f"{job_dir(spark, 'payment_type_imputation')}/lookup")
+    return out
 
 
 PAYMENT_TYPE_IMPUTATION_SQL = f"""

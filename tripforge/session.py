@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_CONF = "spark.tripforge.work.dir"
+_RUN_CONF = "spark.tripforge.run.name"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -44,7 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
+    """The folder of ``job`` under the shared folder.
+
+    With ``spark.tripforge.run.name`` set, the same name leads to the same
+    folder, so a job run again finds its stored output and resumes.  Without a
+    name every call gets a fresh folder."""
+    run = _conf(spark, _RUN_CONF)
+    return f"{shared_dir(spark)}/tripforge/{run}/{job}" if run else scratch_dir(spark, job)
+
+
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder under the shared folder for one run's intermediate tables."""
     return f"{shared_dir(spark)}/tripforge/{job}-{uuid.uuid4().hex[:12]}"
 
 

@@ -61,6 +61,12 @@ def read_trip_stream(spark: SparkSession, source_dir: str, file_glob: str | None
     return reader.parquet(source_dir)
 
 
+def table_glob(data_dir: str, table: str) -> str:
+    """A path that matches only the stored table, be it one file or a folder of
+    files: a file stream takes a single file only by pattern."""
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
@@ -132,14 +138,16 @@ def ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: b
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The ingested trips with their original columns."""
+    """The ingested trips with their original columns; none before a trip has arrived."""
+    if not list_dirs(spark, table_path):
+        return spark.createDataFrame([], YELLOW_RAW)
     return spark.read.schema(INGESTED_SCHEMA).parquet(table_path).select(*YELLOW_RAW.fieldNames())
 
 
 def yellow_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated trips table after the yellow files have streamed in."""
     root = job_dir(spark, "yellow_stream_ingest")
-    ingest(read_trip_stream(spark, data_dir, "yellow_trips.parquet"), f"{root}/trips", f"{root}/checkpoint")
+    ingest(read_trip_stream(spark, table_glob(data_dir, "yellow_trips")), f"{root}/trips", f"{root}/checkpoint")
     return read_ingested(spark, f"{root}/trips")
 
 
@@ -181,7 +189,7 @@ def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_hourly_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup hour and borough once all yellow files have arrived."""
     root = job_dir(spark, "stream_hourly_borough_counts")
-    maintain_hourly_borough_counts(read_trip_stream(spark, data_dir, "yellow_trips.parquet"),
+    maintain_hourly_borough_counts(read_trip_stream(spark, table_glob(data_dir, "yellow_trips")),
                                    f"{root}/counts", f"{root}/checkpoint")
     return read_hourly_counts(spark, f"{root}/counts")
 
@@ -209,10 +217,13 @@ def _latest_state(spark: SparkSession, state_root: str, batch_id: int) -> float
 
 def flag_late(batch: DataFrame, prior_latest: float | None, late_minutes: float = LATE_MINUTES,
               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Lateness of each in-month trip behind the latest pickup that arrived
-    before it (earlier batches included via ``prior_latest``)."""
-    t = epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6)
-    valid = batch.filter(_in_month(F.col("tpep_pickup_datetime"))).withColumns({
+    """Lateness of each trip behind the latest pickup that arrived before it
+    (earlier batches included via ``prior_latest``).
+
+    Pickups outside the month are clock errors: they stay in the result, but
+    neither set the latest pickup nor count as late."""
+    t = F.when(_in_month(F.col("tpep_pickup_datetime")), epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6))
+    valid = batch.withColumns({
         "__t": t, "__chunk": F.floor(F.col("arrival_row") / F.lit(chunk_rows))})
     order = ["arrival_file_time", "arrival_file", "__chunk"]
     chunks = valid.groupBy(*order).agg(F.max("__t").alias("__chunk_max"))
@@ -225,7 +236,7 @@ def flag_late(batch: DataFrame, prior_latest: float | None, late_minutes: float
     lateness = (latest - F.col("__t")) / F.lit(60.0)
     return rows.select(
         *[c for c in YELLOW_RAW.fieldNames()], "arrival_file", "arrival_row",
-        F.greatest(lateness, F.lit(0.0)).alias("lateness_minutes"),
+        F.when(F.col("__t").isNotNull(), F.greatest(lateness, F.lit(0.0))).alias("lateness_minutes"),
         F.coalesce(lateness > F.lit(late_minutes), F.lit(False)).alias("is_late"),
     )
 
@@ -246,7 +257,7 @@ def audit_late_arrivals(stream: DataFrame, out_root: str, checkpoint: str, late_
                 F.count(F.lit(1)).alias("trips"), F.count_if("is_late").alias("late_trips"),
                 F.max(F.when(F.col("is_late"), F.col("lateness_minutes"))).alias("max_lateness_minutes"))
              .write.mode("overwrite").parquet(f"{out_root}/vendor_counts/batch_id={batch_id}"))
-            t = epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6)
+            t = F.when(_in_month(F.col("tpep_pickup_datetime")), epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6))
             latest = flagged.agg(F.max(t).alias("m")).first()["m"]
             known = [v for v in (prior, latest) if v is not None]
             merged = max(known) if known else None
@@ -272,7 +283,7 @@ def late_arrival_summary(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vendor lateness of the yellow feed after all files have arrived."""
     root = job_dir(spark, "stream_late_arrival_audit")
-    audit_late_arrivals(read_trip_stream(spark, data_dir, "yellow_trips.parquet"), f"{root}/out",
+    audit_late_arrivals(read_trip_stream(spark, table_glob(data_dir, "yellow_trips")), f"{root}/out",
                         f"{root}/checkpoint")
     return late_arrival_summary(spark, f"{root}/out")
 
