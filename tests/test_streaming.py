@@ -77,7 +77,7 @@ def test_late_arrivals_are_flagged_in_arrival_order(spark):
     ys.audit_late_arrivals(stream, f"{root}/out", f"{root}/cp", late_minutes=60)
     summary = {r["vendor"]: r for r in ys.late_arrival_summary(spark, f"{root}/out").collect()}
     assert summary["V"]["late_trips"] == 1 and summary["V"]["max_lateness_minutes"] == 180.0
-    assert summary["W"]["late_trips"] == 0 and summary["W"]["trips"] == 1
+    assert summary["W"]["late_trips"] == 0 and (summary["W"]["trips"], summary["W"]["misdated_trips"]) == (2, 1)
 
 
 def test_replayed_batch_replaces_its_own_output(spark, sf001):

@@ -255,6 +255,7 @@ def audit_late_arrivals(stream: DataFrame, out_root: str, checkpoint: str, late_
             flagged.filter("is_late").write.mode("overwrite").parquet(f"{out_root}/late/batch_id={batch_id}")
             (flagged.groupBy("vendor").agg(
                 F.count(F.lit(1)).alias("trips"), F.count_if("is_late").alias("late_trips"),
+                F.count_if(F.col("lateness_minutes").isNull()).alias("misdated_trips"),
                 F.max(F.when(F.col("is_late"), F.col("lateness_minutes"))).alias("max_lateness_minutes"))
              .write.mode("overwrite").parquet(f"{out_root}/vendor_counts/batch_id={batch_id}"))
             t = F.when(_in_month(F.col("tpep_pickup_datetime")), epoch_micros(F.col("tpep_pickup_datetime")) / F.lit(1e6))
@@ -276,6 +277,7 @@ def late_arrival_summary(spark: SparkSession, out_root: str) -> DataFrame:
     counts = spark.read.parquet(f"{out_root}/vendor_counts")
     return counts.groupBy("vendor").agg(
         F.sum("trips").alias("trips"), F.sum("late_trips").alias("late_trips"),
+        F.sum("misdated_trips").alias("misdated_trips"),
         F.max("max_lateness_minutes").alias("max_lateness_minutes"),
     ).withColumn("late_share", F.col("late_trips") / F.col("trips"))
 
