@@ -100,12 +100,12 @@ def _fit(table: pa.Table) -> pa.Table:
     counts[table.column("ngram").to_numpy()] = table.column("count").to_numpy()
     logs = kneser_ney(counts)
     mean = float(-(logs * counts).sum() / counts.sum())
-    return pa.table({"lang": [table.column("lang")[0].as_py()], "logs": [logs.astype(np.float32).tobytes()], "mean": [mean]})
+    return pa.table({"lang": [table.column("lang")[0].as_py()], "logs": [logs.astype(np.float16).tobytes()], "mean": [mean]})
 
 
 def _score(models) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {lang: (np.frombuffer(logs, np.float32), mean) for lang, logs, mean in models.value}
+        tables = {lang: (np.frombuffer(logs, np.float16), mean) for lang, logs, mean in models.value}
         for batch in slices(batches, "text"):
             data, offsets = byte_view(batch.column("text"))
             codes, langs = _ngrams(data, offsets), batch.column("lang").to_pylist()
@@ -139,10 +139,14 @@ def rate_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTI
     own = counts.join(F.broadcast(largest.select("lang")), "lang", "left_semi")
     everything = counts.groupBy("ngram").agg(F.sum("count").alias("count")).select(F.lit(SHARED).alias("lang"), "ngram", "count")
     fitted = own.union(everything).groupBy("lang").applyInArrow(_fit, "lang string, logs binary, mean double")
-    models = [tuple(r) for r in fitted.collect()]  # at most OWN_MODELS + 1 tables of CELLS floats
-    if not models:
+    # At most OWN_MODELS + 1 tables of CELLS half-precision floats.
+    tables = [(r["lang"], bytes(r["logs"]), r["mean"]) for r in fitted.collect()]
+    if not tables:
         return docs.select("id", F.lit(SHARED).alias("model"), F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("keep"))
-    rated = scratch.keep(docs.mapInArrow(_score(spark.sparkContext.broadcast(models)), f"id {docs.schema['id'].dataType.simpleString()}, model string, perplexity double"))
+    models = spark.sparkContext.broadcast(tables)
+    del tables
+    rated = scratch.keep(docs.mapInArrow(_score(models), f"id {docs.schema['id'].dataType.simpleString()}, model string, perplexity double"))
+    models.destroy()  # the ratings are stored
     limits = join_dimension(rated, trusted, "id", "left_semi").groupBy("model").agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
     return rated.join(F.broadcast(limits), "model", "left").select(
