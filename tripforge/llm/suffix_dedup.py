@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripforge.llm.scratch import Scratch
 from tripforge.llm.text_bytes import SubstringHash, byte_view, slices
+from tripforge.operators.joins import join_dimension
 
 WINDOW, DIGIT = 50, 20
 SLICE = 1 << 20
@@ -98,6 +99,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _with_texts(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Join ``notes`` to their documents; other documents' texts are not shuffled if the ids are few."""
+    return join_dimension(docs, notes.select("id"), "id", "left_semi").join(notes, "id")
+
+
 def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     """What remains of ``docs`` (``id``, a long, and ``text``) without repeated 50-byte windows.
 
@@ -115,7 +121,7 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     texts = scratch.keep(docs.select("id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), F.octet_length("text").alias("size")))
     first = texts.groupBy("a", "b", "size").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = scratch.keep(texts.join(first, ["a", "b", "size"]).where("id > first").select("id", F.lit(True).alias("copy")).distinct())
-    originals = docs.join(copies, "id", "left_anti")
+    originals = join_dimension(docs, copies.select("id"), "id", "left_anti")
 
     bucket = Window.partitionBy("digit")
     digits = originals.mapInArrow(_first_digits, "digit long, id long")
@@ -123,10 +129,11 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     digits = scratch.keep(digits.groupBy("id").agg(F.collect_set("digit").alias("digits")))
 
     bucket = Window.partitionBy("window")
-    windows = originals.join(digits, "id").select("id", "text", "digits").mapInArrow(_windows, "window long, id long, start int")
+    windows = _with_texts(originals, digits).select("id", "text", "digits").mapInArrow(_windows, "window long, id long, start int")
     repeated = windows.withColumn("low", F.min("id").over(bucket)).where("low < id").groupBy("id").agg(F.collect_set("start").alias("starts"))
     marks = scratch.keep(repeated.select("id", "starts", F.lit(False).alias("copy")).union(copies.select("id", F.lit(None), "copy")))
-    return docs.join(marks, "id", "left").select("id", "text", "starts", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(
+    whole = join_dimension(docs, marks.select("id"), "id", "left_anti").select("id", "text", F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("copy"))
+    return _with_texts(docs, marks).select("id", "text", "starts", "copy").union(whole).mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
