@@ -119,7 +119,7 @@ def _score(models) -> object:
 
 
 def rate_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
-    """Perplexity and verdict for each row of ``docs`` (``id``, ``text``, ``lang``; other columns are ignored).
+    """Perplexity and decision for each row of ``docs`` (``id``, ``text``, ``lang``; other columns are ignored).
 
     ``trusted`` lists the ``id`` of documents to learn from, all of which are
     used.  A document is kept when its perplexity is at most ``margin`` times
