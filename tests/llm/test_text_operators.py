@@ -57,6 +57,22 @@ def test_similar_sets_link_every_similar_pair(docs, texts, similarity):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_groups_of_near_copies_keep_every_link(spark):
+    """Many copies with few to many edits: some are similar to a few of the others only."""
+    base = prose(7, 90)
+    texts = [edited(base, n, 1 + n % 9) for n in range(260)]
+    sets, group = [shingles(t) for t in texts], list(range(260))
+    for i in range(260):
+        for j in range(i):
+            if group[i] != group[j] and 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: r.component_id for r in ngram_join.similar_sets(docs).collect()}
+    assert got == dict(enumerate(group)) and 1 < len(set(group)) < 200
+
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.similar_sets(none).count() == 0

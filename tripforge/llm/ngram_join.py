@@ -16,9 +16,10 @@ sets share one.  How this is used:
   ones.  Most sets share none of the rest and are done; boilerplate that many
   documents hold drops out, whatever its frequency.
 * The remaining sets are compared exactly: first with the smallest set of each
-  shared signature, then with every set there that is not yet in the same
-  component.  A group of thousands of near copies thus costs one comparison
-  per copy.
+  shared signature, then, while many are left over, with a member of the
+  largest component there, another one each turn.  At last the few that are
+  still outside it are compared with every set of another component.  A group
+  of thousands of near copies thus costs some comparisons per copy.
 
 Sets are known by a 64-bit key of their content, so exact copies are one set.
 """
@@ -40,6 +41,10 @@ from tripforge.operators.joins import join_dimension
 
 WORDS = 5
 SIMILARITY = Fraction(3, 4)
+#: All pairs that are left are compared once there are at most so many for each set, or turns stop halving them.
+FEW_PAIRS = 8
+#: Sets are compared in full only if bitmaps of so many 64-bit words do not tell them apart.
+SKETCH = 16
 
 
 def _set_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -79,6 +84,14 @@ def _signatures(grams: np.ndarray, bounds: np.ndarray, ceiling: np.ndarray, simi
         left, repetition = left[spare < 0], repetition + 1
 
 
+def _sketches(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A bitmap of each set: every gram flips one bit, so two bitmaps differ in no more bits than the sets in grams."""
+    sizes, bit = np.diff(bounds), grams % np.uint64(64 * SKETCH)
+    bits = np.zeros(len(sizes) * SKETCH, np.uint64)
+    np.bitwise_xor.at(bits, np.repeat(np.arange(len(sizes)), sizes) * SKETCH + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * SKETCH, pa.int32()), pa.array(bits.view(np.int64)))
+
+
 def _profile(words: int, keep_sets: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -86,7 +99,7 @@ def _profile(words: int, keep_sets: bool):
             keys, sizes = _set_keys(grams, bounds), np.diff(bounds)
             if keep_sets:
                 raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds * 8), pa.py_buffer(grams)])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), raw.cast(pa.binary())], ["key", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes), _sketches(grams, bounds), raw.cast(pa.binary())], ["key", "size", "bits", "grams"])
             else:
                 yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys), pa.array(sizes)], ["id", "key", "size"])
     return run
@@ -154,30 +167,48 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
 
     # One document stands for each set that may have a partner.
     places = members.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    wanted = members.join(places.select("signature"), "signature", "left_semi").select("key").distinct()
-    chosen = profiles.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id")).select("id")
+    members = members.join(places.select("signature"), "signature", "left_semi")
+    chosen = profiles.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("id").alias("id")).select("id")
     sets = scratch.keep(join_dimension(docs, scratch.keep(chosen), "id", "left_semi").select("text")
-                        .mapInArrow(_profile(words, True), "key long, grams binary"))
+                        .mapInArrow(_profile(words, True), "key long, size long, bits array<long>, grams binary"))
+    members = scratch.keep(members.join(sets.select("key", "size", "bits").distinct(), "key"))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The similar ones of ``pairs`` (``key``, ``size``, ``bits``, and ``other`` with the same of another set)."""
+        num, den = similarity.numerator, similarity.denominator
+        near = F.expr(f"{den} * least(size, other.size) >= {num} * greatest(size, other.size)")
+        differ = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other.bits")[k])) for k in range(SKETCH)), F.lit(0))
+        near &= differ * (den + num) <= (F.col("size") + F.col("other.size")) * (den - num)
+        pairs = pairs.where((F.col("key") != F.col("other.key")) & near)
+        pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
         full = (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
                 .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
         return scratch.keep(full.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long").distinct())
 
-    links = verified(members.join(places.select("signature", F.col("low").alias("a")), "signature")
-                     .where("key <> a").select("a", F.col("key").alias("b")).distinct())
-    groups = connected_components(links, scratch)
-    grouped = members.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("component"))
-    mixed = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_places = scratch.keep(grouped.join(mixed.select("signature"), "signature", "left_semi")
-                              .join(profiles.groupBy("key").agg(F.first("size").alias("size")), "key"))
-    other = open_places.select("signature", F.col("key").alias("b"), F.col("component").alias("other"), F.col("size").alias("b_size"))
-    near = F.expr(f"{similarity.denominator} * least(size, b_size) >= {similarity.numerator} * greatest(size, b_size)")
-    rest = verified(open_places.join(other, "signature").where((F.col("component") < F.col("other")) & near)
-                    .select(F.col("key").alias("a"), "b").distinct().join(links, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        groups = connected_components(links.union(rest), scratch)
+    one = F.struct("key", "size", "bits")
+    links = verified(members.join(members.groupBy("signature").agg(F.min(one).alias("other")), "signature"))
+    work, last = None, False
+    while True:
+        groups = connected_components(links, scratch)
+        if last:
+            break
+        grouped = members.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+        # Each signature's largest component, and a member of it that differs by signature and turn.
+        parts = grouped.groupBy("signature", "component").agg(
+            F.count("*").alias("n"), F.min_by(one, F.xxhash64("key", "signature", F.lit(work or 0))).alias("other"))
+        largest = scratch.keep(parts.groupBy("signature").agg(
+            F.max_by(F.struct("component", "other"), F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+            .where("most < all").select("signature", "main.*", "all", (F.col("all") - F.col("most")).alias("outside")))
+        pairs, rows = largest.agg(F.sum(F.col("outside") * F.col("all")), F.sum("all")).first()
+        if not pairs:
+            break
+        last = pairs <= FEW_PAIRS * rows or (work is not None and pairs > work / 2)
+        work = pairs
+        outside = grouped.join(largest.withColumnRenamed("component", "main"), "signature").where("component <> main")
+        if last:
+            everyone = grouped.select("signature", F.col("component").alias("main"), one.alias("other"))
+            outside = outside.select("signature", "key", "size", "bits", "component").join(everyone, "signature").where("component <> main")
+        links = links.union(verified(outside))
 
     labelled = profiles.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = profiles.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
