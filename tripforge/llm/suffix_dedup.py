@@ -7,7 +7,8 @@ any digit.  What remains in one bucket at full depth are the repeated windows.
 The first digit is 20 bytes, taken only at anchors: in each window the place
 whose 20 bytes hash lowest.  Equal windows have equal anchors, so a window whose
 anchor stands in one document only cannot repeat, and most of a corpus ends
-there with one suffix in sixteen looked at.  The second digit is the rest.
+there with one suffix in sixteen looked at.  The second digit is the rest; the
+windows of one anchor are sorted by it together as far as they repeat together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tripforge.operators.joins import join_dimension
 
 WINDOW, DIGIT = 50, 20
 SLICE = 1 << 20
+#: Windows in a block at most.
+BLOCK = 64
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -62,35 +65,62 @@ def _first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(hashes(chosen, chosen + DIGIT).view(np.int64)), batch.column("id").take(pa.array(owner))], ["digit", "id"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose anchor is shared, at full depth."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with the same shared anchor, each with the bytes that it covers."""
     for batch in slices(batches, "text", SLICE):
         data, offsets = byte_view(batch.column("text"))
-        hashes = SubstringHash(data)
-        lowest, inside, _ = _anchors(hashes, offsets, len(data))
+        lowest, raw = _anchors(SubstringHash(data), offsets, len(data))[0], data.tobytes()
         for i, (a, b, digits) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("digits"))):
             if b - a < WINDOW:
                 continue
-            shared = np.sort(digits.values.to_numpy().view(np.uint64))
             own = lowest[a: b - WINDOW + 1]
-            at = a + np.flatnonzero(shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own)
+            first = np.concatenate(([0], np.flatnonzero(own[1:] != own[:-1]) + 1))
+            # Texts that repeat themselves have long runs, which are cut.
+            parts = (np.diff(np.append(first, len(own))) + BLOCK - 1) // BLOCK
+            first = np.repeat(first - BLOCK * (np.cumsum(parts) - parts), parts) + BLOCK * np.arange(parts.sum())
+            ends = np.append(first[1:], len(own)) + WINDOW - 1
+            shared = np.isin(own[first], digits.values.to_numpy().view(np.uint64))
+            first, ends = first[shared], ends[shared]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes(at, at + WINDOW).view(np.int64)), pa.array([batch.column("id")[i].as_py()] * len(at), pa.int64()), pa.array((at - a).astype(np.int32))],
-                ["window", "id", "start"])
+                [pa.array(own[first].view(np.int64)), pa.array(np.full(len(first), batch.column("id")[i].as_py(), np.int64)), pa.array(first.astype(np.int32)),
+                 pa.array([raw[a + x: a + y] for x, y in zip(first.tolist(), ends.tolist())], pa.binary())],
+                ["digit", "id", "start", "bytes"])
+
+
+def _repeated(blocks: DataFrame) -> DataFrame:
+    """The runs of windows (``id``, ``start`` and number ``n``) that a smaller id holds too.
+
+    A block that an earlier text holds as a whole repeats as a whole.  Only the
+    first holders' blocks are compared window by window, and only where an
+    anchor still stands in several texts.  All of it happens within the buckets
+    of the first digit, so the blocks are shuffled once.
+    """
+    bucket = Window.partitionBy("digit")
+    blocks = blocks.withColumn("known", F.col("id") > F.min("id").over(Window.partitionBy("digit", "bytes")))
+    first = F.when(~F.col("known"), F.col("id"))
+    blocks = blocks.withColumns({"low": F.min(first).over(bucket), "high": F.max(first).over(bucket)})
+    count = F.octet_length("bytes") - (WINDOW - 1)
+    whole = F.array(F.struct(F.lit(None).cast("long").alias("window"), F.lit(0).alias("at"), count.alias("n")))
+    single = F.transform(F.sequence(F.lit(0), count - 1), lambda at: F.struct(
+        F.xxhash64(F.substring("bytes", at + 1, F.lit(WINDOW))).alias("window"), at.alias("at"), F.lit(1).alias("n")))
+    windows = blocks.where("known or low < high").select("digit", "id", "start", F.explode(F.when(F.col("known"), whole).otherwise(single)).alias("w"))
+    windows = windows.select("digit", "id", "w.window", (F.col("start") + F.col("w.at")).alias("start"), "w.n")
+    earliest = F.min("id").over(Window.partitionBy("digit", "window"))
+    return windows.withColumn("low", earliest).where("window is null or low < id").select("id", "start", "n")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         data, offsets = byte_view(batch.column("text"))
         out = []
-        for a, b, starts, copy in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("starts"), batch.column("copy").to_pylist()):
+        for a, b, found, copy in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("runs"), batch.column("copy").to_pylist()):
             edges = np.zeros(b - a + 1, np.int64)
             if copy and b - a >= WINDOW:
                 edges[0], edges[-1] = 1, -1
-            elif starts.is_valid:
-                places = starts.values.to_numpy()
-                np.add.at(edges, places, 1)
-                np.add.at(edges, places + WINDOW, -1)
+            elif found.is_valid:
+                start, n = (found.values.field(k).to_numpy() for k in ("start", "n"))
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + n + WINDOW - 1, -1)
             gone = np.cumsum(edges[:-1]) > 0
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append((b - a, int(gone.sum()), runs, hashlib.sha256(data[a:b][~gone].tobytes()).hexdigest()))
@@ -99,11 +129,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def _with_texts(docs: DataFrame, notes: DataFrame) -> DataFrame:
-    """Join ``notes`` to their documents; other documents' texts are not shuffled if the ids are few."""
-    return join_dimension(docs, notes.select("id"), "id", "left_semi").join(notes, "id")
-
-
 def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     """What remains of ``docs`` (``id``, a long, and ``text``) without repeated 50-byte windows.
 
@@ -128,12 +153,11 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     digits = digits.withColumns({"low": F.min("id").over(bucket), "high": F.max("id").over(bucket)}).where("low < high")
     digits = scratch.keep(digits.groupBy("id").agg(F.collect_set("digit").alias("digits")))
 
-    bucket = Window.partitionBy("window")
-    windows = _with_texts(originals, digits).select("id", "text", "digits").mapInArrow(_windows, "window long, id long, start int")
-    repeated = windows.withColumn("low", F.min("id").over(bucket)).where("low < id").groupBy("id").agg(F.collect_set("start").alias("starts"))
-    marks = scratch.keep(repeated.select("id", "starts", F.lit(False).alias("copy")).union(copies.select("id", F.lit(None), "copy")))
-    whole = join_dimension(docs, marks.select("id"), "id", "left_anti").select("id", "text", F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("copy"))
-    return _with_texts(docs, marks).select("id", "text", "starts", "copy").union(whole).mapInArrow(
+    # Both joins below shuffle the texts alike, so Spark does it once.
+    blocks = docs.join(digits, "id").select("id", "text", "digits").mapInArrow(_blocks, "digit long, id long, start int, bytes binary")
+    runs = _repeated(blocks).groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    marks = runs.select("id", "runs", F.lit(False).alias("copy")).union(copies.select("id", F.lit(None), "copy"))
+    return docs.join(marks, "id", "left").select("id", "text", "runs", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
