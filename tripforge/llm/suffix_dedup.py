@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.llm.scratch import Scratch
-from tripforge.llm.text_bytes import SubstringHash, byte_view, slices
+from tripforge.llm.text_bytes import SubstringHash, byte_view, slices, sorted_distinct
 from tripforge.operators.joins import join_dimension
 
 WINDOW, DIGIT = 50, 20
@@ -41,35 +41,40 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return values
 
 
-def _anchors(hashes: SubstringHash, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lowest first-digit hash of each window, which windows lie inside one text, and which places are anchors."""
-    if size < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool)
-    places = np.arange(size - DIGIT + 1)
-    digits = hashes(places, places + DIGIT)
+def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lowest first digit of each window, the places that are anchors, and the first digits there.
+
+    A first digit is known by 48 bits of its hash, as it only sorts out what to compare.
+    """
+    if len(data) < WINDOW:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    places = np.arange(len(data) - DIGIT + 1)
+    digits = SubstringHash(data)(places, places + DIGIT) >> np.uint64(16)
     span = WINDOW - DIGIT + 1
     lowest = _sliding(digits, span, np.minimum)
     ends = np.repeat(offsets[1:], np.diff(offsets))
     inside = ends[: len(lowest)] - np.arange(len(lowest)) >= WINDOW
     padded = np.zeros(len(digits) + span - 1, np.uint64)
     padded[span - 1: span - 1 + len(lowest)] = np.where(inside, lowest, 0)
-    return lowest, inside, _sliding(padded, span, np.maximum) == digits
+    chosen = np.flatnonzero(_sliding(padded, span, np.maximum) == digits)
+    return lowest, chosen, digits[chosen]
 
 
 def _first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different first digits at each text's anchors."""
     for batch in slices(batches, "text", SLICE):
         data, offsets = byte_view(batch.column("text"))
-        hashes = SubstringHash(data)
-        chosen = np.flatnonzero(_anchors(hashes, offsets, len(data))[2])
-        owner = np.searchsorted(offsets, chosen, side="right") - 1
-        yield pa.RecordBatch.from_arrays([pa.array(hashes(chosen, chosen + DIGIT).view(np.int64)), batch.column("id").take(pa.array(owner))], ["digit", "id"])
+        _, chosen, digits = _anchors(data, offsets)
+        digits, bounds = sorted_distinct(digits, np.searchsorted(chosen, offsets))
+        owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        yield pa.RecordBatch.from_arrays([pa.array(digits.view(np.int64)), batch.column("id").take(pa.array(owner))], ["digit", "id"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with the same shared anchor, each with the bytes that it covers."""
+    """Runs of windows with the same shared anchor: the bytes that they cover, and where in the text these stand."""
     for batch in slices(batches, "text", SLICE):
         data, offsets = byte_view(batch.column("text"))
-        lowest, raw = _anchors(SubstringHash(data), offsets, len(data))[0], data.tobytes()
+        lowest, raw = _anchors(data, offsets)[0], data.tobytes()
         for i, (a, b, digits) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("digits"))):
             if b - a < WINDOW:
                 continue
@@ -80,15 +85,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.repeat(first - BLOCK * (np.cumsum(parts) - parts), parts) + BLOCK * np.arange(parts.sum())
             ends = np.append(first[1:], len(own)) + WINDOW - 1
             shared = np.isin(own[first], digits.values.to_numpy().view(np.uint64))
-            first, ends = first[shared], ends[shared]
+            places: dict[bytes, list[int]] = {}
+            for start, end in zip(first[shared].tolist(), ends[shared].tolist()):
+                places.setdefault(raw[a + start: a + end], []).append(start)
+            once = np.fromiter((starts[0] for starts in places.values()), np.int64, len(places))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own[first].view(np.int64)), pa.array(np.full(len(first), batch.column("id")[i].as_py(), np.int64)), pa.array(first.astype(np.int32)),
-                 pa.array([raw[a + x: a + y] for x, y in zip(first.tolist(), ends.tolist())], pa.binary())],
-                ["digit", "id", "start", "bytes"])
+                [pa.array(own[once].view(np.int64)), pa.array(np.full(len(once), batch.column("id")[i].as_py(), np.int64)),
+                 pa.array(places.values(), pa.list_(pa.int32())), pa.array(places.keys(), pa.binary())],
+                ["digit", "id", "starts", "bytes"])
 
 
 def _repeated(blocks: DataFrame) -> DataFrame:
-    """The runs of windows (``id``, ``start`` and number ``n``) that a smaller id holds too.
+    """The runs of windows that a smaller id holds too: ``id`` and ``run``, which is start * BLOCK + number - 1.
 
     A block that an earlier text holds as a whole repeats as a whole.  Only the
     first holders' blocks are compared window by window, and only where an
@@ -103,10 +111,11 @@ def _repeated(blocks: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(None).cast("long").alias("window"), F.lit(0).alias("at"), count.alias("n")))
     single = F.transform(F.sequence(F.lit(0), count - 1), lambda at: F.struct(
         F.xxhash64(F.substring("bytes", at + 1, F.lit(WINDOW))).alias("window"), at.alias("at"), F.lit(1).alias("n")))
-    windows = blocks.where("known or low < high").select("digit", "id", "start", F.explode(F.when(F.col("known"), whole).otherwise(single)).alias("w"))
-    windows = windows.select("digit", "id", "w.window", (F.col("start") + F.col("w.at")).alias("start"), "w.n")
+    windows = blocks.where("known or low < high").select("digit", "id", "starts", F.explode(F.when(F.col("known"), whole).otherwise(single)).alias("w"))
+    windows = windows.select("digit", "id", "starts", "w.*")
     earliest = F.min("id").over(Window.partitionBy("digit", "window"))
-    return windows.withColumn("low", earliest).where("window is null or low < id").select("id", "start", "n")
+    return windows.withColumn("low", earliest).where("window is null or low < id").select(
+        "id", F.explode(F.transform("starts", lambda start: (start.cast("long") + F.col("at")) * BLOCK + F.col("n") - 1)).alias("run"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,9 +127,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if copy and b - a >= WINDOW:
                 edges[0], edges[-1] = 1, -1
             elif found.is_valid:
-                start, n = (found.values.field(k).to_numpy() for k in ("start", "n"))
+                start, more = np.divmod(found.values.to_numpy(), BLOCK)
                 np.add.at(edges, start, 1)
-                np.add.at(edges, start + n + WINDOW - 1, -1)
+                np.add.at(edges, start + more + WINDOW, -1)
             gone = np.cumsum(edges[:-1]) > 0
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append((b - a, int(gone.sum()), runs, hashlib.sha256(data[a:b][~gone].tobytes()).hexdigest()))
@@ -154,8 +163,8 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     digits = scratch.keep(digits.groupBy("id").agg(F.collect_set("digit").alias("digits")))
 
     # Both joins below shuffle the texts alike, so Spark does it once.
-    blocks = docs.join(digits, "id").select("id", "text", "digits").mapInArrow(_blocks, "digit long, id long, start int, bytes binary")
-    runs = _repeated(blocks).groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    blocks = docs.join(digits, "id").select("id", "text", "digits").mapInArrow(_blocks, "digit long, id long, starts array<int>, bytes binary")
+    runs = _repeated(blocks).groupBy("id").agg(F.collect_set("run").alias("runs"))
     marks = runs.select("id", "runs", F.lit(False).alias("copy")).union(copies.select("id", F.lit(None), "copy"))
     return docs.join(marks, "id", "left").select("id", "text", "runs", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
