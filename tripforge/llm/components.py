@@ -21,7 +21,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     low = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
     moved = both.join(low, "node")
     if large:
-        return moved.where("other > node").select(F.col("other").alias("a"), F.col("low").alias("b")).distinct()
+        return moved.where("other > node").select(F.col("other").alias("a"), F.col("low").alias("b"))
     own = low.select(F.col("node").alias("a"), F.col("low").alias("b"))
     return moved.select(F.col("other").alias("a"), F.col("low").alias("b")).union(own).where("a <> b").distinct()
 

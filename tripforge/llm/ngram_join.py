@@ -183,7 +183,7 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
         pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
         full = (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
                 .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
-        return scratch.keep(full.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long").distinct())
+        return scratch.keep(full.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long"))
 
     one = F.struct("key", "size", "bits")
     links = verified(members.join(members.groupBy("signature").agg(F.min(one).alias("other")), "signature"))
@@ -208,7 +208,8 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
         if last:
             everyone = grouped.select("signature", F.col("component").alias("main"), one.alias("other"))
             outside = outside.select("signature", "key", "size", "bits", "component").join(everyone, "signature").where("component <> main")
-        links = links.union(verified(outside))
+        # The components so far stand for the links that made them.
+        links = groups.union(verified(outside)).toDF("a", "b")
 
     labelled = profiles.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = profiles.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
