@@ -139,13 +139,49 @@ def test_model_rejects_marks_and_keeps_prose(spark):
     assert language_model.rate_documents(docs, trusted.limit(0)).where("not keep").isEmpty()
 
 
-def test_kneser_ney_probabilities_add_up():
-    import numpy as np
-
-    counts = np.zeros(language_model.CELLS)
-    counts[np.random.default_rng(1).integers(0, language_model.CELLS, 5000)] += 1
-    sums = np.exp(language_model.kneser_ney(counts)).reshape(-1, 32).sum(axis=1)
-    assert np.allclose(sums, 1)
+def test_repeated_words_and_junk_in_any_script_go(spark):
+    """Trusted prose in made-up Cyrillic words; the junk is made up too."""
+    script = str.maketrans("kalomineruts", "каломинерутс")
+    clean = [(i, prose(i, 80).translate(script), "ru") for i in range(120)]
+    repeats = [(1000 + i, " ".join([prose(i, 1).translate(script)] * 80), "ru") for i in range(10)]
+    junk = [(2000 + i, " ".join(w[::-1] + "жщ" for w in prose(i, 80).translate(script).split()), "ru") for i in range(10)]
+    docs = spark.createDataFrame([*clean, *repeats, *junk], "id long, text string, lang string")
+    kept = {r.id for r in language_model.rate_documents(docs, docs.where("id < 60").select("id")).where("keep").collect()}
+    assert len(kept & set(range(120))) >= 112 and max(kept) < 1000
+
+
+def test_perplexity_is_that_of_a_kneser_ney_model(spark, monkeypatch):
+    """Against the textbook formulas, whose probabilities add up to 1 after every word."""
+    from collections import Counter
+    from math import exp, log
+
+    def cuts(counts):
+        n1, n2, n3, n4 = (max(sum(c == k for c in counts), 1) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        found = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+        return [0] + [min(max(cut, 0.1), most) for cut, most in zip(found, (0.95, 1.9, 2.9))]
+
+    texts = [prose(i, 90) for i in range(12)]
+    pairs = Counter(p for t in texts for p in zip(["^", *t.split()], [*t.split(), "^"]))
+    kinds, cut = Counter(w for _, w in pairs), cuts(pairs.values())
+    low, total = cuts(kinds.values()), len(pairs)
+    rest = sum(low[min(k, 3)] for k in kinds.values()) / total / (len(kinds) + 1)
+
+    def chance(before, word):
+        below = (kinds[word] - low[min(kinds[word], 3)]) / total + rest
+        after = {p: n for p, n in pairs.items() if p[0] == before}
+        if not after:
+            return below
+        n = pairs[before, word]
+        return (n - cut[min(n, 3)] + sum(cut[min(k, 3)] for k in after.values()) * below) / sum(after.values())
+
+    assert all(abs(sum(chance(w, v) for v in [*kinds, "unknown"]) - 1) < 1e-9 for w in ["^", *texts[0].split()[:9]])
+    monkeypatch.setattr(language_model, "STEADY", 0)
+    new = prose(77, 50) + " unknown " + texts[3]
+    docs = spark.createDataFrame([*((i, t, "en") for i, t in enumerate(texts)), (50, new, "en")], "id long, text string, lang string")
+    got = language_model.rate_documents(docs, docs.where("id < 50").select("id")).where("id = 50").first().perplexity
+    places = list(zip(["^", *new.split()], [*new.split(), "^"]))
+    assert abs(got / exp(-sum(log(chance(*p)) for p in places) / len(places)) - 1) < 1e-3
 
 
 def test_personal_data_by_pattern_and_context(spark):

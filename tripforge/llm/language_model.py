@@ -1,156 +1,218 @@
-"""Keep documents that a Kneser-Ney n-gram model of trusted text finds likely.
-
-The model is an interpolated modified Kneser-Ney model over characters, folded
-into 32 classes, so an n-gram of four is a 20-bit number and a language's whole
-model is a table of known size.  Tasks count n-grams of the trusted texts, the
-counts are summed by language and n-gram, and each language's table is fitted
-on its own.  Every document then gets a perplexity, and a quantile of the
-trusted documents' perplexities in its language is the limit.
+"""Keep documents that a Kneser-Ney model of words and word pairs finds likely.
+
+The model learns from trusted texts, one language at a time, and has no fixed
+vocabulary: its counts are tables keyed by n-gram, however many there are.
+Scores add up.  An n-gram's *value* is what its being known adds to the log
+probability of a text, so a document's log probability is the sum over its
+n-grams, and one join with the values gives it.  n-grams that make up a fixed
+share of the trusted text are few; they are sent to every task and leave the
+join, so no key in it is very frequent.
+
+A trusted document is rated as if n-grams that it alone holds were unknown.
+A quantile of these ratings in each language is the limit.  Ordinary words said
+over and over are likely to any such model, so a text's *variety*, the part of
+its word pairs that are different, has a limit of the same kind.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.llm.scratch import Scratch
-from tripforge.llm.text_bytes import byte_view, slices
+from tripforge.llm.text_bytes import IS_SPACE, SubstringHash, byte_view, mix, slices
 from tripforge.operators.joins import join_dimension
 
-ORDER, BITS = 4, 5
-CELLS = 1 << (ORDER * BITS)
-#: Languages with the most trusted text get their own model; the rest share one of all text.
-OWN_MODELS = 63
-#: A text counts as if it went on for so many characters of average likelihood.
-STEADY = 60
+#: A text counts as if it went on for so many words of average likelihood.
+STEADY = 10
 QUANTILE, MARGIN = 0.99, 1.1
-SHARED = ""
+#: An n-gram with more than one in so many of all places goes to every task, so at most twice as many do.
+COMMON = 50_000
+#: A bitmap of so many 64-bit words tells most n-grams that are not in the model; they add nothing and skip the join.
+BITMAP = 1 << 20
+#: Values are summed as whole numbers of this fraction, so their order does not matter.
+UNIT = 1 << 20
 
-#: Character classes: 0 before the text, 1-26 letters, capitals, digits, white space, marks, other bytes.
-CLASSES = np.full(256, 31, dtype=np.int32)
-CLASSES[:128] = 30
-CLASSES[97:123] = np.arange(1, 27)
-CLASSES[65:91] = 27
-CLASSES[48:58] = 28
-CLASSES[[0x20, *range(0x09, 0x0E)]] = 29
 
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the number of words before it (with the total last).
 
-def _ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte, as a number; places before a text count as class 0."""
-    symbol = CLASSES[data]
-    code, earlier = symbol.copy(), symbol
-    first = offsets[:-1][offsets[:-1] < offsets[1:]]
-    for k in range(1, ORDER):
-        earlier = np.concatenate(([0], earlier[:-1])).astype(np.int32)[: len(data)]
-        earlier[first] = 0
-        code |= earlier << (BITS * k)
-    return code
+    Characters of scripts without spaces between words are words of their own.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    second = np.append(data[1:], 0)
+    lead = (data & 0xC0) != 0x80
+    alone = (data >= 0xE3) | ((data == 0xE0) & (second >= 0xB8) & (second <= 0xBB))  # CJK and beyond; Thai, Lao
+    alone |= (data == 0xE1) & (np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F)))  # Burmese, Khmer
+    alone = alone[np.maximum.accumulate(np.where(lead, np.arange(len(data)), 0))]
+    inside = ~IS_SPACE[data]
+    fresh = np.ones(len(data) + 1, dtype=bool)
+    fresh[1:-1] = ~inside[:-1] | ~inside[1:] | (lead[1:] & (alone[1:] | alone[:-1]))
+    fresh[offsets] = True
+    starts, ends = np.flatnonzero(inside & fresh[:-1]), np.flatnonzero(inside & fresh[1:]) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each place's text, word and word before, as hashes that differ by language, and a key of each text.
+
+    A mark stands before the first word and after the last one.
+    """
+    data, offsets = byte_view(batch.column("text"))
+    starts, ends, bounds = _tokens(data, offsets)
+    salt = mix(np.array([zlib.crc32(lang.encode()) + 1 for lang in batch.column("lang").to_pylist()], dtype=np.uint64))
+    counts, hashes = np.diff(bounds), SubstringHash(data)
+    words = mix(hashes(starts, ends) ^ np.repeat(salt, counts))
+    some = np.flatnonzero(counts)
+    words = np.insert(words, bounds[1:][some], mix(salt[some]))
+    owner = np.repeat(np.arange(len(counts)), counts + (counts > 0))
+    before = np.concatenate((words[-1:], words[:-1]))
+    before[np.searchsorted(owner, some)] = mix(salt[some])
+    keys = mix(hashes(offsets[:-1], offsets[1:]) ^ salt) & ~np.uint64(1)
+    return owner, words, before, keys | np.array(batch.column("known").to_pylist(), dtype=np.uint64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
+def _grouped(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different n-gram of each text, and how often it is there."""
+    order = np.lexsort((grams, owner))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(owner[order]) != 0) | (grams[order][1:] != grams[order][:-1])
+    first = np.flatnonzero(new)
+    return order[first], np.diff(np.append(first, len(order)))
+
+
+def _joint(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return words ^ (before << np.uint64(1) | before >> np.uint64(63))
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(counts[seen])], ["lang", "ngram", "count"])
-        totals.clear()
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        data, offsets = byte_view(batch.column("text"))
-        codes, langs = _ngrams(data, offsets), np.array(batch.column("lang").to_pylist(), dtype=object)
-        owner = np.repeat(np.arange(len(langs)), np.diff(offsets))
-        for lang in sorted(set(langs)):
-            if lang not in totals and len(totals) >= 16:
-                yield from flush()
-            totals[lang] = totals.get(lang, 0) + np.bincount(codes[(langs == lang)[owner]], minlength=CELLS)
-    yield from flush()
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the probability of every n-gram's last symbol after the others.
-
-    ``counts`` has a cell for each possible n-gram.  Lower orders use the number
-    of different symbols seen before them, each order with discounts of its own
-    for counts of one, two and more.
-    """
-    levels = [counts.astype(np.float64)]
-    for _ in range(ORDER - 1):
-        levels.append((levels[-1].reshape(1 << BITS, -1) > 0).sum(axis=0).astype(np.float64))
-    lower = np.full(1 << BITS, 1.0 / (1 << BITS))
-    for level in reversed(levels):
-        n1, n2, n3, n4 = (max(float((level == k).sum()), 1.0) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        cuts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
-        table = level.reshape(-1, 1 << BITS)
-        cut = np.minimum(cuts[np.minimum(table, 3).astype(int)], table)
-        total = table.sum(axis=1, keepdims=True)
-        below = np.tile(lower.reshape(-1, 1 << BITS), (len(table) // max(len(lower) >> BITS, 1), 1))
-        spread = np.where(total > 0, cut.sum(axis=1, keepdims=True), 1.0)
-        lower = ((table - cut + spread * below) / np.where(total > 0, total, 1.0)).ravel()
-    return np.log(lower)
-
-
-def _fit(table: pa.Table) -> pa.Table:
-    counts = np.zeros(CELLS)
-    counts[table.column("ngram").to_numpy()] = table.column("count").to_numpy()
-    logs = kneser_ney(counts)
-    mean = float(-(logs * counts).sum() / counts.sum())
-    return pa.table({"lang": [table.column("lang")[0].as_py()], "logs": [logs.astype(np.float16).tobytes()], "mean": [mean]})
-
-
-def _score(models) -> object:
+        owner, words, before, keys = _pairs(batch)
+        at, n = _grouped(owner, _joint(words, before))
+        holder = (keys[owner[at]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(owner[at])), pa.array(before[at].view(np.int64)),
+                                          pa.array(words[at].view(np.int64)), pa.array(n), pa.array(holder)], ["lang", "before", "word", "n", "holder"])
+
+
+def _look_up(common, profile: bool):
+    """Each text's key, words, variety and sum of common values; or its n-grams that are not common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {lang: (np.frombuffer(logs, np.float16), mean) for lang, logs, mean in models.value}
+        known, values, held = common.value
         for batch in slices(batches, "text"):
-            data, offsets = byte_view(batch.column("text"))
-            codes, langs = _ngrams(data, offsets), batch.column("lang").to_pylist()
-            used = [lang if lang in tables else SHARED for lang in langs]
-            out = np.zeros(len(langs))
-            for i, (lang, a, b) in enumerate(zip(used, offsets[:-1].tolist(), offsets[1:].tolist())):
-                logs, mean = tables[lang]
-                out[i] = (STEADY * mean - float(logs[codes[a:b]].sum(dtype=np.float64))) / (STEADY + b - a)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(used, pa.string()), pa.array(np.exp(out))], ["id", "model", "perplexity"])
+            owner, words, before, keys = _pairs(batch)
+            total, rows, places = np.zeros(len(batch), np.int64), [], np.bincount(owner, minlength=len(batch))
+            for grams in (words, _joint(words, before)):
+                at, n = _grouped(owner, grams)
+                of, grams = owner[at], grams[at].view(np.int64)
+                place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                hit = known[place] == grams
+                np.add.at(total, of[hit], values[place[hit]] * n[hit])
+                if not profile:
+                    bits = held[(keys[of] & np.uint64(1)).astype(np.int64), grams & (BITMAP - 1)]
+                    rest = ~hit & (bits >> (grams.view(np.uint64) >> np.uint64(58)) & np.uint64(1) == 1)
+                    rows.append((keys[of[rest]].view(np.int64), grams[rest], n[rest]))
+            if profile:
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(keys.view(np.int64)), pa.array(places), pa.array(total),
+                                                  pa.array(np.bincount(of, minlength=len(batch)) / np.maximum(places, 1))], ["id", "lang", "key", "words", "common", "variety"])
+            else:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["key", "gram", "n"])
     return run
 
 
+def _discounts(count: str) -> list[Column]:
+    """Modified Kneser-Ney discounts for counts of one, two and more."""
+    n1, n2, n3, n4 = (F.greatest(F.count_if(F.col(count) == k), F.lit(1)).cast("double") for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    cuts = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return [F.least(F.greatest(cut, F.lit(0.1)), F.lit(most)).alias(f"cut{k}") for k, (cut, most) in enumerate(zip(cuts, (0.95, 1.9, 2.9)), 1)]
+
+
+def _cut(count: str) -> Column:
+    return F.when(F.col(count) == 1, F.col("cut1")).when(F.col(count) == 2, F.col("cut2")).otherwise(F.col("cut3"))
+
+
+def word_model(trusted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The values of all words and word pairs of ``trusted`` (``text``, ``lang``, ``known``), and a row for each language.
+
+    Values have ``gram``, ``value``, ``n`` and ``lone``, true where one text
+    alone holds the n-gram.  Languages have ``lang`` and ``unseen``, the log
+    probability of a word that is not in the model, where no context is known.
+    """
+    pairs = trusted.mapInArrow(_count, "lang string, before long, word long, n long, holder int")
+    pairs = scratch.keep(pairs.groupBy("lang", "before", "word").agg(F.sum("n").alias("n"), F.min("holder").alias("low"), F.max("holder").alias("high")))
+    cut_pairs = join_dimension(pairs, scratch.keep(pairs.groupBy("lang").agg(*_discounts("n"))), "lang", "inner").withColumn("cut", _cut("n"))
+    contexts = cut_pairs.groupBy(F.col("before").alias("word")).agg(F.sum("cut").alias("spread"), F.sum("n").alias("n"))
+    words = scratch.keep(pairs.groupBy("lang", "word").agg(F.count("*").alias("kinds"), F.min("low").alias("low"), F.max("high").alias("high")))
+    sizes = words.groupBy("lang").agg(*_discounts("kinds"), F.sum("kinds").alias("all"), F.count("*").alias("different"),
+                                      *(F.count_if(F.col("kinds") == k).alias(f"n{k}") for k in (1, 2)))
+    mass = F.expr("(cut1 * n1 + cut2 * n2 + cut3 * (different - n1 - n2)) / all")
+    sizes = scratch.keep(sizes.withColumn("rest", mass / (F.col("different") + 1)))
+    chance = (F.col("kinds") - _cut("kinds")) / F.col("all") + F.col("rest")
+    words = join_dimension(words, sizes, "lang", "inner").withColumn("chance", chance).join(contexts, "word")
+    words = scratch.keep(words.select("word", "chance", "spread", "n", (F.col("low") == F.col("high")).alias("lone"),
+                                      F.log(F.col("chance") / F.col("rest") * F.col("spread") / F.col("n")).alias("value")))
+    gain = F.log1p((F.col("n") - F.col("cut")) / (F.col("spread") * F.col("chance")))
+    joint = F.col("word").bitwiseXOR(F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)))
+    valued = (cut_pairs.join(words.select("word", "chance"), "word").join(words.select(F.col("word").alias("before"), "spread"), "before")
+              .select(joint.alias("gram"), gain.alias("value"), "n", (F.col("low") == F.col("high")).alias("lone")))
+    values = valued.union(words.select("word", "value", "n", "lone")).withColumn("value", F.round(F.col("value") * UNIT).cast("long"))
+    return scratch.keep(values), sizes.select("lang", F.log("rest").alias("unseen"))
+
+
 def rate_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """Perplexity and decision for each row of ``docs`` (``id``, ``text``, ``lang``; other columns are ignored).
 
     ``trusted`` lists the ``id`` of documents to learn from, all of which are
-    used.  A document is kept when its perplexity is at most ``margin`` times
-    the ``quantile`` of the trusted documents that the same model rates.  Null
-    and empty texts get the average perplexity and are kept; a null language
-    and one without a model of its own use the model of all text.  Without
-    trusted text everything is kept, with null perplexities.  Returns ``id``,
-    ``model``, ``perplexity``, ``threshold`` and ``keep``.
+    used.  A document is kept when its perplexity per word is at most ``margin``
+    times the ``quantile`` of its language's trusted documents, and its variety
+    not below the same quantile from the other end, divided by ``margin``.  Null and empty texts get the average perplexity and
+    are kept.  Rows without a language are a language of their own.  Languages
+    without trusted text cannot be judged: their documents are kept, with null
+    perplexities.  Returns ``id``, ``model`` (the language), ``perplexity``,
+    ``threshold``, ``variety``, ``least`` and ``keep``.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "language-model")
-    docs = docs.select("id", F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(SHARED)).alias("lang"))
-    trusted = trusted.select("id").where("id is not null").distinct()
-    counts = join_dimension(docs, trusted, "id", "left_semi").select("text", "lang").mapInArrow(_count, "lang string, ngram int, count long")
-    counts = scratch.keep(counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
-    largest = counts.where(F.col("lang") != SHARED).groupBy("lang").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "lang").limit(OWN_MODELS)
-    own = counts.join(F.broadcast(largest.select("lang")), "lang", "left_semi")
-    everything = counts.groupBy("ngram").agg(F.sum("count").alias("count")).select(F.lit(SHARED).alias("lang"), "ngram", "count")
-    fitted = own.union(everything).groupBy("lang").applyInArrow(_fit, "lang string, logs binary, mean double")
-    # At most OWN_MODELS + 1 tables of CELLS half-precision floats.
-    tables = [(r["lang"], bytes(r["logs"]), r["mean"]) for r in fitted.collect()]
-    if not tables:
-        return docs.select("id", F.lit(SHARED).alias("model"), F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("keep"))
-    models = spark.sparkContext.broadcast(tables)
-    del tables
-    rated = scratch.keep(docs.mapInArrow(_score(models), f"id {docs.schema['id'].dataType.simpleString()}, model string, perplexity double"))
-    models.destroy()  # the ratings are stored
-    limits = join_dimension(rated, trusted, "id", "left_semi").groupBy("model").agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
-    return rated.join(F.broadcast(limits), "model", "left").select(
-        "id", "model", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep"))
+    scratch = Scratch(docs.sparkSession, "language-model")
+    trusted = trusted.select("id", F.lit(True).alias("known")).where("id is not null").distinct()
+    docs = join_dimension(docs.select("id", F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")), trusted, "id", "left")
+    docs = docs.withColumn("known", F.coalesce("known", F.lit(False)))
+    values, languages = word_model(docs.where("known").select("text", "lang", "known"), scratch)
+
+    places = values.agg(F.sum("n")).first()[0] or 0
+    often = values.where((F.col("n") > places / COMMON) & ~F.col("lone")).select("gram", "value").orderBy("gram").toArrow()
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 58) as int))")
+    marks = values.groupBy(F.col("gram").bitwiseAND(F.lit(BITMAP - 1)).alias("at")).agg(
+        F.bit_or(bit).alias("any"), F.bit_or(F.when(F.col("lone"), F.lit(0).cast("long")).otherwise(bit)).alias("shared")).toArrow()
+    held = np.zeros((2, BITMAP), np.uint64)  # for other documents, and for trusted ones
+    for row, column in enumerate(("any", "shared")):
+        held[row, marks["at"].to_numpy()] = marks[column].to_numpy().view(np.uint64)
+    table = (np.append(often["gram"].to_numpy(), np.int64(2**63 - 1)), np.append(often["value"].to_numpy(), np.int64(0)), held)
+    common = docs.sparkSession.sparkContext.broadcast(table)
+    kind = docs.schema["id"].dataType.simpleString()
+    texts = scratch.keep(docs.mapInArrow(_look_up(common, True), f"id {kind}, lang string, key long, words long, common long, variety double"))
+    grams = docs.mapInArrow(_look_up(common, False), "key long, gram long, n long").join(values.select("gram", "value", "lone"), "gram")
+    sums = grams.where("not (lone and key & 1 = 1)").groupBy("key").agg(F.sum(F.col("n") * F.col("value")).alias("rare"))
+
+    # Equal texts have one key; each of them added the same to its sum.
+    rated = texts.groupBy("key", "lang", "words", "common", "variety").agg(F.count("*").alias("copies")).join(sums, "key", "left")
+    surprise = -(F.col("words") * F.col("unseen") + (F.col("common") + F.coalesce("rare", F.lit(0)) / F.col("copies")) / UNIT)
+    rated = scratch.keep(join_dimension(rated, languages, "lang", "left").select("key", "lang", "words", "variety", surprise.alias("surprise")))
+    learned = rated.where("key & 1 = 1")
+    means = learned.groupBy("lang").agg((F.sum("surprise") / F.sum("words")).alias("mean"))
+    rated = scratch.keep(join_dimension(rated, scratch.keep(means), "lang", "left").select(
+        "key", "lang", "words", "variety", F.exp((STEADY * F.col("mean") + F.col("surprise")) / (STEADY + F.col("words"))).alias("perplexity")))
+    limits = scratch.keep(rated.where("key & 1 = 1").groupBy("lang").agg(
+        (F.percentile_approx(F.when(F.col("words") > 0, F.col("variety")), 1 - quantile, 10_000) / margin).alias("least"),
+        (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
+    rated = join_dimension(texts.select("id", "lang", "key", "words", "variety"), rated.select("key", "perplexity"), "key", "left")
+    return join_dimension(rated, limits, "lang", "left").select(
+        "id", F.col("lang").alias("model"), "perplexity", "threshold", "variety", "least",
+        F.coalesce((F.col("perplexity") <= F.col("threshold")) & ((F.col("variety") >= F.col("least")) | (F.col("words") == 0)), F.lit(True)).alias("keep"))
 
 
 def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
