@@ -150,6 +150,19 @@ def test_repeated_words_and_junk_in_any_script_go(spark):
     assert len(kept & set(range(120))) >= 112 and max(kept) < 1000
 
 
+def test_every_language_has_a_model_and_limits_of_its_own(spark):
+    """Seventy made-up languages; each one's prose is junk in the next."""
+    def speak(k, seed):
+        return " ".join(f"{w}{k}" for w in prose(seed, 40).split())
+
+    rows = [(100 * k + i, speak(k, i), f"l{k}") for k in range(70) for i in range(12)]
+    rows += [(100 * k + 99, speak(k + 1, 5), f"l{k}") for k in range(70)]
+    docs = spark.createDataFrame(rows, "id long, text string, lang string")
+    rated = language_model.rate_documents(docs, docs.where("id % 100 < 12").select("id")).collect()
+    assert {r.model for r in rated} == {f"l{k}" for k in range(70)}
+    assert not [r.id for r in rated if r.keep and r.id % 100 == 99]
+
+
 def test_perplexity_is_that_of_a_kneser_ney_model(spark, monkeypatch):
     """Against the textbook formulas, whose probabilities add up to 1 after every word."""
     from collections import Counter
