@@ -230,3 +230,10 @@ def test_samples_follow_the_model(spark):
     from math import exp
     for r in rows:
         assert abs(r["count(1)"] / 4000 - exp(r["max(log_probability)"])) < 0.04
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b = prose(1, 60), prose(2, 60)
+    rows = [(5, a, "x"), (5, a, "y"), (7, edited(a, 1, 1), "x"), (None, a, "x"), (None, b, "x"), (None, b, "y"), (8, "", "x"), (9, None, "x")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, b), (5, a), (8, ""), (9, "")]

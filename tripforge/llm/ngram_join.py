@@ -225,11 +225,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document, the one with the smallest ``doc_id``, of each group of near duplicates.
+    """Keep one row of each group of near duplicates.
 
-    The columns stay as they are.  Documents without words are all kept, and so
-    are rows without an id.  Rows that repeat a kept ``doc_id`` stay too.
+    It is the one with the smallest ``doc_id``; rows without an id come last,
+    and of rows that repeat an id any one may stay.  The columns stay as they
+    are.  Documents without words are all kept.
     """
-    groups = similar_sets(docs.select(F.col("doc_id").alias("id"), "text"))
-    copies = groups.where("component_id <> id").select(F.col("id").alias("doc_id")).distinct()
-    return join_dimension(docs, copies, "doc_id", "left_anti")
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    rows = scratch.keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = similar_sets(rows.select(F.col("_row").alias("id"), "text")).select(F.col("id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return join_dimension(rows, scratch.keep(kept), "_row", "left_semi").select(*docs.columns)
