@@ -232,6 +232,28 @@ def test_samples_follow_the_model(spark):
         assert abs(r["count(1)"] / 4000 - exp(r["max(log_probability)"])) < 0.04
 
 
+def test_long_runs_and_indentation_use_every_piece(spark):
+    """The chance of a sample does not depend on how long the run is that it stands in."""
+    import os
+
+    import numpy as np
+
+    words = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    assert {raw for raw in words.bytes.values() if len(raw) > 1 and not raw.strip(b" ")}
+    texts = ["的" * 40, "x" + " " * 12 + "y", "https://example.org/" + "information" * 12, "中文的人" * 30]
+    docs = spark.createDataFrame([(1000 * k + i, t) for k, t in enumerate(texts) for i in range(40)], "key long, text string")
+    rows = segmentation.decode(segmentation.sample_encodings(docs)).collect()
+    assert all(r.text == texts[r.key // 1000] for r in rows)
+    used = [[words.bytes[p] for r in rows if r.key // 1000 == k for p in r.pieces] for k in range(4)]
+    assert any(len(p) > 2 and not p.strip(b" ") for p in used[1])
+    # Besides the space before the text, single bytes come by chance only; no cut forces them.
+    assert sum(len(p) == 1 and p != b" " for p in used[0]) < len(used[0]) / 50
+    # Nothing that a piece reaches across is a cut.
+    data = texts[2].encode()
+    for cut in words.cuts(np.frombuffer(data, np.uint8)).tolist():
+        assert not any(data[a:b] in set(words.bytes.values()) for a in range(max(cut - 20, 0), cut) for b in range(cut + 1, cut + 20))
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b = prose(1, 60), prose(2, 60)
     rows = [(5, a, "x"), (5, a, "y"), (7, edited(a, 1, 1), "x"), (None, a, "x"), (None, b, "x"), (None, b, "y"), (8, "", "x"), (9, None, "x")]

@@ -14,8 +14,10 @@ best-first search that never lists the paths:
 * the next segmentation is the sample from the open subtree with the highest
   value, which in turn opens subtrees of its own.
 
-Pieces do not cross spaces, so the lattice falls apart into short units, and
-the posteriors of each different unit are computed once for a slice of rows.
+No piece has a space after another character, so the lattice falls apart into
+units: a word with the spaces before it.  A long run without spaces is cut only
+where no piece that occurs there reaches across, which leaves its lattice whole.
+The posteriors of each different unit are computed once for a slice of rows.
 All draws follow from the row's key.
 """
 
@@ -35,7 +37,7 @@ from tripforge.llm.text_bytes import SubstringHash, byte_view, mix, slices
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-#: Longer runs without a space are cut into units of this many bytes.
+#: Units longer than this many bytes are searched for places to cut them.
 UNIT_BYTES = 48
 SLICE = 1 << 20
 SPACE, NEWLINE = 0x20, 0x0A
@@ -60,7 +62,7 @@ class Vocabulary:
                 self.single[int(piece[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 raw = piece.replace("▁", " ").encode()
-                if len(raw) <= UNIT_BYTES and SPACE not in raw[1:]:
+                if SPACE not in raw.lstrip(b" ") and (NEWLINE not in raw or len(raw) == 1):
                     self.bytes[i], pieces[raw] = raw, -model.get_score(i)
         weights = {raw: 1 / (rank + 10) for raw, rank in pieces.items()}
         rare = min(weights.values())
@@ -85,6 +87,20 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.next[at], -1)
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """The places inside ``data`` that no piece occurring in it reaches across."""
+        place = np.arange(len(data))
+        reach, live, nodes, length = place + 1, place, np.zeros(len(data), np.int64), 0
+        while len(live):
+            nodes = self.step(nodes, data[live + length].astype(np.int64))
+            length += 1
+            live, nodes = live[nodes >= 0], nodes[nodes >= 0]
+            found = live[self.piece[nodes] >= 0]
+            reach[found] = found + length
+            more = live + length < len(data)
+            live, nodes = live[more], nodes[more]
+        return np.flatnonzero(np.maximum.accumulate(reach)[:-1] <= place[1:]) + 1
+
 
 class Lattice:
     """Edges of the units that start at ``starts`` in ``data``, with posterior probabilities.
@@ -219,14 +235,15 @@ def _encode(words, samples: int):
             data = np.insert(text, offsets[:-1], SPACE)  # a space before every text
             offsets = offsets + np.arange(len(offsets))
             begins = data == SPACE
+            begins[1:] &= data[:-1] != SPACE
             begins |= data == NEWLINE
             begins[1:] |= data[:-1] == NEWLINE
             begins[offsets[:-1]] = True
             starts = np.flatnonzero(begins)
-            sizes = np.diff(np.append(starts, len(data)))
-            parts = -(-sizes // UNIT_BYTES)
-            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            starts = np.repeat(starts, parts) + nth * UNIT_BYTES
+            long = np.flatnonzero(np.diff(np.append(starts, len(data))) > UNIT_BYTES)
+            for a, b in zip(starts[long].tolist(), np.append(starts[1:], len(data))[long].tolist()):
+                begins[a + vocabulary.cuts(data[a:b])] = True
+            starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(data))
             _, chosen, units = np.unique(SubstringHash(data)(starts, ends), return_index=True, return_inverse=True)
             lattice = Lattice(data, starts[chosen], ends[chosen], vocabulary)
