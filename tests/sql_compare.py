@@ -8,19 +8,16 @@ import os
 
 import duckdb
 
-TABLES = ["green_trips", "yellow_trips", "gazetteer", "zone_coordinates", "green_warehouse", "green_lookup"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
