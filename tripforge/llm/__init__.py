@@ -12,7 +12,10 @@ the query that applies it to the stored tables:
 * ``language_model``  - keep documents that a Kneser-Ney model finds likely,
 * ``suffix_dedup``    - remove repeated byte windows exactly,
 * ``segmentation``    - sampled SentencePiece encodings and their decoding,
-* ``pii``             - find personal data, also by learned contexts.
+* ``pii``             - find personal data, also by learned contexts,
+* ``term_ranking``    - rank whole texts for search items by exact matrix products,
+* ``string_kernel``   - tell the language of texts,
+* ``bitplane_clusters`` - cluster vectors around centroids by popcounts.
 
 ``text_bytes`` and ``components`` are shared helpers.
 """
