@@ -17,6 +17,8 @@ MODULES = [
     "tripforge.plans.yellow_questions",
     "tripforge.plans.yellow_job",
     "tripforge.plans.green_job",
+    "tripforge.plans.csv_exchange",
+    "tripforge.plans.all_trips",
     "tripforge.streaming.yellow_stream",
 ]
 

@@ -1,8 +1,11 @@
 """File scans and sinks, write-once stage tables and versioned tables."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripforge.sources import files
@@ -18,6 +21,29 @@ def test_csv_round_trip_keeps_quoted_commas(spark, sf001):
     assert back.filter(F.col("vendor") == "Creative Mobile Technologies, LLC").count() > 0
 
 
+def test_csv_keeps_every_text_and_type(spark):
+    # Made-up texts of everything that CSV readers and writers treat specially.
+    rng = random.Random(5)
+    marks = ['"', "\\", "\n", "\r", ",", " ", "a", "N", "\t", "#", "\x00", "\ufeff", "\u2028", "é", "😀", ":"]
+    texts = [None, "", " ", "\\N", "\\N:", "\\N:XE4=", "\\\\N", '"', "\n", "\r\n", "NaN", "null", "\x00", "#x"]
+    texts += ["".join(rng.choices(marks, k=rng.randint(1, 6))) for _ in range(2000)]
+    rows = [(i, t, rng.choice(texts), None if i % 5 == 0 else i / 7, dt.datetime(2016, 1, 1, 2, 3, 4, i) if i % 3 else None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "i long, a string, `b,c` string, x double, t timestamp_ntz")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "texts")
+    files.csv_sink(df, path)
+    assert sorted(map(tuple, files.csv_scan(spark, path, df.schema).collect())) == rows
+    alone = df.select("a")
+    files.csv_sink(alone, path)
+    assert sorted(r.a or "" for r in files.csv_scan(spark, path, alone.schema).collect()) == sorted(t or "" for t in texts)
+
+
+def test_csv_header_must_name_the_columns(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "ids")
+    files.csv_sink(spark.range(3), path)
+    with pytest.raises(Exception, match="(?i)header"):
+        files.csv_scan(spark, path, spark.range(1).withColumnRenamed("id", "other").schema).collect()
+
+
 def test_dimension_scan_reads_blank_first_header(spark):
     folder = tempfile.mkdtemp(prefix="dim-")
     path = os.path.join(folder, "coords.csv")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col, nan_to_null
@@ -94,14 +94,19 @@ class Lookup:
 
 # ---------------------------------------------------------------- ingest
 
+def valid_times(pickup: Column, dropoff: Column) -> Column:
+    """Whether a raw trip's pickup is a valid time, and its dropoff one or null."""
+    return parse_timestamp_text(pickup).isNotNull() & (dropoff.isNull() | parse_timestamp_text(dropoff).isNotNull())
+
+
 def split_valid_times(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rename and type the raw trips; rows whose pickup is missing or malformed,
     or whose dropoff is present but malformed, go to quarantine with their raw
     text.  NaN becomes NULL."""
     named = clean.normalize_names(raw, RENAMES)
-    pu, do = parse_timestamp_text(col("pickup_datetime")), parse_timestamp_text(col("dropoff_datetime"))
-    ok = pu.isNotNull() & (col("dropoff_datetime").isNull() | do.isNotNull())
-    typed = nan_to_null(named.filter(ok).withColumns({"pickup_datetime": pu, "dropoff_datetime": do}))
+    times = ["pickup_datetime", "dropoff_datetime"]
+    ok = valid_times(*map(col, times))
+    typed = nan_to_null(clean.parse_timestamps(named.filter(ok), times))
     quarantine = named.filter(~ok)
     return typed, quarantine
 
@@ -401,6 +406,13 @@ def green_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                LOOKUP_TABLE: green_lookup(spark, data_dir)}, root)
 
 
+VALID_TIMES_CONDITION = r"""
+      regexp_full_match(lpep_pickup_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+  AND try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  AND (lpep_dropoff_datetime IS NULL OR (regexp_full_match(lpep_dropoff_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+       AND try_strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+"""
+
 GREEN_RAW_INGEST_SQL = r"""
 SELECT vendor,
        try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
@@ -409,11 +421,7 @@ SELECT vendor,
        passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
        improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge
 FROM green_trips
-WHERE regexp_full_match(lpep_pickup_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-  AND try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-  AND (lpep_dropoff_datetime IS NULL OR (regexp_full_match(lpep_dropoff_datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-       AND try_strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL))
-"""
+WHERE """ + VALID_TIMES_CONDITION + "\n"
 
 GREEN_LOCATION_DIMENSION_SQL = """
 WITH l AS (

@@ -11,17 +11,46 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripforge.functions.columns import col, nan_to_null
 from tripforge.sources.tables import ZONE_COORDINATES
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header row and quoted commas; types come from ``schema`` (or
-    are inferred when none is given)."""
-    reader = spark.read.option("header", True).option("escape", '"').option("quote", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+# How CSV files are written and read: quotes inside text are doubled, spaces and line breaks stay as they are.
+_CSV = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Stands for null while a file is read, where null is an empty field and empty text is ``""``.
+_CSV_NULL = "\\N"
+# Starts text that no CSV reader keeps as it is, followed by its UTF-8 bytes in base64.
+_CSV_CODED = _CSV_NULL + ":"
+
+# Rows of one exported file.  A file with line breaks in its text is read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True,
+             by_position: bool = False) -> DataFrame:
+    """CSV with a header row, which has to name the columns of ``schema`` unless
+    they are taken ``by_position``; types are inferred when no schema is given.
+
+    An empty field is null and ``""`` is empty text.  What :func:`csv_sink`
+    wrote comes back unchanged.  ``multi_line=False`` lets Spark split very
+    large files whose text holds no line breaks."""
+    reader = spark.read.options(**_CSV, multiLine=multi_line, nullValue=_CSV_NULL, mode="FAILFAST")
+    if schema is None:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(schema).option("enforceSchema", by_position)
+    df = reader.csv(path)
+    return df.withColumns({
+        c: F.when(col(c).startswith(_CSV_CODED), F.decode(F.unbase64(F.substr(col(c), F.lit(len(_CSV_CODED) + 1))), "UTF-8")).otherwise(col(c))
+        for c in _text_columns(df.schema)})
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -32,12 +61,29 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
 def dimension_scan(spark: SparkSession, path: str, schema: T.StructType = ZONE_COORDINATES) -> DataFrame:
     """A keyed CSV whose first header cell is blank: columns are taken by
     position from ``schema``, and empty coordinates read as null."""
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
+    return csv_scan(spark, path, schema, by_position=True)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header row."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite a CSV folder with a header row, losing nothing but NaN, which
+    becomes null.
+
+    Text is written as it is, with quotes where CSV needs them.  The one
+    exception is text with a NUL character or a leading ``\\N``, which readers
+    drop or take for null: it is written as ``\\N:`` and its bytes in base64."""
+    df = nan_to_null(df)
+    coded = {c: F.when(col(c).contains("\x00") | (col(c) == _CSV_NULL) | col(c).startswith(_CSV_CODED),
+                       F.concat(F.lit(_CSV_CODED), F.base64(F.encode(col(c), "UTF-8")))).otherwise(col(c))
+             for c in _text_columns(df.schema)}
+    # A line that holds nothing at all would be skipped by readers.
+    null = {"nullValue": _CSV_NULL} if len(df.columns) == 1 else {}
+    (df.withColumns(coded).write.mode("overwrite").options(**_CSV, **null, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+                                                           maxRecordsPerFile=CSV_FILE_ROWS).csv(path))
+
+
+def dimension_sink(df: DataFrame, path: str) -> None:
+    """Overwrite a keyed CSV: the first column is the key, and its header cell is blank."""
+    csv_sink(df.withColumnRenamed(df.columns[0], " "), path)
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> None:
