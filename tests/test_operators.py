@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -242,3 +243,23 @@ def test_head_tail_and_extreme_group(spark):
     groups = spark.createDataFrame([("x", 5), ("a", 5), ("b", 1)], "g string, n int")
     assert ranking.extreme_group(groups, "n", True, ["g"]).first()["g"] == "a"
     assert ranking.extreme_group(groups, "n", False, ["g"]).first()["g"] == "b"
+
+
+def test_quantiles_count_each_value_first(spark):
+    import numpy as np
+    from tripforge.operators import quantiles
+    rng = np.random.default_rng(4)
+    rows = [(int(z), float(v)) for z, v in zip(rng.integers(0, 3, 500), rng.integers(-40, 60, 500) / 4)] + [(0, None), (7, None)]
+    df = spark.createDataFrame(rows, "zone int, `a b` double").withColumn("none", F.lit(None).cast("double"))
+    probabilities = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    found = quantiles.fit_quantiles(df, ["a b", "none"], probabilities)
+    assert found["none"] is None
+    assert np.allclose(found["a b"], np.quantile([v for _, v in rows if v is not None], probabilities))
+    by_zone = quantiles.quantiles_by(df, "zone", "a b", probabilities, "n")
+    for r in by_zone.collect():
+        values = [v for z, v in rows if z == r.zone and v is not None]
+        assert r.n == sum(z == r.zone for z, _ in rows)
+        assert r.quantiles is None if not values else np.allclose(r.quantiles, np.quantile(values, probabilities))
+    # The first exchange deals counted values by value, not only by group.
+    plan = by_zone._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(zone#\d+, [^0-9]", plan)

@@ -19,6 +19,9 @@ MODULES = [
     "tripforge.plans.green_job",
     "tripforge.plans.csv_exchange",
     "tripforge.plans.all_trips",
+    "tripforge.plans.yellow_revenue",
+    "tripforge.plans.green_audit",
+    "tripforge.plans.month_answers",
     "tripforge.streaming.yellow_stream",
 ]
 

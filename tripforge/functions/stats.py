@@ -6,13 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quantiles(c: Column, probabilities: list[float]) -> Column:
-    """Exact, linearly interpolated quantiles (the p-quantile at position
-    p*(n-1) of the n sorted non-null values).  The aggregation buffer holds one
-    counter per distinct value, so it stays small for amounts and distances."""
-    return F.percentile(c, [float(p) for p in probabilities])
-
-
 def skewness_corrected(c: Column) -> Column:
     """Bias-corrected sample skewness g*sqrt(n(n-1))/(n-2); null under three
     values and 0 for a constant column."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col
-from tripforge.functions.stats import quantiles
+from tripforge.operators.quantiles import fit_quantiles
 
 
 def left_closed_bin(v: Column, lo: float, hi: float, k: int) -> Column:
@@ -121,12 +121,11 @@ def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
 def histogram_auto(df: DataFrame, column: str, count_name: str = "count") -> DataFrame:
     """Histogram with an automatically chosen bin width."""
     x = col(column)
-    row = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                 quantiles(x, [0.25, 0.75]).alias("q")).first()
+    row = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     if not row["n"]:
         return _no_bins(df.sparkSession, count_name)
     lo, hi = float(row["lo"]), float(row["hi"])
-    k = auto_bin_count(row["n"], lo, hi, float(row["q"][0]), float(row["q"][1]))
+    k = auto_bin_count(row["n"], lo, hi, *fit_quantiles(df, [column], [0.25, 0.75])[column])
     return _counts_on_bins(df, column, lo, hi, k, count_name)
 
 
@@ -189,16 +188,16 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 def box_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers (the extreme values inside the 1.5*IQR fences) and
     the count of values strictly outside, per column: two scans in total."""
-    qrow = df.agg(*[quantiles(col(c), [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(columns)]).first()
+    quartiles = fit_quantiles(df, columns, [0.25, 0.5, 0.75])
     aggs, meta = [], []
     for i, c in enumerate(columns):
-        q = qrow[f"q{i}"]
+        q = quartiles[c]
         if q is None:
             meta.append((c, None, None, None, None, None))
             aggs += [F.lit(None).cast("double").alias(f"lo{i}"), F.lit(None).cast("double").alias(f"hi{i}"),
                      F.lit(0).cast("long").alias(f"out{i}")]
             continue
-        q1, med, q3 = (float(v) for v in q)
+        q1, med, q3 = q
         lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         x = col(c)
         meta.append((c, q1, med, q3, lo_f, hi_f))

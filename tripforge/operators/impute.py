@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripforge.functions.columns import col
+from tripforge.operators.quantiles import fit_quantiles
 
 NULL_TEXT = "null/nan"
 
@@ -34,7 +35,8 @@ def fit_statistic(df: DataFrame, column: str, method: str = "mean", where: Colum
     if method == "mean":
         expr = F.avg(c)
     elif method == "median":
-        expr = F.percentile(c, 0.5)
+        found = fit_quantiles(df.select(c.alias("x")), ["x"], [0.5])["x"]
+        return found[0] if found else None
     elif method == "mode":
         expr = F.mode(c, True)
     else:

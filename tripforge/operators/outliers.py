@@ -1,9 +1,8 @@
 """Interquartile and threshold outlier handling.
 
-Each repair is fitted with at most two global aggregates (quartiles, then the
-mean of the inliers) whose scalars come back as literals; the apply step is a
-plain projection.  Quartiles are exact and interpolated; their buffer holds
-one counter per distinct value, which stays small for money and distances.
+Each repair is fitted in two passes (exact quartiles, then the mean of the
+inliers) whose scalars come back as literals; the apply step is a plain
+projection.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions.columns import col
-from tripforge.functions.stats import quantiles
+from tripforge.operators.quantiles import fit_quantiles
 
 
 @dataclass(frozen=True)
@@ -38,12 +37,7 @@ class Fences:
 
 def fit_fences(df: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
     """Interpolated first and third quartiles of several columns in one pass."""
-    row = df.agg(*[quantiles(col(c), [0.25, 0.75]).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        q = row[c]
-        out[c] = Fences(None, None) if q is None else Fences(float(q[0]), float(q[1]))
-    return out
+    return {c: Fences(*(q or (None, None))) for c, q in fit_quantiles(df, columns, [0.25, 0.75]).items()}
 
 
 def _outside(c, fences: Fences):
@@ -86,19 +80,6 @@ def impute_outliers_iqr(df: DataFrame, column: str, total: str | None = None) ->
     return apply_outlier_mean(df, column, fences[column], means[column], total)
 
 
-def impute_outliers_iqr_many(df: DataFrame, specs: Sequence[tuple[str, str | None]]) -> DataFrame:
-    """Several interquartile repairs, in order, fitted together.
-
-    Valid because each repair rewrites only its own column and the total,
-    neither of which another repair's statistics read; two passes fit them all.
-    """
-    fences = fit_fences(df, [c for c, _ in specs])
-    means = fit_inlier_means(df, fences)
-    for c, total in specs:
-        df = apply_outlier_mean(df, c, fences[c], means[c], total)
-    return df
-
-
 def fit_threshold_mean(df: DataFrame, column: str, threshold: float = 10.0) -> float | None:
     c = col(column)
     return df.agg(F.avg(F.when((c > 0) & (c < F.lit(threshold)), c)).alias("m")).first()["m"]

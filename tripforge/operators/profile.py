@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripforge.functions.columns import col, is_missing, is_null_or_nan
-from tripforge.functions.stats import quantiles, skewness_corrected, total_mismatch
+from tripforge.functions.stats import skewness_corrected, total_mismatch
+from tripforge.operators.quantiles import fit_quantiles
 
 # Sketch size for approximate distinct counts: 2^14 registers, about 0.8% error.
 HLL_LG_K = 14
@@ -95,15 +96,12 @@ def approx_distinct_profile(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
 
 def profile_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column."""
-    aggs = []
+    aggs, quartiles = [], fit_quantiles(df, columns, [0.25, 0.5, 0.75])
     for i, c in enumerate(columns):
         x = col(c)
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"), quantiles(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"max{i}"),
-        ]
-    row = df.agg(*aggs)
-    row = row.select("*", *[F.col(f"q{i}")[j].alias(f"q{i}_{j}") for i in range(len(columns)) for j in range(3)])
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    row = df.agg(*aggs).withColumns({f"q{i}_{j}": F.lit(q) for i, c in enumerate(columns) for j, q in enumerate(quartiles[c] or [None] * 3)})
     specs = [(c, [f"n{i}", f"mean{i}", f"std{i}", f"min{i}", f"q{i}_0", f"q{i}_1", f"q{i}_2", f"max{i}"])
              for i, c in enumerate(columns)]
     schema = [("column_name", "string"), ("count", "long"), ("mean", "double"), ("std", "double"),
@@ -113,13 +111,9 @@ def profile_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Interpolated quantiles per column and probability, one scan."""
-    row = df.agg(*[quantiles(col(c), list(probabilities)).alias(f"q{i}") for i, c in enumerate(columns)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("probability"),
-                 F.col(f"q{i}")[j].cast("double").alias("value"))
-        for i, c in enumerate(columns) for j, p in enumerate(probabilities)
-    ]
-    return row.select(F.inline(F.array(*structs)))
+    found = fit_quantiles(df, columns, probabilities)
+    rows = [(c, float(p), q) for c in columns for p, q in zip(probabilities, found[c] or [None] * len(probabilities))]
+    return df.sparkSession.createDataFrame(rows, "column_name string, probability double, value double")
 
 
 def skewness_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -353,26 +353,28 @@ def green_pre_encoding_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_stage(spark, _raw(spark, data_dir), paths, GreenJobConfig())
 
 
-def green_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean, encoded month, stored with its lookup and loaded into the
-    warehouse; returns the stored trips."""
-    paths = StagePaths(job_dir(spark, "green_clean_job"))
-    config = GreenJobConfig()
+def clean_month(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Clean, geocode, encode and load the month under ``root``; returns the loaded
+    trips and their lookup table."""
+    paths, config = StagePaths(root), GreenJobConfig()
     pre = clean_stage(spark, _raw(spark, data_dir), paths, config)
     coords = geocode_stage(spark, pre, gazetteer(spark, data_dir), paths, zone_coordinates(spark, data_dir))
     integrate_stage(spark, pre, coords, paths, config).collect()
-    return spark.read.parquet(paths.clean)
+    return spark.read.parquet(paths.clean), spark.read.parquet(paths.lookup)
+
+
+def green_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean, encoded month as loaded into the warehouse."""
+    return clean_month(spark, data_dir, job_dir(spark, "green_clean_job"))[0]
 
 
 def green_clean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup table that the cleaning job stores beside its trips: one row
-    per imputation, replacement and location code."""
+    """The lookup table of the cleaning job: one row per imputation, replacement
+    and location code.  Neither needs the coordinates of the places."""
     paths = StagePaths(job_dir(spark, "green_clean_lookup"))
-    config = GreenJobConfig()
-    pre = clean_stage(spark, _raw(spark, data_dir), paths, config)
-    coords = geocode_stage(spark, pre, gazetteer(spark, data_dir), paths, zone_coordinates(spark, data_dir))
-    integrate_stage(spark, pre, coords, paths, config).collect()
-    return spark.read.parquet(paths.lookup)
+    pre = clean_stage(spark, _raw(spark, data_dir), paths, GreenJobConfig())
+    logged = [tuple(r) for r in spark.read.parquet(paths.pre_lookup).collect()]
+    return encode.lookup_frame(spark, logged, encode.label_vocabulary(pre, LABEL_COLUMNS))
 
 
 def staged_green_run(spark: SparkSession, data_dir: str) -> DataFrame:

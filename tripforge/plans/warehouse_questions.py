@@ -5,12 +5,16 @@ code names different places as pickup and as dropoff); categorical values
 are recovered from their one-hot flags.  Lookup slices are bounded by the
 number of zones, so they are joined with a size-checked broadcast and the
 trips are never shuffled for a decode.
+
+The questions themselves take any table of clean trips with its lookup, whether
+its times are text, as in the loaded warehouse, or typed, as the job stores them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripforge.functions.columns import col
 from tripforge.functions.dates import is_weekend, parse_timestamp_text, seconds_of_day
@@ -53,10 +57,19 @@ def decode_both(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return out.drop("__pickup_location_name_code", "__dropoff_location_name_code")
 
 
+def _time(trips: DataFrame, name: str) -> Column:
+    """A time column as a timestamp."""
+    return parse_timestamp_text(col(name)) if trips.schema[name].dataType == T.StringType() else col(name)
+
+
+def longest(trips: DataFrame, lookup: DataFrame, ties: list[str]) -> DataFrame:
+    """The 20 longest trips with every column and both location names; ``ties`` settle equal distances."""
+    return ranking.top_k(decode_both(trips, lookup), 20, [col("trip_distance").desc(), *(col(c).asc_nulls_first() for c in ties)])
+
+
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 longest trips with every column and both location names."""
-    trips = decode_both(green_warehouse(spark, data_dir), green_lookup(spark, data_dir))
-    return ranking.top_k(trips, 20, [col("trip_distance").desc(), col("index").asc()])
+    """The 20 longest trips of the warehouse."""
+    return longest(green_warehouse(spark, data_dir), green_lookup(spark, data_dir), ["index"])
 
 
 _DECODE_JOINS = """
@@ -88,15 +101,19 @@ def payment_label(flags=PAYMENT_FLAGS, default=PAYMENT_DEFAULT) -> Column:
     return encode.decode_one_hot(flags, default)
 
 
-def fare_by_decoded_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_fare_by_payment(trips: DataFrame) -> DataFrame:
     """Mean fare per payment type recovered from the one-hot flags."""
     labels = [("payment_type_credit_card", "Credit Card"), ("payment_type_dispute", "Dispute"),
               ("payment_type_no_charge", "No Charge")]
-    trips = green_warehouse(spark, data_dir)
     return trips.groupBy(payment_label(labels, "Cash").alias("payment_type")).agg(
         F.avg("fare_amount").alias("average_fare"))
 
 
+def fare_by_decoded_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per payment type of the warehouse trips."""
+    return mean_fare_by_payment(green_warehouse(spark, data_dir))
+
+
 FARE_BY_DECODED_PAYMENT_SQL = """
 SELECT CASE WHEN payment_type_credit_card = 1 THEN 'Credit Card' WHEN payment_type_dispute = 1 THEN 'Dispute'
             WHEN payment_type_no_charge = 1 THEN 'No Charge' ELSE 'Cash' END AS payment_type,
@@ -117,22 +134,27 @@ FROM green_lookup WHERE column_name = 'pickup_location' AND TRY_CAST(new_value A
 """
 
 
-def _tip_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes = encode.lookup_view(green_lookup(spark, data_dir), "pickup_location", with_city=True).select(
+def tip_by_borough(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Mean tip per pickup borough."""
+    codes = encode.lookup_view(lookup, "pickup_location", with_city=True).select(
         F.col("encoded_value").alias("__code"), "city_name")
-    trips = green_warehouse(spark, data_dir).select("pickup_location", "tip_amount")
-    joined = join_dimension(trips, codes, col("pickup_location") == F.col("__code"), "inner")
+    joined = join_dimension(trips.select("pickup_location", "tip_amount"), codes, col("pickup_location") == F.col("__code"), "inner")
     return joined.groupBy("city_name").agg(F.avg("tip_amount").alias("average_tip"))
 
 
+def extreme_tipping_borough(trips: DataFrame, lookup: DataFrame, highest: bool) -> DataFrame:
+    """The pickup borough with the highest or lowest mean tip (ties: smaller name)."""
+    return ranking.extreme_group(tip_by_borough(trips, lookup), "average_tip", highest, ["city_name"])
+
+
 def top_tipping_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup borough with the highest mean tip (ties: smaller name)."""
-    return ranking.extreme_group(_tip_by_borough(spark, data_dir), "average_tip", True, ["city_name"])
+    return extreme_tipping_borough(green_warehouse(spark, data_dir), green_lookup(spark, data_dir), True)
 
 
 def bottom_tipping_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup borough with the lowest mean tip (ties: smaller name)."""
-    return ranking.extreme_group(_tip_by_borough(spark, data_dir), "average_tip", False, ["city_name"])
+    return extreme_tipping_borough(green_warehouse(spark, data_dir), green_lookup(spark, data_dir), False)
 
 
 _TIP_BY_BOROUGH = """
@@ -146,17 +168,21 @@ TOP_TIPPING_BOROUGH_SQL = f"{_TIP_BY_BOROUGH} ORDER BY average_tip DESC, city_na
 BOTTOM_TIPPING_BOROUGH_SQL = f"{_TIP_BY_BOROUGH} ORDER BY average_tip ASC, city_name LIMIT 1"
 
 
-def top_weekend_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_destination(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """The dropoff location most often reached on a weekend (by dropoff day)."""
-    codes = encode.lookup_view(green_lookup(spark, data_dir), "dropoff_location").select(
+    codes = encode.lookup_view(lookup, "dropoff_location").select(
         F.col("encoded_value").alias("__code"), F.col("original_value").alias("location"))
-    trips = green_warehouse(spark, data_dir).select("dropoff_location", "dropoff_datetime")
-    weekend = trips.filter(is_weekend(parse_timestamp_text(col("dropoff_datetime"))))
+    weekend = trips.filter(is_weekend(_time(trips, "dropoff_datetime"))).select("dropoff_location")
     joined = join_dimension(weekend, codes, col("dropoff_location") == F.col("__code"), "inner")
     counts = joined.groupBy("location").agg(F.count(F.lit(1)).alias("trip_count"))
     return ranking.extreme_group(counts, "trip_count", True, ["location"])
 
 
+def top_weekend_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location where most weekend trips of the warehouse end."""
+    return weekend_destination(green_warehouse(spark, data_dir), green_lookup(spark, data_dir))
+
+
 TOP_WEEKEND_DESTINATION_SQL = """
 SELECT l.original_value AS location, count(*) AS trip_count
 FROM green_warehouse w
@@ -166,10 +192,10 @@ GROUP BY 1 ORDER BY trip_count DESC, location LIMIT 1
 """
 
 
-def longer_trip_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_with_longer_trips(trips: DataFrame) -> DataFrame:
     """Street-hail or dispatch: which has the longer mean distance, and that mean."""
     flag, d = col("trip_type_street_hail"), col("trip_distance")
-    means = green_warehouse(spark, data_dir).agg(
+    means = trips.agg(
         F.avg(F.when(flag == 1, d)).alias("s"), F.avg(F.when(flag == 0, d)).alias("d"))
     return means.select(
         F.when(F.col("s") > F.col("d"), F.lit("Street-hail")).otherwise(F.lit("Dispatch"))
@@ -178,6 +204,11 @@ def longer_trip_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def longer_trip_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip type of the warehouse trips with the longer mean distance."""
+    return type_with_longer_trips(green_warehouse(spark, data_dir))
+
+
 LONGER_TRIP_TYPE_SQL = """
 WITH m AS (
   SELECT avg(trip_distance) FILTER (WHERE trip_type_street_hail = 1) AS s,
@@ -190,17 +221,20 @@ FROM m
 """
 
 
-def rush_hour_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_rush_hour_fare(trips: DataFrame) -> DataFrame:
     """Mean fare of trips picked up in [16:00, 18:00) and dropped off in
     [16:00, 18:00:00] by clock time alone."""
-    trips = green_warehouse(spark, data_dir)
-    pu = seconds_of_day(parse_timestamp_text(col("pickup_datetime")))
-    do = seconds_of_day(parse_timestamp_text(col("dropoff_datetime")))
+    pu, do = (seconds_of_day(_time(trips, c)) for c in ("pickup_datetime", "dropoff_datetime"))
     start, end = 16 * 3600, 18 * 3600
     kept = trips.filter((pu >= start) & (pu < end) & (do >= start) & (do <= end))
     return kept.agg(F.avg("fare_amount").alias("average_fare"))
 
 
+def rush_hour_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare of the warehouse trips within the rush hours."""
+    return mean_rush_hour_fare(green_warehouse(spark, data_dir))
+
+
 RUSH_HOUR_FARE_SQL = """
 WITH t AS (
   SELECT fare_amount,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tripforge.functions.columns import borough, col
 from tripforge.functions.dates import day_of_week_monday1, is_weekend, parse_timestamp_text
-from tripforge.functions.stats import quantiles
 from tripforge.operators import binning, dedup, enrich, features, profile, ranking
+from tripforge.operators.quantiles import quantiles_by
 from tripforge.plans.yellow_trips import (BUSINESS_KEY, DEDUPLICATED_TRIPS_SQL, PREPARED_TRIPS_SQL,
                                           deduplicated_trips, prepared_trip_keys, prepared_trips)
 from tripforge.sources.tables import YELLOW_RAW, gazetteer, green_trips, yellow_trips
@@ -265,16 +265,10 @@ SELECT * FROM yellow_trips ORDER BY tpep_pickup_datetime DESC, {', '.join(c + '
 
 
 def zone_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact fare quartiles per pickup zone.
-
-    The exact quantile keeps one counter per distinct fare per zone and
-    merges counters map-side, so even a zone holding a tenth of all trips
-    shuffles only its distinct fares."""
-    q = quantiles(F.col("fare_amount"), [0.25, 0.5, 0.75])
-    return yellow_trips(spark, data_dir).groupBy("pu_location").agg(
-        F.count(F.lit(1)).alias("trip_count"), q.alias("q")
-    ).select("pu_location", "trip_count", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-             F.col("q")[2].alias("q3"))
+    """Exact fare quartiles per pickup zone; even a zone with a tenth of all
+    trips brings only its distinct fares together."""
+    found = quantiles_by(yellow_trips(spark, data_dir), "pu_location", "fare_amount", [0.25, 0.5, 0.75], "trip_count")
+    return found.select("pu_location", "trip_count", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])))
 
 
 ZONE_FARE_QUARTILES_SQL = """
