@@ -164,7 +164,7 @@ def test_every_language_has_a_model_and_limits_of_its_own(spark):
 
 
 def test_perplexity_is_that_of_a_kneser_ney_model(spark, monkeypatch):
-    """Against the textbook formulas, whose probabilities add up to 1 after every word."""
+    """Against the textbook formulas, whose probabilities add up to 1 after every context; a model in one shard or in many is the same."""
     from collections import Counter
     from math import exp, log
 
@@ -174,27 +174,39 @@ def test_perplexity_is_that_of_a_kneser_ney_model(spark, monkeypatch):
         found = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
         return [0] + [min(max(cut, 0.1), most) for cut, most in zip(found, (0.95, 1.9, 2.9))]
 
-    texts = [prose(i, 90) for i in range(12)]
-    pairs = Counter(p for t in texts for p in zip(["^", *t.split()], [*t.split(), "^"]))
-    kinds, cut = Counter(w for _, w in pairs), cuts(pairs.values())
-    low, total = cuts(kinds.values()), len(pairs)
-    rest = sum(low[min(k, 3)] for k in kinds.values()) / total / (len(kinds) + 1)
-
-    def chance(before, word):
-        below = (kinds[word] - low[min(kinds[word], 3)]) / total + rest
-        after = {p: n for p, n in pairs.items() if p[0] == before}
-        if not after:
+    def grams(text, size):
+        text = "\n" * (size - 1) + text
+        return [text[i: i + size] for i in range(len(text) - size + 1)]
+
+    order, texts = language_model.ORDER, [prose(i, 90) for i in range(12)]
+    levels = {order: Counter(g for t in texts for g in grams(t, order))}
+    for size in range(order - 1, 0, -1):
+        levels[size] = Counter(g[1:] for g in levels[size + 1])
+    cut = {size: cuts(level.values()) for size, level in levels.items()}
+    after = {}
+    for size, level in levels.items():
+        for g, n in level.items():
+            after.setdefault((size, g[:-1]), []).append(n)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        size, below = len(gram), chance(gram[1:])
+        counts = after.get((size, gram[:-1]))
+        if not counts:
             return below
-        n = pairs[before, word]
-        return (n - cut[min(n, 3)] + sum(cut[min(k, 3)] for k in after.values()) * below) / sum(after.values())
+        n = levels[size][gram]
+        return (n - cut[size][min(n, 3)] + sum(cut[size][min(k, 3)] for k in counts) * below) / sum(counts)
 
-    assert all(abs(sum(chance(w, v) for v in [*kinds, "unknown"]) - 1) < 1e-9 for w in ["^", *texts[0].split()[:9]])
+    assert all(abs(sum(chance(context + c) for c in [*levels[1], "?"]) - 1) < 1e-9 for context in ["\n\n\n\n", "kalo", "zzzz", "a lo"])
     monkeypatch.setattr(language_model, "STEADY", 0)
-    new = prose(77, 50) + " unknown " + texts[3]
+    new = prose(77, 50) + " Ünknown 😀 " + texts[3]
     docs = spark.createDataFrame([*((i, t, "en") for i, t in enumerate(texts)), (50, new, "en")], "id long, text string, lang string")
-    got = language_model.rate_documents(docs, docs.where("id < 50").select("id")).where("id = 50").first().perplexity
-    places = list(zip(["^", *new.split()], [*new.split(), "^"]))
-    assert abs(got / exp(-sum(log(chance(*p)) for p in places) / len(places)) - 1) < 1e-3
+    expected = exp(-sum(log(chance(g)) for g in grams(new, order)) / len(new))
+    for entries in (language_model.SHARD_ENTRIES, 500):
+        monkeypatch.setattr(language_model, "SHARD_ENTRIES", entries)
+        got = language_model.rate_documents(docs, docs.where("id < 50").select("id")).where("id = 50").first().perplexity
+        assert abs(got / expected - 1) < 1e-4
 
 
 def test_personal_data_by_pattern_and_context(spark):

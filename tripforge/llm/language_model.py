@@ -1,23 +1,27 @@
-"""Keep documents that a Kneser-Ney model of words and word pairs finds likely.
-
-The model learns from trusted texts, one language at a time, and has no fixed
-vocabulary: its counts are tables keyed by n-gram, however many there are.
-Scores add up.  An n-gram's *value* is what its being known adds to the log
-probability of a text, so a document's log probability is the sum over its
-n-grams, and one join with the values gives it.  n-grams that make up a fixed
-share of the trusted text are few; they are sent to every task and leave the
-join, so no key in it is very frequent.
-
-A trusted document is rated as if n-grams that it alone holds were unknown.
-A quantile of these ratings in each language is the limit.  Ordinary words said
-over and over are likely to any such model, so a text's *variety*, the part of
-its word pairs that are different, has a limit of the same kind.
+"""Keep documents that a Kneser-Ney model of trusted text finds likely.
+
+The model is an interpolated, modified Kneser-Ney model of character n-grams, one
+for each language.  It has no fixed vocabulary: its counts are tables keyed by
+n-gram that grow with the trusted text, and every probability comes from joins of
+these tables.  As texts share most of their n-grams, the tables stay far smaller
+than the texts.
+
+For scoring, the finished tables are dealt into shards by the character before
+the predicted one, which all entries for a place in a text have in common.  Each
+shard is small enough to go to every task, so documents are joined with it where
+they lie, and only one sum a document and shard is shuffled.
+
+A trusted document is rated as if n-grams that it alone holds were unknown.  A
+quantile of these ratings in each language is the limit.  Ordinary words said over
+and over are likely to any such model, so a text's *variety*, the part of its word
+pairs that are different, has a limit of the same kind.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +32,22 @@ from tripforge.llm.scratch import Scratch
 from tripforge.llm.text_bytes import IS_SPACE, SubstringHash, byte_view, mix, slices
 from tripforge.operators.joins import join_dimension
 
-#: A text counts as if it went on for so many words of average likelihood.
-STEADY = 10
+#: Characters of the longest n-grams.
+ORDER = 5
+#: A text counts as if it went on for so many characters of average likelihood.
+STEADY = 60
 QUANTILE, MARGIN = 0.99, 1.1
-#: An n-gram with more than one in so many of all places goes to every task, so at most twice as many do.
-COMMON = 50_000
-#: A bitmap of so many 64-bit words tells most n-grams that are not in the model; they add nothing and skip the join.
-BITMAP = 1 << 20
-#: Values are summed as whole numbers of this fraction, so their order does not matter.
+#: Entries of the model that go to every task at once; a larger model takes several passes over the documents.
+SHARD_ENTRIES = 4_000_000
+#: Places of a text that are looked up at once.
+PLACES = 1 << 22
+#: Sums of log probabilities are whole numbers of this fraction, so their order does not matter.
 UNIT = 1 << 20
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: What an entry says: the chance of an n-gram's last character, or how much a context leaves to shorter ones.
+_CHANCE, _REST = 0, 1
+
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the number of words before it (with the total last).
@@ -59,70 +69,65 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each place's text, word and word before, as hashes that differ by language, and a key of each text.
+def _salts(batch: pa.RecordBatch) -> np.ndarray:
+    """A number for the language of each row."""
+    return mix(np.array([zlib.crc32(lang.encode()) + 1 for lang in batch.column("lang").to_pylist()], dtype=np.uint64))
 
-    A mark stands before the first word and after the last one.
-    """
-    data, offsets = byte_view(batch.column("text"))
-    starts, ends, bounds = _tokens(data, offsets)
-    salt = mix(np.array([zlib.crc32(lang.encode()) + 1 for lang in batch.column("lang").to_pylist()], dtype=np.uint64))
-    counts, hashes = np.diff(bounds), SubstringHash(data)
-    words = mix(hashes(starts, ends) ^ np.repeat(salt, counts))
-    some = np.flatnonzero(counts)
-    words = np.insert(words, bounds[1:][some], mix(salt[some]))
-    owner = np.repeat(np.arange(len(counts)), counts + (counts > 0))
-    before = np.concatenate((words[-1:], words[:-1]))
-    before[np.searchsorted(owner, some)] = mix(salt[some])
-    keys = mix(hashes(offsets[:-1], offsets[1:]) ^ salt) & ~np.uint64(1)
-    return owner, words, before, keys | np.array(batch.column("known").to_pylist(), dtype=np.uint64)
 
+def _characters(texts: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts, and where each text starts; ``padding`` line breaks stand before each."""
+    data, offsets = byte_view(texts)
+    starts = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
+    points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    # Code 0 cannot stand inside fixed-width strings; it counts as a space.
+    points = np.insert(np.where(points == 0, 32, points), np.repeat(starts[:-1], padding), 10)
+    return points.astype(np.uint32), starts + padding * np.arange(len(starts))
 
-def _grouped(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each different n-gram of each text, and how often it is there."""
-    order = np.lexsort((grams, owner))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (np.diff(owner[order]) != 0) | (grams[order][1:] != grams[order][:-1])
-    first = np.flatnonzero(new)
-    return order[first], np.diff(np.append(first, len(order)))
 
+def _places(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every character that is no padding, and its text."""
+    owner = np.repeat(np.arange(len(starts) - 1), np.maximum(np.diff(starts) - ORDER + 1, 0))
+    return np.arange(len(owner)) + (ORDER - 1) * (owner + 1), owner
 
-def _joint(words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return words ^ (before << np.uint64(1) | before >> np.uint64(63))
 
+def _hash(points: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` characters up to each end."""
+    total = np.full(len(ends), length + 1, np.uint64)
+    for back in range(length - 1, -1, -1):
+        total = total * _STEP + points[ends - back]
+    return total
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        owner, words, before, keys = _pairs(batch)
-        at, n = _grouped(owner, _joint(words, before))
-        holder = (keys[owner[at]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(owner[at])), pa.array(before[at].view(np.int64)),
-                                          pa.array(words[at].view(np.int64)), pa.array(n), pa.array(holder)], ["lang", "before", "word", "n", "holder"])
 
+def _key(hashes: np.ndarray, salts: np.ndarray, kind: int) -> np.ndarray:
+    return mix(hashes ^ salts ^ np.uint64(kind << 63)) | np.uint64(1)
 
-def _look_up(common, profile: bool):
-    """Each text's key, words, variety and sum of common values; or its n-grams that are not common."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values, held = common.value
-        for batch in slices(batches, "text"):
-            owner, words, before, keys = _pairs(batch)
-            total, rows, places = np.zeros(len(batch), np.int64), [], np.bincount(owner, minlength=len(batch))
-            for grams in (words, _joint(words, before)):
-                at, n = _grouped(owner, grams)
-                of, grams = owner[at], grams[at].view(np.int64)
-                place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                hit = known[place] == grams
-                np.add.at(total, of[hit], values[place[hit]] * n[hit])
-                if not profile:
-                    bits = held[(keys[of] & np.uint64(1)).astype(np.int64), grams & (BITMAP - 1)]
-                    rest = ~hit & (bits >> (grams.view(np.uint64) >> np.uint64(58)) & np.uint64(1) == 1)
-                    rows.append((keys[of[rest]].view(np.int64), grams[rest], n[rest]))
-            if profile:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(keys.view(np.int64)), pa.array(places), pa.array(total),
-                                                  pa.array(np.bincount(of, minlength=len(batch)) / np.maximum(places, 1))], ["id", "lang", "key", "words", "common", "variety"])
-            else:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["key", "gram", "n"])
-    return run
+
+def _shard(before: np.ndarray, salts: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of places by the character before them."""
+    return mix(before.astype(np.uint64) ^ salts) % np.uint64(shards)
+
+
+def _document_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """A number for each text and language; it is odd for trusted documents."""
+    data, offsets = byte_view(batch.column("text"))
+    keys = mix(SubstringHash(data)(offsets[:-1], offsets[1:]) ^ _salts(batch)) & ~np.uint64(1)
+    return keys | np.array(batch.column("known").to_pylist(), dtype=np.uint64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different longest n-grams of a slice of texts, with the smallest and largest number of a text that has each."""
+    for batch in slices(batches, "text"):
+        points, starts = _characters(batch.column("text"), ORDER - 1)
+        ends, owner = _places(starts)
+        keys = _hash(points, ends, ORDER) ^ _salts(batch)[owner]
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)))
+        holder = (_document_keys(batch) >> np.uint64(32)).astype(np.uint32).view(np.int32)[owner[order]]
+        at = order[first]
+        grams = points[ends[at][:, None] + np.arange(1 - ORDER, 1)].view(f"<U{ORDER}")[:, 0]
+        low, high = (np.minimum.reduceat(holder, first), np.maximum.reduceat(holder, first)) if len(first) else (holder, holder)
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(owner[at])), pa.array(grams.tolist(), pa.string()),
+                                          pa.array(np.diff(np.append(first, len(order)))), pa.array(low), pa.array(high)], ["lang", "gram", "n", "low", "high"])
 
 
 def _discounts(count: str) -> list[Column]:
@@ -137,82 +142,174 @@ def _cut(count: str) -> Column:
     return F.when(F.col(count) == 1, F.col("cut1")).when(F.col(count) == 2, F.col("cut2")).otherwise(F.col("cut3"))
 
 
-def word_model(trusted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The values of all words and word pairs of ``trusted`` (``text``, ``lang``, ``known``), and a row for each language.
+def character_model(trusted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The model of ``trusted`` (``text``, ``lang``, ``known``) as a table of entries.
+
+    An entry has ``lang``, ``gram``, ``kind``, ``value`` and ``lone``, true where
+    one text alone holds it.  A place's log probability is the chance of the
+    longest known n-gram that ends there, plus what each longer context leaves
+    to shorter ones, where the model has that context."""
+    counted = trusted.mapInArrow(_count, "lang string, gram string, n long, low int, high int")
+    level = scratch.keep(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
+    levels = [level]
+    for _ in range(ORDER - 1):
+        # Shorter n-grams count how many different characters stand before them.
+        level = level.groupBy("lang", F.substring("gram", 2, ORDER).alias("gram")).agg(
+            F.count("*").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        levels.append(level)
+    grams = reduce(DataFrame.unionAll, levels).withColumn("size", F.length("gram")).withColumn("context", F.expr("left(gram, size - 1)"))
+    grams = scratch.keep(grams)
+    cuts = scratch.keep(grams.groupBy("lang", "size").agg(*_discounts("n")))
+    grams = join_dimension(grams, cuts, ["lang", "size"], "inner").withColumn("cut", _cut("n"))
+    contexts = scratch.keep(grams.groupBy("lang", "size", "context").agg(
+        F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest"), (F.min("low") == F.max("high")).alias("lone")))
+    shares = scratch.keep(grams.join(contexts.drop("lone"), ["lang", "size", "context"]).select(
+        "lang", "size", "gram", "rest", ((F.col("n") - F.col("cut")) / F.col("all")).alias("share"), (F.col("low") == F.col("high")).alias("lone")))
+
+    # An unseen character is one more than there are.
+    below = shares.where("size = 1").groupBy("lang").agg((1 / (F.count("*") + 1)).alias("chance")).select("lang", F.lit("").alias("gram"), "chance", F.lit(False).alias("lone"))
+    chances = [scratch.keep(below)]
+    for size in range(1, ORDER + 1):
+        shorter = chances[-1].select("lang", F.col("gram").alias("shorter"), F.col("chance").alias("below"))
+        longer = shares.where(F.col("size") == size).withColumn("shorter", F.substring("gram", 2, ORDER)).join(shorter, ["lang", "shorter"])
+        chances.append(scratch.keep(longer.select("lang", "gram", (F.col("share") + F.col("rest") * F.col("below")).alias("chance"), "lone")))
+    return (reduce(DataFrame.unionAll, chances).select("lang", "gram", F.lit(_CHANCE).alias("kind"), F.log("chance").alias("value"), "lone")
+            .unionAll(contexts.select("lang", F.col("context").alias("gram"), F.lit(_REST).alias("kind"), F.log("rest").alias("value"), "lone")))
+
+
+def _entries(shards: int):
+    """Keys and shards of entries; those without a character before the predicted one belong to all shards."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, starts = _characters(batch.column("gram"), 1)
+            sizes, ends, salts = np.diff(starts) - 1, starts[1:] - 1, _salts(batch)
+            kind = batch.column("kind").to_numpy()
+            keys, before = np.zeros(len(batch), np.uint64), ends - (kind == _CHANCE)
+            for size in range(ORDER + 1):
+                for k in (_CHANCE, _REST):
+                    here = (sizes == size) & (kind == k)
+                    keys[here] = _key(_hash(points, ends[here], size), salts[here], k)
+            shard = _shard(points[before], salts, shards).astype(np.int32)
+            shard[sizes < np.where(kind == _CHANCE, 2, 1)] = -1
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(keys.view(np.int64)), batch.column("value"), batch.column("lone")], ["shard", "key", "value", "lone"])
+    return run
 
-    Values have ``gram``, ``value``, ``n`` and ``lone``, true where one text
-    alone holds the n-gram.  Languages have ``lang`` and ``unseen``, the log
-    probability of a word that is not in the model, where no context is known.
-    """
-    pairs = trusted.mapInArrow(_count, "lang string, before long, word long, n long, holder int")
-    pairs = scratch.keep(pairs.groupBy("lang", "before", "word").agg(F.sum("n").alias("n"), F.min("holder").alias("low"), F.max("holder").alias("high")))
-    cut_pairs = join_dimension(pairs, scratch.keep(pairs.groupBy("lang").agg(*_discounts("n"))), "lang", "inner").withColumn("cut", _cut("n"))
-    contexts = cut_pairs.groupBy(F.col("before").alias("word")).agg(F.sum("cut").alias("spread"), F.sum("n").alias("n"))
-    words = scratch.keep(pairs.groupBy("lang", "word").agg(F.count("*").alias("kinds"), F.min("low").alias("low"), F.max("high").alias("high")))
-    sizes = words.groupBy("lang").agg(*_discounts("kinds"), F.sum("kinds").alias("all"), F.count("*").alias("different"),
-                                      *(F.count_if(F.col("kinds") == k).alias(f"n{k}") for k in (1, 2)))
-    mass = F.expr("(cut1 * n1 + cut2 * n2 + cut3 * (different - n1 - n2)) / all")
-    sizes = scratch.keep(sizes.withColumn("rest", mass / (F.col("different") + 1)))
-    chance = (F.col("kinds") - _cut("kinds")) / F.col("all") + F.col("rest")
-    words = join_dimension(words, sizes, "lang", "inner").withColumn("chance", chance).join(contexts, "word")
-    words = scratch.keep(words.select("word", "chance", "spread", "n", (F.col("low") == F.col("high")).alias("lone"),
-                                      F.log(F.col("chance") / F.col("rest") * F.col("spread") / F.col("n")).alias("value")))
-    gain = F.log1p((F.col("n") - F.col("cut")) / (F.col("spread") * F.col("chance")))
-    joint = F.col("word").bitwiseXOR(F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)))
-    valued = (cut_pairs.join(words.select("word", "chance"), "word").join(words.select(F.col("word").alias("before"), "spread"), "before")
-              .select(joint.alias("gram"), gain.alias("value"), "n", (F.col("low") == F.col("high")).alias("lone")))
-    values = valued.union(words.select("word", "value", "n", "lone")).withColumn("value", F.round(F.col("value") * UNIT).cast("long"))
-    return scratch.keep(values), sizes.select("lang", F.log("rest").alias("unseen"))
+
+class _Table:
+    """Values by key, in slots that are three quarters free; a key lies in the first free slot from its own on."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, lone: np.ndarray):
+        self._last = np.uint64((1 << max(len(keys) * 4 - 1, 1).bit_length()) - 1)
+        self._keys, self._values = np.zeros(int(self._last) + 1, np.uint64), np.zeros(int(self._last) + 1, np.float32)
+        self._lone = np.zeros(int(self._last) + 1, bool)
+        slot = keys >> np.uint64(1) & self._last
+        while len(keys):
+            free = self._keys[slot] == 0
+            self._keys[slot[free]] = keys[free]
+            put = self._keys[slot] == keys
+            self._values[slot[put]], self._lone[slot[put]] = values[put], lone[put]
+            keys, values, lone, slot = keys[~put], values[~put], lone[~put], (slot[~put] + np.uint64(1)) & self._last
+
+    def find(self, keys: np.ndarray, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values, 0 where a key is missing, and which keys are there; lone entries are missing to trusted texts."""
+        slot = keys >> np.uint64(1) & self._last
+        held = self._keys[slot]
+        astray = np.flatnonzero((held != keys) & (held != 0))
+        while len(astray):
+            slot[astray] = (slot[astray] + np.uint64(1)) & self._last
+            held[astray] = self._keys[slot[astray]]
+            astray = astray[(held[astray] != keys[astray]) & (held[astray] != 0)]
+        there = (held == keys) & ~(trusted & self._lone[slot])
+        return np.where(there, self._values[slot], 0), there
+
+
+def _rate(table, shard: int, shards: int):
+    """The part of each text's log probability that one shard knows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = table.value
+        for batch in slices(batches, "text"):
+            points, starts = _characters(batch.column("text"), ORDER - 1)
+            salts, keys, total = _salts(batch), _document_keys(batch), np.zeros(len(batch))
+            every, owners = _places(starts)
+            for start in range(0, len(every), PLACES):
+                ends, owner = every[start: start + PLACES], owners[start: start + PLACES]
+                if shards > 1:
+                    mine = _shard(points[ends - 1], salts[owner], shards) == shard
+                    ends, owner = ends[mine], owner[mine]
+                for size in range(ORDER, -1, -1):
+                    trusted = keys[owner] & np.uint64(1) == 1
+                    value, there = model.find(_key(_hash(points, ends, size), salts[owner], _CHANCE), trusted)
+                    total += np.bincount(owner, value, len(batch))
+                    ends, owner, trusted = ends[~there], owner[~there], trusted[~there]
+                    if size:
+                        value, _ = model.find(_key(_hash(points, ends - 1, size - 1), salts[owner], _REST), trusted)
+                        total += np.bincount(owner, value, len(batch))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.rint(total * UNIT).astype(np.int64))], ["key", "part"])
+    return run
+
+
+def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's key, characters and variety."""
+    for batch in slices(batches, "text"):
+        data, offsets = byte_view(batch.column("text"))
+        starts, ends, bounds = _tokens(data, offsets)
+        words = SubstringHash(data)(starts, ends)
+        owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        within = np.flatnonzero(owner[1:] == owner[:-1])
+        pairs, owner = mix(words[within] * _STEP + words[within + 1]), owner[within]
+        order = np.lexsort((pairs, owner))
+        fresh = np.flatnonzero((np.diff(pairs[order], prepend=0) != 0) | (np.diff(owner[order], prepend=-1) != 0))
+        held = np.bincount(owner, minlength=len(batch))
+        variety = (np.bincount(owner[order[fresh]], minlength=len(batch)) + 1) / (held + 1)
+        size = np.diff(np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(_document_keys(batch).view(np.int64)), pa.array(size), pa.array(variety)],
+                                         ["id", "lang", "key", "size", "variety"])
 
 
 def rate_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """Perplexity and decision for each row of ``docs`` (``id``, ``text``, ``lang``; other columns are ignored).
 
     ``trusted`` lists the ``id`` of documents to learn from, all of which are
-    used.  A document is kept when its perplexity per word is at most ``margin``
-    times the ``quantile`` of its language's trusted documents, and its variety
-    not below the same quantile from the other end, divided by ``margin``.  Null and empty texts get the average perplexity and
-    are kept.  Rows without a language are a language of their own.  Languages
-    without trusted text cannot be judged: their documents are kept, with null
+    used.  A document is kept when its perplexity per character is at most
+    ``margin`` times the ``quantile`` of its language's trusted documents, and
+    its variety not below the same quantile from the other end, divided by
+    ``margin``.  Null and empty texts get the average perplexity and are kept.
+    Rows without a language are a language of their own.  Languages without
+    trusted text cannot be judged: their documents are kept, with null
     perplexities.  Returns ``id``, ``model`` (the language), ``perplexity``,
     ``threshold``, ``variety``, ``least`` and ``keep``.
     """
-    scratch = Scratch(docs.sparkSession, "language-model")
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "language-model")
     trusted = trusted.select("id", F.lit(True).alias("known")).where("id is not null").distinct()
-    docs = join_dimension(docs.select("id", F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")), trusted, "id", "left")
-    docs = docs.withColumn("known", F.coalesce("known", F.lit(False)))
-    values, languages = word_model(docs.where("known").select("text", "lang", "known"), scratch)
-
-    places = values.agg(F.sum("n")).first()[0] or 0
-    often = values.where((F.col("n") > places / COMMON) & ~F.col("lone")).select("gram", "value").orderBy("gram").toArrow()
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 58) as int))")
-    marks = values.groupBy(F.col("gram").bitwiseAND(F.lit(BITMAP - 1)).alias("at")).agg(
-        F.bit_or(bit).alias("any"), F.bit_or(F.when(F.col("lone"), F.lit(0).cast("long")).otherwise(bit)).alias("shared")).toArrow()
-    held = np.zeros((2, BITMAP), np.uint64)  # for other documents, and for trusted ones
-    for row, column in enumerate(("any", "shared")):
-        held[row, marks["at"].to_numpy()] = marks[column].to_numpy().view(np.uint64)
-    table = (np.append(often["gram"].to_numpy(), np.int64(2**63 - 1)), np.append(often["value"].to_numpy(), np.int64(0)), held)
-    common = docs.sparkSession.sparkContext.broadcast(table)
+    docs = docs.select("id", F.make_valid_utf8(F.col("text").cast("string")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+    docs = join_dimension(docs, trusted, "id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    model = scratch.keep(character_model(docs.where("known").select("text", "lang", "known"), scratch))
+
+    shards = -(-model.count() // SHARD_ENTRIES) or 1
+    entries = scratch.keep(model.mapInArrow(_entries(shards), "shard int, key long, value double, lone boolean"))
+    parts = []
+    for shard in range(shards):
+        rows = entries.where(F.col("shard").isin(shard, -1)).select("key", "value", "lone").toArrow()
+        table = _Table(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy(), rows["lone"].to_numpy())
+        rated = docs.mapInArrow(_rate(spark.sparkContext.broadcast(table), shard, shards), "key long, part long")
+        # Equal texts have one key and the same sum.
+        parts.append(rated.groupBy("key").agg(F.first("part").alias("part")))
+    sums = reduce(DataFrame.unionAll, parts).groupBy("key").agg((-F.sum("part") / UNIT).alias("surprise"))
+
     kind = docs.schema["id"].dataType.simpleString()
-    texts = scratch.keep(docs.mapInArrow(_look_up(common, True), f"id {kind}, lang string, key long, words long, common long, variety double"))
-    grams = docs.mapInArrow(_look_up(common, False), "key long, gram long, n long").join(values.select("gram", "value", "lone"), "gram")
-    sums = grams.where("not (lone and key & 1 = 1)").groupBy("key").agg(F.sum(F.col("n") * F.col("value")).alias("rare"))
-
-    # Equal texts have one key; each of them added the same to its sum.
-    rated = texts.groupBy("key", "lang", "words", "common", "variety").agg(F.count("*").alias("copies")).join(sums, "key", "left")
-    surprise = -(F.col("words") * F.col("unseen") + (F.col("common") + F.coalesce("rare", F.lit(0)) / F.col("copies")) / UNIT)
-    rated = scratch.keep(join_dimension(rated, languages, "lang", "left").select("key", "lang", "words", "variety", surprise.alias("surprise")))
+    texts = scratch.keep(docs.mapInArrow(_profile, f"id {kind}, lang string, key long, size long, variety double"))
+    rated = scratch.keep(texts.join(sums, "key"))
     learned = rated.where("key & 1 = 1")
-    means = learned.groupBy("lang").agg((F.sum("surprise") / F.sum("words")).alias("mean"))
-    rated = scratch.keep(join_dimension(rated, scratch.keep(means), "lang", "left").select(
-        "key", "lang", "words", "variety", F.exp((STEADY * F.col("mean") + F.col("surprise")) / (STEADY + F.col("words"))).alias("perplexity")))
+    means = scratch.keep(learned.groupBy("lang").agg((F.sum("surprise") / F.sum("size")).alias("mean")))
+    perplexity = F.exp((STEADY * F.col("mean") + F.col("surprise")) / (STEADY + F.col("size")))
+    rated = join_dimension(rated, means, "lang", "left").withColumn("perplexity", perplexity)
     limits = scratch.keep(rated.where("key & 1 = 1").groupBy("lang").agg(
-        (F.percentile_approx(F.when(F.col("words") > 0, F.col("variety")), 1 - quantile, 10_000) / margin).alias("least"),
+        (F.percentile_approx(F.when(F.col("size") > 0, F.col("variety")), 1 - quantile, 10_000) / margin).alias("least"),
         (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
-    rated = join_dimension(texts.select("id", "lang", "key", "words", "variety"), rated.select("key", "perplexity"), "key", "left")
     return join_dimension(rated, limits, "lang", "left").select(
         "id", F.col("lang").alias("model"), "perplexity", "threshold", "variety", "least",
-        F.coalesce((F.col("perplexity") <= F.col("threshold")) & ((F.col("variety") >= F.col("least")) | (F.col("words") == 0)), F.lit(True)).alias("keep"))
+        F.coalesce((F.col("perplexity") <= F.col("threshold")) & ((F.col("variety") >= F.col("least")) | (F.col("size") == 0)), F.lit(True)).alias("keep"))
 
 
 def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
