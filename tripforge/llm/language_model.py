@@ -91,11 +91,14 @@ def _places(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash(points: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` characters up to each end."""
-    total = np.full(len(ends), length + 1, np.uint64)
+    """A hash of the ``length`` characters up to each of the ascending ends."""
+    first, last = (int(ends[0]), int(ends[-1])) if len(ends) else (0, -1)
+    whole = last - first < 2 * len(ends)  # then neighbours are cheaper to read in a row
+    total = np.full(last - first + 1 if whole else len(ends), length + 1, np.uint64)
     for back in range(length - 1, -1, -1):
-        total = total * _STEP + points[ends - back]
-    return total
+        total *= _STEP
+        total += points[first - back: last - back + 1] if whole else points[ends - back]
+    return total[ends - first] if whole else total
 
 
 def _key(hashes: np.ndarray, salts: np.ndarray, kind: int) -> np.ndarray:
@@ -107,13 +110,6 @@ def _shard(before: np.ndarray, salts: np.ndarray, shards: int) -> np.ndarray:
     return mix(before.astype(np.uint64) ^ salts) % np.uint64(shards)
 
 
-def _document_keys(batch: pa.RecordBatch) -> np.ndarray:
-    """A number for each text and language; it is odd for trusted documents."""
-    data, offsets = byte_view(batch.column("text"))
-    keys = mix(SubstringHash(data)(offsets[:-1], offsets[1:]) ^ _salts(batch)) & ~np.uint64(1)
-    return keys | np.array(batch.column("known").to_pylist(), dtype=np.uint64)
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different longest n-grams of a slice of texts, with the smallest and largest number of a text that has each."""
     for batch in slices(batches, "text"):
@@ -122,7 +118,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _hash(points, ends, ORDER) ^ _salts(batch)[owner]
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)))
-        holder = (_document_keys(batch) >> np.uint64(32)).astype(np.uint32).view(np.int32)[owner[order]]
+        holder = (batch.column("key").to_numpy() >> 32).astype(np.int32)[owner[order]]
         at = order[first]
         grams = points[ends[at][:, None] + np.arange(1 - ORDER, 1)].view(f"<U{ORDER}")[:, 0]
         low, high = (np.minimum.reduceat(holder, first), np.maximum.reduceat(holder, first)) if len(first) else (holder, holder)
@@ -143,7 +139,7 @@ def _cut(count: str) -> Column:
 
 
 def character_model(trusted: DataFrame, scratch: Scratch) -> DataFrame:
-    """The model of ``trusted`` (``text``, ``lang``, ``known``) as a table of entries.
+    """The model of ``trusted`` (``text``, ``lang`` and ``key``, a number of the text) as a table of entries.
 
     An entry has ``lang``, ``gram``, ``kind``, ``value`` and ``lone``, true where
     one text alone holds it.  A place's log probability is the chance of the
@@ -219,7 +215,9 @@ class _Table:
             slot[astray] = (slot[astray] + np.uint64(1)) & self._last
             held[astray] = self._keys[slot[astray]]
             astray = astray[(held[astray] != keys[astray]) & (held[astray] != 0)]
-        there = (held == keys) & ~(trusted & self._lone[slot])
+        there = held == keys
+        known = np.flatnonzero(there & trusted)
+        there[known[self._lone[slot[known]]]] = False
         return np.where(there, self._values[slot], 0), there
 
 
@@ -229,7 +227,7 @@ def _rate(table, shard: int, shards: int):
         model = table.value
         for batch in slices(batches, "text"):
             points, starts = _characters(batch.column("text"), ORDER - 1)
-            salts, keys, total = _salts(batch), _document_keys(batch), np.zeros(len(batch))
+            salts, known, total = _salts(batch), batch.column("key").to_numpy() & 1 == 1, np.zeros(len(batch))
             every, owners = _places(starts)
             for start in range(0, len(every), PLACES):
                 ends, owner = every[start: start + PLACES], owners[start: start + PLACES]
@@ -237,14 +235,14 @@ def _rate(table, shard: int, shards: int):
                     mine = _shard(points[ends - 1], salts[owner], shards) == shard
                     ends, owner = ends[mine], owner[mine]
                 for size in range(ORDER, -1, -1):
-                    trusted = keys[owner] & np.uint64(1) == 1
+                    trusted = known[owner]
                     value, there = model.find(_key(_hash(points, ends, size), salts[owner], _CHANCE), trusted)
                     total += np.bincount(owner, value, len(batch))
                     ends, owner, trusted = ends[~there], owner[~there], trusted[~there]
                     if size:
                         value, _ = model.find(_key(_hash(points, ends - 1, size - 1), salts[owner], _REST), trusted)
                         total += np.bincount(owner, value, len(batch))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.rint(total * UNIT).astype(np.int64))], ["key", "part"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.rint(total * UNIT).astype(np.int64))], ["key", "part"])
     return run
 
 
@@ -256,13 +254,13 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = SubstringHash(data)(starts, ends)
         owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
         within = np.flatnonzero(owner[1:] == owner[:-1])
-        pairs, owner = mix(words[within] * _STEP + words[within + 1]), owner[within]
-        order = np.lexsort((pairs, owner))
-        fresh = np.flatnonzero((np.diff(pairs[order], prepend=0) != 0) | (np.diff(owner[order], prepend=-1) != 0))
-        held = np.bincount(owner, minlength=len(batch))
-        variety = (np.bincount(owner[order[fresh]], minlength=len(batch)) + 1) / (held + 1)
+        held = np.bincount(owner[within], minlength=len(batch))
+        # One number sorts by text and then by pair; 40 bits tell the pairs of one text apart.
+        pairs = np.sort(owner[within].astype(np.uint64) << np.uint64(40) | mix(words[within] * _STEP + words[within + 1]) >> np.uint64(24))
+        different = pairs[np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))]
+        variety = (np.bincount((different >> np.uint64(40)).astype(np.int64), minlength=len(batch)) + 1) / (held + 1)
         size = np.diff(np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(_document_keys(batch).view(np.int64)), pa.array(size), pa.array(variety)],
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), batch.column("key"), pa.array(size), pa.array(variety)],
                                          ["id", "lang", "key", "size", "variety"])
 
 
@@ -283,8 +281,10 @@ def rate_documents(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTI
     scratch = Scratch(spark, "language-model")
     trusted = trusted.select("id", F.lit(True).alias("known")).where("id is not null").distinct()
     docs = docs.select("id", F.make_valid_utf8(F.col("text").cast("string")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    docs = join_dimension(docs, trusted, "id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
-    model = scratch.keep(character_model(docs.where("known").select("text", "lang", "known"), scratch))
+    # The key of a text in its language is odd where the document is trusted.
+    key = F.xxhash64("text", "lang").bitwiseAND(F.lit(-2)).bitwiseOR(F.coalesce("known", F.lit(False)).cast("int"))
+    docs = join_dimension(docs, trusted, "id", "left").select("id", "text", "lang", key.alias("key"))
+    model = scratch.keep(character_model(docs.where("key & 1 = 1"), scratch))
 
     shards = -(-model.count() // SHARD_ENTRIES) or 1
     entries = scratch.keep(model.mapInArrow(_entries(shards), "shard int, key long, value double, lone boolean"))
