@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from tripforge.llm.components import connected_components
 from tripforge.llm.scratch import Scratch
 from tripforge.llm.text_bytes import byte_view, mix, slices, sorted_distinct, word_shingles
-from tripforge.operators.joins import join_dimension
+from tripforge.operators.joins import is_small, join_dimension
 
 WORDS = 5
 SIMILARITY = Fraction(3, 4)
@@ -45,6 +45,8 @@ SIMILARITY = Fraction(3, 4)
 FEW_PAIRS = 8
 #: Sets are compared in full only if bitmaps of so many 64-bit words do not tell them apart.
 SKETCH = 16
+#: Bitmaps of so many sets at most, about 30 MB, go to every task.
+FEW_SETS = 200_000
 
 
 def _set_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -158,34 +160,40 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
     docs = docs.select(F.col("id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id is not null")
     profiles = scratch.keep(docs.mapInArrow(_profile(words, False), "id long, key long, size long"))
 
-    signed = docs.select("text").mapInArrow(_sign(words, similarity), "signature long, key long, code long")
+    # One document stands for all with the same set.
+    first = scratch.keep(profiles.where("size > 0").groupBy("key").agg(F.min("id").alias("id")))
+    different = join_dimension(docs, first.select("id"), "id", "left_semi").select("text")
+    signed = different.mapInArrow(_sign(words, similarity), "signature long, key long, code long")
     place = Window.partitionBy("signature")
     shared = (signed.withColumns({"low": F.min("key").over(place), "high": F.max("key").over(place), "holders": F.count("*").over(place)})
               .where("low <> high").select("signature", "key", "code", "holders").distinct())
     order = Window.partitionBy("key", "code").orderBy(F.desc("holders"), "signature")
     members = scratch.keep(shared.withColumn("rank", F.row_number().over(order)).where("rank > shiftright(code, 12)").select("signature", "key"))
 
-    # One document stands for each set that may have a partner.
+    # From here on only sets that may have a partner count.
     places = members.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     members = members.join(places.select("signature"), "signature", "left_semi")
-    chosen = profiles.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("id").alias("id")).select("id")
+    chosen = first.join(members.select("key").distinct(), "key", "left_semi").select("id")
     sets = scratch.keep(join_dimension(docs, scratch.keep(chosen), "id", "left_semi").select("text")
                         .mapInArrow(_profile(words, True), "key long, size long, bits array<long>, grams binary"))
-    members = scratch.keep(members.join(sets.select("key", "size", "bits").distinct(), "key"))
+    members = scratch.keep(members.join(sets.select("key", "size").distinct(), "key"))
+    few = is_small(sets.select("key"), FEW_SETS)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The similar ones of ``pairs`` (``key``, ``size``, ``bits``, and ``other`` with the same of another set)."""
+        """The similar ones of ``pairs`` (``key``, ``size``, and ``other`` with the same of another set)."""
         num, den = similarity.numerator, similarity.denominator
-        near = F.expr(f"{den} * least(size, other.size) >= {num} * greatest(size, other.size)")
-        differ = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other.bits")[k])) for k in range(SKETCH)), F.lit(0))
-        near &= differ * (den + num) <= (F.col("size") + F.col("other.size")) * (den - num)
-        pairs = pairs.where((F.col("key") != F.col("other.key")) & near)
+        pairs = pairs.where((F.col("key") != F.col("other.key")) & F.expr(f"{den} * least(size, other.size) >= {num} * greatest(size, other.size)"))
         pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
+        for end in ("a", "b"):
+            sketches = sets.select(F.col("key").alias(end), F.struct("size", "bits").alias(f"{end}_sketch"))
+            pairs = join_dimension(pairs, sketches, end, "inner", small=few)
+        differ = sum((F.bit_count(F.col("a_sketch.bits")[k].bitwiseXOR(F.col("b_sketch.bits")[k])) for k in range(SKETCH)), F.lit(0))
+        pairs = pairs.where(differ * (den + num) <= (F.col("a_sketch.size") + F.col("b_sketch.size")) * (den - num)).select("a", "b")
         full = (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
                 .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
         return scratch.keep(full.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long"))
 
-    one = F.struct("key", "size", "bits")
+    one = F.struct("key", "size")
     links = verified(members.join(members.groupBy("signature").agg(F.min(one).alias("other")), "signature"))
     work, last = None, False
     while True:
@@ -207,12 +215,11 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
         outside = grouped.join(largest.withColumnRenamed("component", "main"), "signature").where("component <> main")
         if last:
             everyone = grouped.select("signature", F.col("component").alias("main"), one.alias("other"))
-            outside = outside.select("signature", "key", "size", "bits", "component").join(everyone, "signature").where("component <> main")
+            outside = outside.select("signature", "key", "size", "component").join(everyone, "signature").where("component <> main")
         # The components so far stand for the links that made them.
         links = groups.union(verified(outside)).toDF("a", "b")
 
     labelled = profiles.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    first = profiles.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
     first = first.join(groups.withColumnRenamed("node", "key"), "key", "left").groupBy(F.coalesce("component", "key").alias("component")).agg(F.min("id").alias("first"))
     return labelled.join(first, "component", "left").select(
         "id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("id")).alias("component_id"))
