@@ -82,7 +82,8 @@ def _signatures(grams: np.ndarray, bounds: np.ndarray, ceiling: np.ndarray, simi
         place = part[first] + (ceiling[left][owner[first]].astype(np.uint64) << np.uint64(32)) + np.uint64(repetition << 20)
         signature = mix(np.add.reduceat(mix(values ^ np.uint64(0x2545F491)), first) + mix(place))
         spare = np.bincount(owner[first], minlength=len(left)) - differ[left] - 1
-        yield left[owner[first]], signature.view(np.int64), spare[owner[first]], repetition
+        # 48 bits: a chance match costs one comparison, and each byte counts here.
+        yield left[owner[first]], (signature >> np.uint64(16)).view(np.int64), spare[owner[first]], repetition
         left, repetition = left[spare < 0], repetition + 1
 
 
@@ -172,40 +173,50 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
 
     # From here on only sets that may have a partner count.
     places = members.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    members = members.join(places.select("signature"), "signature", "left_semi")
+    members = scratch.keep(members.join(places.select("signature"), "signature", "left_semi"))
     chosen = first.join(members.select("key").distinct(), "key", "left_semi").select("id")
     sets = scratch.keep(join_dimension(docs, scratch.keep(chosen), "id", "left_semi").select("text")
                         .mapInArrow(_profile(words, True), "key long, size long, bits array<long>, grams binary"))
-    members = scratch.keep(members.join(sets.select("key", "size").distinct(), "key"))
-    few = is_small(sets.select("key"), FEW_SETS)
+    sketches = sets.select("key", "size", "bits").distinct()
+    few = is_small(sketches.select("key"), FEW_SETS)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The similar ones of ``pairs`` (``key``, ``size``, and ``other`` with the same of another set)."""
+        """The similar ones of ``pairs`` (``key``, ``size``, ``bits``, and ``other`` with the same of another set)."""
         num, den = similarity.numerator, similarity.denominator
-        pairs = pairs.where((F.col("key") != F.col("other.key")) & F.expr(f"{den} * least(size, other.size) >= {num} * greatest(size, other.size)"))
+        near = F.expr(f"{den} * least(size, other.size) >= {num} * greatest(size, other.size)")
+        differ = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other.bits")[k])) for k in range(SKETCH)), F.lit(0))
+        near &= differ * (den + num) <= (F.col("size") + F.col("other.size")) * (den - num)
+        pairs = pairs.where((F.col("key") != F.col("other.key")) & near)
         pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
-        for end in ("a", "b"):
-            sketches = sets.select(F.col("key").alias(end), F.struct("size", "bits").alias(f"{end}_sketch"))
-            pairs = join_dimension(pairs, sketches, end, "inner", small=few)
-        differ = sum((F.bit_count(F.col("a_sketch.bits")[k].bitwiseXOR(F.col("b_sketch.bits")[k])) for k in range(SKETCH)), F.lit(0))
-        pairs = pairs.where(differ * (den + num) <= (F.col("a_sketch.size") + F.col("b_sketch.size")) * (den - num)).select("a", "b")
-        full = (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
-                .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
+        pairs = scratch.keep(pairs)
+        asked = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+        grams = join_dimension(sets.select("key", "grams"), asked, "key", "left_semi")
+        full = pairs.join(grams.toDF("a", "left"), "a").join(grams.toDF("b", "right"), "b")
         return scratch.keep(full.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long"))
 
-    one = F.struct("key", "size")
-    links = verified(members.join(members.groupBy("signature").agg(F.min(one).alias("other")), "signature"))
+    # A pair has many signatures in common, so it gets its bitmaps after it is made unique.
+    partners = sketches.select(F.col("key").alias("partner"), F.struct("key", "size", "bits").alias("other"))
+
+    def with_sketches(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("key <> partner").select("key", "partner").distinct()
+        pairs = join_dimension(pairs, sketches, "key", "inner", small=few)
+        return join_dimension(pairs, partners, "partner", "inner", small=few)
+
+    links = verified(with_sketches(members.join(members.groupBy("signature").agg(F.min("key").alias("partner")), "signature")))
+
+    # Only signatures that sets of several components share can still link something.
+    groups = connected_components(links, scratch)
+    parted = members.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    parted = parted.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = scratch.keep(members.join(parted.select("signature"), "signature", "left_semi").select("signature", "key"))
     work, last = None, False
-    while True:
-        groups = connected_components(links, scratch)
-        if last:
-            break
+    while not last:
         grouped = members.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         # Each signature's largest component, and a member of it that differs by signature and turn.
         parts = grouped.groupBy("signature", "component").agg(
-            F.count("*").alias("n"), F.min_by(one, F.xxhash64("key", "signature", F.lit(work or 0))).alias("other"))
+            F.count("*").alias("n"), F.min_by("key", F.xxhash64("key", "signature", F.lit(work or 0))).alias("partner"))
         largest = scratch.keep(parts.groupBy("signature").agg(
-            F.max_by(F.struct("component", "other"), F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+            F.max_by(F.struct("component", "partner"), F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
             .where("most < all").select("signature", "main.*", "all", (F.col("all") - F.col("most")).alias("outside")))
         pairs, rows = largest.agg(F.sum(F.col("outside") * F.col("all")), F.sum("all")).first()
         if not pairs:
@@ -214,10 +225,13 @@ def similar_sets(docs: DataFrame, words: int = WORDS, similarity: Fraction = SIM
         work = pairs
         outside = grouped.join(largest.withColumnRenamed("component", "main"), "signature").where("component <> main")
         if last:
-            everyone = grouped.select("signature", F.col("component").alias("main"), one.alias("other"))
-            outside = outside.select("signature", "key", "size", "component").join(everyone, "signature").where("component <> main")
+            outside = join_dimension(outside.select("signature", "key", "component"), sketches, "key", "inner", small=few)
+            everyone = join_dimension(grouped.select("signature", F.col("component").alias("main"), F.col("key").alias("partner")), partners, "partner", "inner", small=few)
+            found = verified(outside.join(everyone, "signature").where("component <> main"))
+        else:
+            found = verified(with_sketches(outside))
         # The components so far stand for the links that made them.
-        links = groups.union(verified(outside)).toDF("a", "b")
+        groups = connected_components(groups.union(found).toDF("a", "b"), scratch)
 
     labelled = profiles.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = first.join(groups.withColumnRenamed("node", "key"), "key", "left").groupBy(F.coalesce("component", "key").alias("component")).agg(F.min("id").alias("first"))
