@@ -213,16 +213,60 @@ def test_personal_data_by_pattern_and_context(spark):
     # Made-up addresses and numbers.
     rows = [(i, f"please dial +1 ({200 + i}) 555-{1000 + i} today", None) for i in range(12)]
     rows += [(50, "please dial (201) 555-9999 today or mail a@b.c_d@e.f", None), (51, "x@y@z.com 300.1.1.1 1.2.3.4.5.6.7.8", None),
-             (52, "😀 4111 1111 1111 1111 and 4111 1111 1111 1112", None), (53, None, None), (54, "1 " * 9000, None), (55, "a@" + "b." * 5000, None)]
+             (52, "😀 4111 1111 1111 1111 and 4111 1111 1111 1112", None), (53, None, None), (54, "1 " * 9000, None), (55, "a@" + "b." * 5000, None),
+             (56, "Dial 555.123.4567, or dial 3 times", None), (57, 'api_key = "9a8b7c6d5e4f" here', None), (58, "call it jane-like or 12 555", None)]
     found = {r.id: r for r in pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [(s.start, s.end) for s in found[0].phone] == [(12, 29)]
     assert [(s.start, s.end) for s in found[50].email] == [(41, 46), (46, 52)]
-    assert [(s.kind, s.start, s.end) for s in found[50].learned] == [("phone", 18, 26)]
+    assert [(s.kind, s.start, s.end) for s in found[50].learned] == [("phone", 12, 26)]
     assert [(s.start, s.end) for s in found[51].email] == [(2, 9)] and len(found[51].ip) == 2
     assert [(s.start, s.end) for s in found[52].card] == [(2, 21)]
     assert found[53].phone == [] and found[54].card == []
-    docs = spark.createDataFrame([(1, "mail me@home.org now", "x"), (2, None, "y")], "doc_id long, text string, kind string")
-    assert sorted(map(tuple, pii.mask_personal_data(docs).collect())) == [(1, "mail [EMAIL] now", "x"), (2, None, "y")]
+    assert [(s.kind, s.start, s.end) for s in found[56].learned] == [("phone", 5, 17)]
+    assert [(s.kind, s.start, s.end) for s in found[57].learned] == [("secret", 11, 23)]
+    assert found[58].learned == []
+
+
+def test_contexts_are_learned_until_none_is_new(spark):
+    # Made-up numbers: each word surrounds numbers that the word before it gave away, and a few that only the next one repeats.
+    rows, known = [], [f"+1 (201) 555-{1000 + i}" for i in range(500)]
+    for turn, (word, fresh) in enumerate([("dial", 100), ("ring", 20), ("reach", 5), ("fax", 1)]):
+        new = [f"555-{turn}-{1000 + i}" for i in range(fresh)]
+        rows += [(len(rows) + i, f"{word} {number}", None) for i, number in enumerate(known + new)]
+        known = new
+    found = pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).where("id = %d" % (len(rows) - 1)).first()
+    assert [(s.kind, s.start, s.end) for s in found.learned] == [("phone", 4, 14)]
+
+
+def test_fixed_patterns_match_a_plain_search(spark):
+    # Made-up texts of the characters that the patterns turn on.
+    rng = random.Random(5)
+    texts = [(i, "".join(rng.choice(["a", "b@", "@c.d", ".", "+", "+1 20", "-", " ", " (", ") ", "255", "7", "300.", "4111 1111 ", "x\n", "é"])
+                         for _ in range(rng.randint(0, 60)))) for i in range(600)]
+    docs = spark.createDataFrame([(*row, None) for row in texts], SCHEMA)
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    found = {r.id: r for r in pii.find_personal_data(docs).collect()}
+    assert len(found) == len(texts)
+    for key, text in texts:
+        for kind, (pattern, valid) in rules.items():
+            assert [(s.start, s.end) for s in found[key][kind]] == [m.span() for m in re.finditer(pattern, text or "") if valid(m[0])]
+
+
+def test_masks_follow_the_text_not_the_id(spark):
+    # Made-up addresses.
+    rows = [(1, "mail me@home.org now", "x"), (2, None, "y"), (1, "no address in this one", "z"), (None, "me@home.org", "x"), (3, "", "x")]
+    masked = pii.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, kind string")).collect()
+    assert sorted(map(tuple, masked), key=str) == sorted(
+        [(1, "mail [EMAIL] now", "x"), (2, None, "y"), (1, "no address in this one", "z"), (None, "[EMAIL]", "x"), (3, "", "x")], key=str)
 
 
 def test_sampled_encodings_differ_and_decode(docs, texts):
