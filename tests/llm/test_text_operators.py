@@ -128,6 +128,25 @@ def test_mix_keeps_to_the_repetition_limit(spark):
     assert {r.doc_id for r in got} == {r[0] for r in rows}
 
 
+def test_mix_keeps_every_column_and_the_token_budget(spark):
+    names = ["given", "tokens", "times", "turn", "block", "blocks", "passes", "rest", "whole", "left", "_source", "_taken", "a.b"]
+    rows = [(i, "w " * 10, "big" if i < 300 else "small" if i < 400 else None, *(f"{n}{i}" for n in names)) for i in range(420)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    for budget in (1000, 6000, 50_000):
+        mixed = mixing.mix_sources(docs, max_repetition=2.0, budget=budget)
+        assert mixed.columns == [*docs.columns, "n_tokens", "pass", "slot"]
+        got = mixed.collect()
+        assert all(tuple(row)[:len(docs.columns)] == rows[row.doc_id] for row in got)
+        assert abs(sum(row.n_tokens for row in got) - min(budget, 8400)) <= 30
+        assert max(row["pass"] for row in got) <= 1 and abs(sum(row.slot for row in got) / len(got) - 0.5) < 0.1
+    assert mixing.mix_sources(docs.limit(0), budget=10).count() == 0
+
+
+def test_short_exact_copies_go(spark):
+    docs = spark.createDataFrame([(1, "a short text", None), (2, "a short text", None), (3, "a short text too", None), (4, "", None), (5, "", None)], SCHEMA)
+    assert {r.id: r.text for r in chunk_dedup.drop_repeated_passages(docs).collect()} == {1: "a short text", 2: "", 3: "a short text too", 4: "", 5: ""}
+
+
 def test_model_rejects_marks_and_keeps_prose(spark):
     clean = [(i, prose(i, 60), "en") for i in range(80)]
     # Made-up noise for the test.

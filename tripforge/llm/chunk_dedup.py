@@ -66,7 +66,7 @@ def _cut(min_run: int):
                     else:
                         spans.append([span["start"], span["end"]])
                 for a, b in spans:
-                    if b - a >= min_run:
+                    if b - a >= min_run or b - a == len(raw):
                         out.append(raw[last:a])
                         last, count = b, count + 1
                 kept.append(None if raw is None else (b"".join(out) + raw[last:]).decode())
@@ -81,7 +81,7 @@ def drop_repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame
     """Cut passages out of ``docs`` (``id``, a long, and ``text``) that a document with a smaller id holds too.
 
     Only runs of at least ``min_run`` bytes of repeated chunks go, so short
-    common phrases stay; with the default, repeated passages of over 50 words
+    common phrases stay, and texts of repeated chunks alone, however short; with the default, repeated passages of over 50 words
     are caught but for what lies before the first and after the last cut in
     them, some 50 bytes on average at either end.  The first document keeps
     its text, and repeats inside one document stay.  Null texts stay null, rows

@@ -50,15 +50,17 @@ def _inside(turn: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.col(turn).cast("int")), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, entropy: float | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, entropy: float | None = None, budget: int | None = None) -> DataFrame:
     """Repeat the rows of ``docs`` (``doc_id``, ``text``, ``source`` and others) as the mix asks.
 
-    Tokens are words.  The budget is the smallest that reads every source at
-    least once.  With ``entropy`` (in nats) the mix has at least that entropy,
+    Tokens are words, ``budget`` of them in the whole mix, as near as whole
+    documents allow; sources may then be read in part.  A budget beyond
+    ``max_repetition`` times all tokens is lowered to that.  Without one, it is
+    the smallest that reads every source at least once.  With ``entropy`` (in nats) the mix has at least that entropy,
     as near to the original shares as possible; otherwise it is the flattest in
     which no source is read more than ``max_repetition`` times.  Returns the
     columns of ``docs`` with ``n_tokens``, ``pass`` (from 0) and ``slot`` added
-    (columns of those names are replaced).  Rows in order of ``slot``, from 0 to
+    (columns of those names are replaced; all others pass through, whatever their names).  Rows in order of ``slot``, from 0 to
     about 1, are the mixed stream, each source spread evenly over it.
 
     A null source is a source of its own.  Null and empty texts have no tokens
@@ -74,8 +76,12 @@ def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, entropy
     sources = scratch.keep(sized.groupBy("_source").agg(F.sum("n_tokens").alias("tokens")))
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     shares = sources.where("tokens > 0").select((F.col("tokens") / F.lit(float(max(total, 1)))).alias("share"))
+    readings = min((budget or 0) / max(total, 1), max_repetition)
     if total == 0:
         exponent, largest = 1.0, 1.0
+    elif entropy is None and budget is not None:
+        exponent = _exponent(shares, lambda a, s, t, low, high: readings * low ** (a - 1) / s <= max_repetition)
+        largest = 1.0
     elif entropy is None:
         exponent = _exponent(shares, lambda a, s, t, low, high: (high / low) ** (1 - a) <= max_repetition)
         largest = shares.agg(F.max("share")).first()[0]
@@ -84,11 +90,14 @@ def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, entropy
         exponent = _exponent(shares, lambda a, s, t, low, high: math.log(s) - t / s <= entropy)
         largest = shares.agg(F.max("share")).first()[0]
 
-    # The largest source is read once, smaller ones (largest / share) ** (1 - exponent) times.
+    # A source is read scale * share ** (exponent - 1) times; without a budget that is once for the largest.
+    scale, least = largest ** (1 - exponent), 1.0
+    if budget is not None and total > 0:
+        scale, least = readings / shares.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0], 0.0
     share = F.greatest("tokens", F.lit(1)) / F.lit(float(max(total, 1)))
-    times = F.when(F.col("tokens") > 0, F.pow(F.lit(largest) / share, F.lit(1 - exponent))).otherwise(1.0)
+    times = F.when(F.col("tokens") > 0, F.lit(scale) * F.pow(share, F.lit(exponent - 1))).otherwise(1.0)
     plan = sources.select(
-        "_source", F.greatest(F.lit(1.0), times).alias("times"), F.ceil((F.col("tokens") + 1) / BLOCK_TOKENS).cast("int").alias("blocks"))
+        "_source", F.greatest(F.lit(least), times).alias("times"), F.ceil((F.col("tokens") + 1) / BLOCK_TOKENS).cast("int").alias("blocks"))
     plan = plan.join(sources, "_source").withColumns({
         "passes": F.floor("times"), "rest": F.round((F.col("times") - F.floor("times")) * F.col("tokens"))})
 
@@ -109,15 +118,16 @@ def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, entropy
     taken = scratch.keep(cut.withColumn("before", F.sum("n_tokens").over(inner) - F.col("n_tokens")).where("before < left")
                          .select("doc_id", F.lit(True).alias("_taken")).distinct())
 
-    rows = in_block(docs.withColumns({"_source": origin, "n_tokens": words}))
+    given = F.struct(*(docs[f"`{name}`"] for name in docs.columns))  # apart from the columns made here
+    rows = in_block(docs.select(given.alias("given"), "doc_id", origin.alias("_source"), words.alias("n_tokens")))
     rows = join_dimension(rows, blocks.select("_source", "block", "whole"), ["_source", "block"], "left")
     rows = join_dimension(rows, taken, "doc_id", "left")
     copies = F.col("passes") + F.when(F.col("whole") | F.col("_taken"), 1).otherwise(0)
-    rows = rows.withColumn("pass", F.explode(F.sequence(F.lit(0), copies.cast("int") - 1)))
+    rows = rows.withColumn("pass", F.explode(F.slice(F.sequence(F.lit(0), copies.cast("int")), F.lit(1), copies.cast("int"))))
 
     rows = join_dimension(rows, turns.select("_source", "pass", "block", "turn"), ["_source", "pass", "block"], "inner")
     slot = (F.col("pass") + (F.col("turn") + _inside("pass")) / F.col("blocks")) / F.col("times")
-    return rows.withColumn("slot", slot).select(*docs.columns, "n_tokens", "pass", "slot")
+    return rows.withColumn("slot", slot).select("given.*", "n_tokens", "pass", "slot")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
