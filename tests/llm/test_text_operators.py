@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from fractions import Fraction
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tripforge.llm import chunk_dedup, language_model, mixing, ngram_join, pii, segmentation, sharding, suffix_dedup
@@ -298,6 +301,19 @@ def test_sampled_encodings_differ_and_decode(docs, texts):
     assert len(seen[9]) == 4 and len(seen[1]) >= 1 and seen[0] == [None]
 
 
+def test_encoding_a_batch_takes_little_memory():
+    # Made-up words, nearly all different, so that no lattice serves twice.
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=6)) for _ in range(300)) for _ in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(texts)], ["key", "text"])
+    vocabulary = SimpleNamespace(value=segmentation.Vocabulary(segmentation._model_path(None)))
+    tracemalloc.start()
+    rows = sum(len(out) for out in segmentation._encode(vocabulary, 2)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1000 and peak < 250e6
+
+
 def test_samples_follow_the_model(spark):
     """The first sample of one short text, over many keys, falls on each segmentation by its probability."""
     docs = spark.createDataFrame([(k, "the") for k in range(4000)], "key long, text string")

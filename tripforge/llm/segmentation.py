@@ -39,7 +39,8 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 #: Units longer than this many bytes are searched for places to cut them.
 UNIT_BYTES = 48
-SLICE = 1 << 20
+#: Bytes of text whose lattices are held at once; each takes several hundred bytes of memory.
+SLICE = 1 << 18
 SPACE, NEWLINE = 0x20, 0x0A
 
 

@@ -72,10 +72,10 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``n``; the longest run so far is kept for the next slice."""
+    """``base`` to the powers 0 to ``n``; the longest run so far is kept for the next slice, with some room."""
     known = _POWERS.get(int(base))
     if known is None or len(known) <= n:
-        known = np.full(max(n, SLICE_BYTES) + 1, base, dtype=np.uint64)
+        known = np.full(n + n // 8 + 1, base, dtype=np.uint64)
         known[0] = 1
         _POWERS[int(base)] = known = np.multiply.accumulate(known)
     return known[: n + 1]
