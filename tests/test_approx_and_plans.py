@@ -79,3 +79,10 @@ def test_scans_prune_columns(spark, sf001):
     plan = _plan(yellow_questions.zone_fare_quartiles(spark, sf001))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "ReadSchema: struct<pu_location:string,fare_amount:double>" in scan
+
+
+def test_deduplication_reads_no_column_behind_the_last_one_asked_for(spark, sf001):
+    plan = _plan(yellow_questions.fare_per_mile_by_borough_pair(spark, sf001))
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "fare_amount" in scan and "payment_type" in scan
+    assert "tip_amount" not in scan and "total_amount" not in scan

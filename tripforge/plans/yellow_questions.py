@@ -43,7 +43,7 @@ def _in_month(ts):
 
 def fare_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per payment type."""
-    return prepared_trips(spark, data_dir).groupBy("payment_type").agg(F.avg("fare_amount").alias("average_fare"))
+    return prepared_trips(spark, data_dir, last="fare_amount").groupBy("payment_type").agg(F.avg("fare_amount").alias("average_fare"))
 
 
 FARE_BY_PAYMENT_SQL = f"SELECT payment_type, avg(fare_amount) AS average_fare FROM ({PREPARED_TRIPS_SQL}) GROUP BY 1"
@@ -99,7 +99,7 @@ SELECT avg(total_amount) AS average_total_amount FROM ({PREPARED_TRIPS_SQL}) WHE
 def tip_by_party_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tip of single-passenger trips against several passengers, one pass."""
     p, tip = F.col("passenger_count"), F.col("tip_amount")
-    return prepared_trips(spark, data_dir).agg(
+    return prepared_trips(spark, data_dir, last="tip_amount").agg(
         F.avg(F.when(p == 1, tip)).alias("average_tip_single_passenger"),
         F.avg(F.when(p > 1, tip)).alias("average_tip_multiple_passengers"),
     )
@@ -144,7 +144,7 @@ FROM ({DEDUPLICATED_TRIPS_SQL}) GROUP BY 1, 2
 def hourly_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and mean tip by day of week (1 Monday) and pickup hour."""
     ts = F.col("tpep_pickup_datetime")
-    return deduplicated_trips(spark, data_dir).groupBy(
+    return deduplicated_trips(spark, data_dir, last="tip_amount").groupBy(
         day_of_week_monday1(ts).alias("day_of_week"), F.hour(ts).alias("hour")
     ).agg(F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("average_fare"),
           F.avg("tip_amount").alias("average_tip"))
@@ -174,7 +174,7 @@ FROM ({DEDUPLICATED_TRIPS_SQL}) GROUP BY 1, 2
 
 def zone_tip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone: card trips, share that tip, mean tip as percent of fare."""
-    trips = deduplicated_trips(spark, data_dir).filter(
+    trips = deduplicated_trips(spark, data_dir, last="tip_amount").filter(
         (F.col("payment_type") == F.lit("Credit card")) & (F.col("fare_amount") > 0))
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     return trips.groupBy("pu_location").agg(
@@ -196,7 +196,7 @@ def service_daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     green = dedup.dedup_rows(green_trips(spark, data_dir))
     green = green.select(parse_timestamp_text(col("lpep_pickup_datetime")).alias("pickup"), "fare_amount") \
         .filter(F.col("pickup").isNotNull()).withColumn("service", F.lit("green"))
-    yellow = deduplicated_trips(spark, data_dir).select(
+    yellow = deduplicated_trips(spark, data_dir, last="fare_amount").select(
         F.col("tpep_pickup_datetime").alias("pickup"), "fare_amount").withColumn("service", F.lit("yellow"))
     both = green.unionByName(yellow).filter(_in_month(F.col("pickup")))
     return both.groupBy("service", F.to_date("pickup").alias("date")).agg(
@@ -384,7 +384,7 @@ FROM j, m
 def rate_type_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare, mean tip and mean distance per rate type of the
     deduplicated trips, to compare airport, negotiated and standard fares."""
-    return deduplicated_trips(spark, data_dir).groupBy("rate_type").agg(
+    return deduplicated_trips(spark, data_dir, last="tip_amount").groupBy("rate_type").agg(
         F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("average_fare"),
         F.avg("tip_amount").alias("average_tip"), F.avg("trip_distance").alias("average_distance"))
 
@@ -424,7 +424,7 @@ FROM t WHERE minutes > 0 AND trip_distance > 0 GROUP BY 1, 2
 def fare_per_mile_by_borough_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per mile for each pickup and dropoff borough pair of
     the deduplicated trips with a positive distance, to spot mispriced routes."""
-    trips = deduplicated_trips(spark, data_dir).filter(F.col("trip_distance") > 0)
+    trips = deduplicated_trips(spark, data_dir, last="fare_amount").filter(F.col("trip_distance") > 0)
     return trips.groupBy(borough(col("pu_location")).alias("pu_borough"), borough(col("do_location")).alias("do_borough")) \
         .agg(F.count(F.lit(1)).alias("trip_count"),
              F.avg(F.col("fare_amount") / F.col("trip_distance")).alias("average_fare_per_mile"))

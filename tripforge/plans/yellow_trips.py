@@ -20,16 +20,19 @@ _COLUMNS = YELLOW_RAW.fieldNames()
 _REST = [c for c in _COLUMNS if c not in BUSINESS_KEY]
 
 
-def deduplicated(trips: DataFrame) -> DataFrame:
-    """One row per business key: the smallest on the other columns in table order."""
-    return dedup.dedup_by_key(trips, BUSINESS_KEY)
+def deduplicated(trips: DataFrame, last: str | None = None) -> DataFrame:
+    """One row per business key: the smallest on the other columns in table order.
 
+    A question that reads no column behind ``last`` names it.  Rows that tie up
+    to there answer it alike, so what follows is not read, sorted or shuffled."""
+    return dedup.dedup_by_key(trips, BUSINESS_KEY, _REST[: _REST.index(last) + 1] if last else None)
 
-def prepared(trips: DataFrame) -> DataFrame:
+
+def prepared(trips: DataFrame, last: str | None = None) -> DataFrame:
     """Normalised names, one row per business key, numeric nulls 0 and text
-    nulls ``Unknown`` (empty strings stay)."""
+    nulls ``Unknown`` (empty strings stay).  ``last`` as in :func:`deduplicated`."""
     named = clean.normalize_names(trips, strip=False)
-    return impute.fill_by_type(deduplicated(named), 0, "Unknown")
+    return impute.fill_by_type(deduplicated(named, last), 0, "Unknown")
 
 
 def prepared_keys(trips: DataFrame) -> DataFrame:
@@ -43,12 +46,12 @@ def prepared_keys(trips: DataFrame) -> DataFrame:
     return impute.fill_by_type(named.select(*BUSINESS_KEY).distinct(), 0, "Unknown")
 
 
-def deduplicated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deduplicated(yellow_trips(spark, data_dir))
+def deduplicated_trips(spark: SparkSession, data_dir: str, last: str | None = None) -> DataFrame:
+    return deduplicated(yellow_trips(spark, data_dir), last)
 
 
-def prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(yellow_trips(spark, data_dir))
+def prepared_trips(spark: SparkSession, data_dir: str, last: str | None = None) -> DataFrame:
+    return prepared(yellow_trips(spark, data_dir), last)
 
 
 def prepared_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
