@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tripforge.llm import chunk_dedup, language_model, mixing, ngram_join, pii, segmentation, sharding, suffix_dedup
+from tripforge.llm.text_bytes import byte_view
 
 SCHEMA = "id long, text string, noise string"
 
@@ -99,6 +100,23 @@ def test_windows_of_earlier_texts_go(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in suffix_dedup.drop_repeated_windows(docs).collect()} == want
 
 
+def test_blocks_of_many_short_texts_travel_together():
+    # Made-up texts; every anchor of every text counts as shared.
+    texts = pa.array([" ".join(str(n * k) for k in range(40)) for n in range(1, 200)])
+    digits = []
+    for i in range(len(texts)):
+        chosen = suffix_dedup._anchors(*byte_view(texts.slice(i, 1)))[2]
+        digits.append(chosen.view("int64").tolist())
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts, pa.array(digits, pa.list_(pa.int64()))], ["id", "text", "digits"])
+    blocks, = suffix_dedup._blocks(iter([batch]))
+    windows = {n: set() for n in range(len(texts))}
+    for row in blocks.to_pylist():
+        for start in row["starts"]:
+            assert texts[row["id"]].as_py().encode()[start:].startswith(row["bytes"])
+            windows[row["id"]].update(range(start, start + len(row["bytes"]) - 49))
+    assert all(windows[n] == set(range(len(texts[n].as_py()) - 49)) for n in windows)
+
+
 def test_repeated_passages_stay_once(docs, texts):
     got = {r.id: r for r in chunk_dedup.drop_repeated_passages(docs).collect()}
     plain = dict(texts)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.llm.scratch import Scratch
-from tripforge.llm.text_bytes import SubstringHash, byte_view, slices, sorted_distinct
+from tripforge.llm.text_bytes import SubstringHash, byte_view, mix, slices, sorted_distinct
 from tripforge.operators.joins import join_dimension
 
 WINDOW, DIGIT = 50, 20
@@ -74,25 +75,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with the same shared anchor: the bytes that they cover, and where in the text these stand."""
     for batch in slices(batches, "text", SLICE):
         data, offsets = byte_view(batch.column("text"))
-        lowest, raw = _anchors(data, offsets)[0], data.tobytes()
-        for i, (a, b, digits) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("digits"))):
-            if b - a < WINDOW:
-                continue
-            own = lowest[a: b - WINDOW + 1]
-            first = np.concatenate(([0], np.flatnonzero(own[1:] != own[:-1]) + 1))
-            # Texts that repeat themselves have long runs, which are cut.
-            parts = (np.diff(np.append(first, len(own))) + BLOCK - 1) // BLOCK
-            first = np.repeat(first - BLOCK * (np.cumsum(parts) - parts), parts) + BLOCK * np.arange(parts.sum())
-            ends = np.append(first[1:], len(own)) + WINDOW - 1
-            shared = np.isin(own[first], digits.values.to_numpy().view(np.uint64))
-            places: dict[bytes, list[int]] = {}
-            for start, end in zip(first[shared].tolist(), ends[shared].tolist()):
-                places.setdefault(raw[a + start: a + end], []).append(start)
-            once = np.fromiter((starts[0] for starts in places.values()), np.int64, len(places))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own[once].view(np.int64)), pa.array(np.full(len(once), batch.column("id")[i].as_py(), np.int64)),
-                 pa.array(places.values(), pa.list_(pa.int32())), pa.array(places.keys(), pa.binary())],
-                ["digit", "id", "starts", "bytes"])
+        counts = np.maximum(np.diff(offsets) - (WINDOW - 1), 0)
+        if not counts.any():
+            continue
+        text = np.repeat(np.arange(len(batch)), counts)
+        place = np.arange(len(text)) + np.repeat(offsets[:-1] - (np.cumsum(counts) - counts), counts)
+        own = _anchors(data, offsets)[0][place]
+        first = np.concatenate(([0], np.flatnonzero((own[1:] != own[:-1]) | (text[1:] != text[:-1])) + 1))
+        # Texts that repeat themselves have long runs, which are cut.
+        parts = (np.diff(np.append(first, len(own))) + BLOCK - 1) // BLOCK
+        first = np.repeat(first - BLOCK * (np.cumsum(parts) - parts), parts) + BLOCK * np.arange(parts.sum())
+        ends = place[first] + np.diff(np.append(first, len(own))) + WINDOW - 1
+        # A text's number is mixed in, as each text has shared digits of its own.
+        digits, number = batch.column("digits"), mix(np.arange(len(batch)))
+        wanted = digits.flatten().to_numpy().view(np.uint64) ^ np.repeat(number, digits.value_lengths().to_numpy())
+        shared = np.isin(own[first] ^ number[text[first]], wanted)
+        first, ends = first[shared], ends[shared]
+        raw, places = data.tobytes(), {}
+        for n, (i, start, end) in enumerate(zip(text[first].tolist(), place[first].tolist(), ends.tolist())):
+            places.setdefault((i, raw[start:end]), []).append(n)
+        once = first[np.fromiter((same[0] for same in places.values()), np.int64, len(places))]
+        bounds = np.cumsum([0, *map(len, places.values())], dtype=np.int32)
+        every = first[np.fromiter(chain.from_iterable(places.values()), np.int64, len(first))]
+        starts = (place[every] - offsets[text[every]]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(own[once].view(np.int64)), batch.column("id").take(pa.array(text[once])),
+             pa.ListArray.from_arrays(pa.array(bounds), pa.array(starts)), pa.array([covered for _, covered in places], pa.binary())],
+            ["digit", "id", "starts", "bytes"])
 
 
 def _repeated(blocks: DataFrame) -> DataFrame:
